@@ -156,8 +156,8 @@ def parse_page_records(records: DataFrame, record_col: str = "record", *,
     revs = F.transform(F.coalesce(F.col("_page.revision"),
                                   F.array().cast("array<struct<id:string,timestamp:string,text:string>>")),
                        lambda r: F.struct(
-                           r["id"].cast("long").alias("revision_id"),
-                           F.to_timestamp(r["timestamp"], "yyyy-MM-dd'T'HH:mm:ssX").alias("revision_ts"),
+                           r["id"].try_cast("long").alias("revision_id"),
+                           F.try_to_timestamp(r["timestamp"], F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("revision_ts"),
                            F.coalesce(r["text"], F.lit("")).alias("text")))
 
     def when_ok(c: Column) -> Column:
@@ -168,7 +168,7 @@ def parse_page_records(records: DataFrame, record_col: str = "record", *,
         "is_parsed",
         when_ok(F.coalesce(F.col("_page.title"), F.lit(""))).alias("title"),
         when_ok(F.coalesce(F.col("_page.ns"), F.lit(""))).alias("ns"),
-        when_ok(F.col("_page.id").cast("long")).alias("page_id"),
+        when_ok(F.col("_page.id").try_cast("long")).alias("page_id"),
         when_ok(revs).alias("revisions"),
         when_ok(F.array_join(F.transform(revs, lambda r: r["text"]), "")).alias("text"))
 
