@@ -103,9 +103,9 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     n = n_partitions or shuffle_partitions(spark)
     work_dir = work_dir or new_work_dir(spark, "graph")
     e = edges.select("src", "dst").distinct()
-    deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    stats = deg.agg(F.sum("deg").alias("n_edges"),
-                    F.bit_xor(F.xxhash64("src", "deg")).alias("h")).first()
+    deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"),
+                               F.bit_xor(F.xxhash64("src", "dst")).alias("_h"))
+    stats = deg.agg(F.sum("deg").alias("n_edges"), F.bit_xor("_h").alias("h")).first()
     n_edges = int(stats["n_edges"] or 0)
     hot = hot_degree or max(MIN_HOT_DEGREE, math.ceil(n_edges / max(n, 1)))
     n_salts = F.when(F.col("deg") > hot, F.ceil(F.col("deg") / F.lit(hot))).otherwise(1)
@@ -123,11 +123,9 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     sources_path = f"{work_dir}/sources"
     src_info.select(F.col("src").alias("page"), "n_salts").write.mode("overwrite").parquet(
         sources_path)
-    edges_table = spark.table(table)
-    sig = edges_table.agg(F.bit_xor(F.xxhash64("src", "dst")).alias("h")).first()
-    fingerprint = f"{n_edges}:{stats['h']}:{sig['h']}"
-    return LinkGraph(spark, edges_table, spark.read.parquet(sources_path), n, n_edges, hot,
-                     fingerprint)
+    fingerprint = f"{n_edges}:{stats['h']}"
+    return LinkGraph(spark, spark.table(table), spark.read.parquet(sources_path), n, n_edges,
+                     hot, fingerprint)
 
 
 def _round_path(folder: str, k: int) -> str:
@@ -212,10 +210,10 @@ class RankRun:
         Returns the folder of the sparse rounds; round ``k`` holds the
         non-zero ranks (``topic``, ``page``, ``rank``, ``n_salts``).
         """
-        seeds = seeds.select("topic", "page").distinct()
+        folder = f"{self.state_dir}/topics-{label}"
+        seeds = self._stored_seeds(seeds, folder)
         sig = seeds.agg(F.count(F.lit(1)).alias("n"),
                         F.bit_xor(F.xxhash64("topic", "page")).alias("h")).first()
-        folder = f"{self.state_dir}/topics-{label}"
         self._check_params(f"topics-{label}", {"seeds": f"{sig['n']}:{sig['h']}"})
         self.run_global(rounds)
         w = self.w
@@ -242,40 +240,58 @@ class RankRun:
             self._write(nxt, folder, k)
         return folder
 
+    def _stored_seeds(self, seeds: DataFrame, folder: str) -> DataFrame:
+        """Distinct seeds stored once per topic run, so rounds do not re-derive them."""
+        path = f"{folder}/seeds"
+        if not path_exists(self.spark, path + "/_SUCCESS"):
+            seeds.select("topic", "page").distinct().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def sparse_topic_round(self, folder: str, k: int) -> DataFrame:
         """Non-zero topic ranks of round ``k``: ``topic``, ``page``, ``rank``."""
         return self._read(folder, k).select("topic", "page", "rank")
 
-    def dense_topic_ranks(self, seeds: DataFrame, topics: list[str], rounds: int,
-                          label: str) -> DataFrame:
-        """Full topic ranks, zeros included: ``topic``, ``page``, ``rank``.
+    def seeded_topics(self, folder: str, limit: int = DEFAULT_TOPIC_LIMIT) -> list[str]:
+        """Topics that have at least one stored seed in a topic run (size-checked)."""
+        return collect_distinct_bounded(self.spark.read.parquet(f"{folder}/seeds"), "topic", limit)
+
+    def dense_topic_round(self, folder: str | None, seeded: list[str], unseeded: list[str],
+                          k: int) -> DataFrame:
+        """Full topic ranks of round ``k``, zeros included: ``topic``, ``page``, ``rank``.
 
-        ``topics`` is the checked, configuration-sized list of topics to
-        report. A topic listed without any seed row gets the global ranks
-        (``b(v) = w`` for every page).
+        ``seeded`` topics come from the sparse run in ``folder``; pages alive
+        in round ``k`` without a stored rank get 0. ``unseeded`` topics get
+        the global ranks (``b(v) = w`` for every page). Both lists are
+        configuration-sized and exploded onto the alive pages.
         """
-        if not topics:
-            return self.spark.createDataFrame([], "topic string, page string, rank double")
-        seeds = seeds.select("topic", "page").where(F.col("topic").isin(topics))
-        seeded = [r[0] for r in seeds.select("topic").distinct().collect()]
-        alive = self.global_round(rounds).select("page", "rank")
+        alive = self.global_round(k).select("page", "rank")
         parts = []
-        unseeded = [t for t in topics if t not in set(seeded)]
         if unseeded:
-            parts.append(alive.withColumn("topic", F.explode(
-                F.array(*[F.lit(t) for t in unseeded]))).select("topic", "page", "rank"))
+            parts.append(with_value_column(alive, "topic", unseeded).select("topic", "page", "rank"))
         if seeded:
-            folder = self.run_topics(seeds, rounds, label)
-            sparse = self.sparse_topic_round(folder, rounds)
-            grid = alive.select("page").withColumn(
-                "topic", F.explode(F.array(*[F.lit(t) for t in sorted(seeded)])))
+            sparse = self.sparse_topic_round(folder, k)
+            grid = with_value_column(alive.select("page"), "topic", seeded)
             parts.append(grid.join(sparse, ["topic", "page"], "left").select(
                 "topic", "page", F.coalesce("rank", F.lit(0.0)).alias("rank")))
+        if not parts:
+            return self.spark.createDataFrame([], "topic string, page string, rank double")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
+    def dense_topic_ranks(self, seeds: DataFrame, topics: list[str], rounds: int,
+                          label: str) -> DataFrame:
+        """Full topic ranks after ``rounds`` for ``topics``, zeros included.
+
+        A listed topic without any seed row gets the global ranks.
+        """
+        seeds = seeds.where(F.col("topic").isin(topics))
+        folder = self.run_topics(seeds, rounds, label)
+        seeded = set(self.seeded_topics(folder))
+        return self.dense_topic_round(folder, sorted(t for t in topics if t in seeded),
+                                      sorted(t for t in topics if t not in seeded), rounds)
+
 
 def global_rank(edges: DataFrame, *, reset_weight: float = DEFAULT_RESET,
                 rounds: int = DEFAULT_ROUNDS, state_dir: str | None = None,
