@@ -84,3 +84,54 @@ def rank_rounds(edges: set[tuple[str, str]], w: float, rounds: int,
         ranks = {v: b(v) + (1 - w) * m for v, m in mass.items()}
         history.append(dict(ranks))
     return history
+
+
+def parse_record(rec: str):
+    """Independent page parser: (title, ns, page_id, revisions, text) or None."""
+    import xml.etree.ElementTree as ET
+
+    if rec.count("</page>") != 1:
+        return None
+    try:
+        root = ET.fromstring(rec)
+    except ET.ParseError:
+        return None
+    if root.tag != "page":
+        return None
+
+    def child(el, tag):
+        c = el.find(tag)
+        return None if c is None else (c.text or "")
+
+    revs = []
+    for r in root.findall("revision"):
+        rid = child(r, "id")
+        revs.append((int(rid) if rid and rid.strip().isdigit() else None,
+                     child(r, "timestamp"), child(r, "text") or ""))
+    pid = child(root, "id")
+    return (child(root, "title") or "", child(root, "ns") or "",
+            int(pid) if pid and pid.strip().isdigit() else None, revs,
+            "".join(t for _, _, t in revs))
+
+
+def is_stub(t: str) -> bool:
+    low = t.lower()
+    return "stub}}" in low or "wikipedia:stub" in low
+
+
+def is_redirect(t: str) -> bool:
+    return "#redirect" in t.lower()
+
+
+def is_disambiguation(t: str) -> bool:
+    import re
+
+    return re.search(r"\{\{disambig[A-Za-z0-9_]*\}\}", t.lower()) is not None
+
+
+def is_loose(t: str) -> bool:
+    return not (is_stub(t) or is_redirect(t) or is_disambiguation(t))
+
+
+def is_strict(ns: str, t: str) -> bool:
+    return ns == "0" and t != "" and is_loose(t)
