@@ -100,3 +100,15 @@ def delete_own_dir(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder (empty when it is missing)."""
+    if not path_exists(spark, path):
+        return []
+    if is_local_path(path):
+        return sorted(os.listdir(local_path(path)))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
