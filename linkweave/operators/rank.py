@@ -23,6 +23,10 @@ Execution plan:
   also absorbs in-degree skew.
 - Each round is written as Parquet under a run folder. Reading it back cuts
   the lineage, and a stopped run resumes after its last finished round.
+- Titles are replaced by integer node ids once, so rounds shuffle longs, not
+  strings. Ids are assigned after a range sort of the titles, so their order
+  is the titles' code point order and rank ties can be broken on ids; titles
+  come back only when a round is read.
 - Which pages have a row after round k does not depend on ``b``. Topic
   ranks therefore keep only non-zero entries (sparse state per topic and
   page); the global run of the same rounds supplies the set of pages alive
@@ -58,16 +62,29 @@ DEFAULT_ROUNDS = 10
 MIN_HOT_DEGREE = 10_000
 
 
+def ordered_ids(values: DataFrame, col: str, id_col: str, n_partitions: int) -> DataFrame:
+    """Distinct ``col`` values with long ids in the values' sort order.
+
+    A range sort followed by ``monotonically_increasing_id`` (partition index
+    in the high bits, position in the low bits): no single-partition window.
+    """
+    return (values.select(col).distinct()
+            .repartitionByRange(n_partitions, col).sortWithinPartitions(col)
+            .withColumn(id_col, F.monotonically_increasing_id()))
+
+
 @dataclass
 class LinkGraph:
     """Distinct edges prepared for repeated rank rounds.
 
-    ``edges``: ``src``, ``salt``, ``dst``, ``deg``, ``dst_salts``; a table
+    ``nodes``: ``page`` (title), ``node`` (id in title order). ``edges``:
+    ``src``, ``salt``, ``dst`` (node ids), ``deg``, ``dst_salts``; a table
     bucketed by (``src``, ``salt``) into ``n_partitions`` buckets.
-    ``sources``: ``page``, ``n_salts`` for every source.
+    ``sources``: ``node``, ``n_salts`` for every source.
     """
 
     spark: SparkSession
+    nodes: DataFrame
     edges: DataFrame
     sources: DataFrame
     n_partitions: int
@@ -75,43 +92,63 @@ class LinkGraph:
     hot_degree: int
     fingerprint: str
 
-    def expand(self, ranks: DataFrame, keys: list[str]) -> DataFrame:
-        """Join a rank-like frame (``page``, ``n_salts``, ...) with the edges.
+    def expand(self, frame: DataFrame, keys: list[str]) -> DataFrame:
+        """Join a node-keyed frame (``node``, ``n_salts``, values) with its out-edges.
 
-        Returns the frame's ``keys`` and value columns next to each out-edge
-        (``dst``, ``deg``, ``dst_salts``). The frame is replicated over its
-        page's buckets and partitioned like the edges, so only it moves.
+        Returns ``keys``, the value columns, ``src``, ``dst``, ``deg`` and
+        ``dst_salts``. The frame is replicated over its node's buckets and
+        partitioned like the edges, so only it moves.
         """
-        x = ranks.select(
-            *keys, F.col("page").alias("src"),
-            *[c for c in ranks.columns if c not in keys + ["page", "n_salts"]],
+        x = frame.select(
+            *keys, F.col("node").alias("src"),
+            *[c for c in frame.columns if c not in keys + ["node", "n_salts"]],
             F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"))
         x = x.repartition(self.n_partitions, "src", "salt").hint("shuffle_hash")
         return x.join(self.edges, ["src", "salt"])
 
+    def titles(self, df: DataFrame, node_col: str = "node", page_col: str = "page") -> DataFrame:
+        """Replace a node id column by its title."""
+        names = self.nodes.select(F.col("node").alias("_node_key"), F.col("page").alias("_title"))
+        return df.withColumnRenamed(node_col, "_node_key").join(names, "_node_key").select(
+            *[F.col("_title").alias(page_col) if c == node_col else F.col(c)
+              for c in df.columns])
+
+    def node_ids(self, df: DataFrame, page_col: str = "page") -> DataFrame:
+        """Replace a title column by its node id; titles outside the graph drop out."""
+        ids = self.nodes.select(F.col("page").alias(page_col), "node")
+        cols = ["node" if c == page_col else c for c in df.columns]
+        return df.join(ids, page_col).select(*cols)
+
 
 def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
                   hot_degree: int | None = None, work_dir: str | None = None) -> LinkGraph:
     """Prepare distinct ``src``, ``dst`` edges for rank rounds (see module notes).
 
-    The edges are stored once as a table bucketed by (``src``, ``salt``)
-    under ``work_dir``; joins against it in later rounds shuffle only the
-    other side. The one-time joins that attach degrees are ordinary shuffle
-    joins, so adaptive execution can split a hot source there.
+    Stores the node dictionary and the edges, as ids, in a table bucketed by
+    (``src``, ``salt``) under ``work_dir``; joins against it in later rounds
+    shuffle only the other side. The one-time joins that attach ids and
+    degrees are ordinary shuffle joins, so adaptive execution can split a
+    hot title there.
     """
     spark = edges.sparkSession
     n = n_partitions or shuffle_partitions(spark)
     work_dir = work_dir or new_work_dir(spark, "graph")
     e = edges.select("src", "dst").distinct()
-    deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"),
-                               F.bit_xor(F.xxhash64("src", "dst")).alias("_h"))
+    titles = e.select(F.col("src").alias("page")).unionByName(e.select(F.col("dst").alias("page")))
+    ordered_ids(titles, "page", "node", n).write.mode("overwrite").parquet(f"{work_dir}/nodes")
+    nodes = spark.read.parquet(f"{work_dir}/nodes")
+    ids = (e.join(nodes.select(F.col("page").alias("src"), F.col("node").alias("s")), "src")
+           .join(nodes.select(F.col("page").alias("dst"), F.col("node").alias("d")), "dst")
+           .select(F.col("s").alias("src"), F.col("d").alias("dst")))
+    deg = ids.groupBy("src").agg(F.count(F.lit(1)).alias("deg"),
+                                 F.bit_xor(F.xxhash64("src", "dst")).alias("_h"))
     stats = deg.agg(F.sum("deg").alias("n_edges"), F.bit_xor("_h").alias("h")).first()
     n_edges = int(stats["n_edges"] or 0)
     hot = hot_degree or max(MIN_HOT_DEGREE, math.ceil(n_edges / max(n, 1)))
     n_salts = F.when(F.col("deg") > hot, F.ceil(F.col("deg") / F.lit(hot))).otherwise(1)
     src_info = deg.select("src", "deg", n_salts.cast("int").alias("n_salts"))
     dst_info = src_info.select(F.col("src").alias("dst"), F.col("n_salts").alias("dst_salts"))
-    prepared = (e.join(src_info, "src")
+    prepared = (ids.join(src_info, "src")
                 .join(dst_info, "dst", "left")
                 .select("src",
                         F.pmod(F.xxhash64("dst"), F.col("n_salts")).cast("int").alias("salt"),
@@ -121,11 +158,11 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     (prepared.repartition(n, "src", "salt").write.mode("overwrite")
      .bucketBy(n, "src", "salt").option("path", f"{work_dir}/edges").saveAsTable(table))
     sources_path = f"{work_dir}/sources"
-    src_info.select(F.col("src").alias("page"), "n_salts").write.mode("overwrite").parquet(
+    src_info.select(F.col("src").alias("node"), "n_salts").write.mode("overwrite").parquet(
         sources_path)
     fingerprint = f"{n_edges}:{stats['h']}"
-    return LinkGraph(spark, spark.table(table), spark.read.parquet(sources_path), n, n_edges,
-                     hot, fingerprint)
+    return LinkGraph(spark, nodes, spark.table(table), spark.read.parquet(sources_path), n,
+                     n_edges, hot, fingerprint)
 
 
 def _round_path(folder: str, k: int) -> str:
@@ -136,9 +173,9 @@ class RankRun:
     """A resumable rank run over one prepared graph and reset weight.
 
     Round ``k`` of the global ranks is stored at ``state_dir/global/round=k``
-    and the sparse ranks of a topic set at ``state_dir/topics-<label>/...``.
-    Re-running with the same ``state_dir`` picks up after the last finished
-    round; the stored parameters must match.
+    and the sparse ranks of a topic set at ``state_dir/topics-<label>/...``,
+    both keyed by node id. Re-running with the same ``state_dir`` picks up
+    after the last finished round; the stored parameters must match.
     """
 
     def __init__(self, graph: LinkGraph, *, reset_weight: float = DEFAULT_RESET,
@@ -179,81 +216,104 @@ class RankRun:
         """Compute (or resume) global rounds 0..``rounds``."""
         folder = self._global_dir
         if not self._done(folder, 0):
-            self._write(self.graph.sources.select("page", F.lit(0.0).alias("rank"), "n_salts"),
+            self._write(self.graph.sources.select("node", F.lit(0.0).alias("rank"), "n_salts"),
                         folder, 0)
         for k in range(1, rounds + 1):
             if self._done(folder, k):
                 continue
-            prev = self._read(folder, k - 1)
-            j = self.graph.expand(prev, [])
-            mass = j.groupBy(F.col("dst").alias("page")).agg(
+            j = self.graph.expand(self._read(folder, k - 1), [])
+            mass = j.groupBy(F.col("dst").alias("node")).agg(
                 F.sum(F.col("rank") / F.col("deg")).alias("mass"),
                 F.max("dst_salts").alias("n_salts"))
-            nxt = mass.select("page", (F.lit(self.w) + F.lit(1.0 - self.w) * F.col("mass")).alias("rank"),
-                              "n_salts")
+            nxt = mass.select(
+                "node", (F.lit(self.w) + F.lit(1.0 - self.w) * F.col("mass")).alias("rank"),
+                "n_salts")
             self._write(nxt, folder, k)
 
-    def global_round(self, k: int) -> DataFrame:
-        """Global ranks after round ``k``: ``page``, ``rank``, ``n_salts``."""
+    def global_round_nodes(self, k: int) -> DataFrame:
+        """Global ranks after round ``k`` by node id: ``node``, ``rank``, ``n_salts``."""
         self.run_global(k)
         return self._read(self._global_dir, k)
 
+    def global_round(self, k: int) -> DataFrame:
+        """Global ranks after round ``k``: ``page``, ``rank``."""
+        return self.graph.titles(self.global_round_nodes(k).select("node", "rank"))
+
     def global_ranks(self, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
         """Global ranks after ``rounds`` rounds: ``page``, ``rank``."""
-        return self.global_round(rounds).select("page", "rank")
+        return self.global_round(rounds)
 
     # -- topic ranks ---------------------------------------------------------
 
+    def _stored_seeds(self, seeds: DataFrame, folder: str) -> DataFrame:
+        """Seeds stored once per topic run as ids: ``topic_id``, ``node``.
+
+        Topic names get ids in name order (``folder/topics``); seeds whose
+        title is not in the graph are dropped, as they never hold a rank.
+        """
+        topics_path, seeds_path = f"{folder}/topics", f"{folder}/seeds"
+        if not path_exists(self.spark, seeds_path + "/_SUCCESS"):
+            seeds = seeds.select("topic", "page").distinct()
+            ordered_ids(seeds, "topic", "topic_id", self.graph.n_partitions).write.mode(
+                "overwrite").parquet(topics_path)
+            topics = self.spark.read.parquet(topics_path)
+            (self.graph.node_ids(seeds.join(topics, "topic").select("topic_id", "page"))
+             .write.mode("overwrite").parquet(seeds_path))
+        return self.spark.read.parquet(seeds_path)
+
+    def topic_names(self, folder: str) -> DataFrame:
+        """Topic dictionary of a topic run: ``topic``, ``topic_id``."""
+        return self.spark.read.parquet(f"{folder}/topics")
+
     def run_topics(self, seeds: DataFrame, rounds: int, label: str) -> str:
         """Compute (or resume) sparse topic rounds for ``seeds`` (``topic``, ``page``).
 
-        Returns the folder of the sparse rounds; round ``k`` holds the
-        non-zero ranks (``topic``, ``page``, ``rank``, ``n_salts``).
+        Returns the folder of the run; round ``k`` holds the non-zero ranks
+        (``topic_id``, ``node``, ``rank``, ``n_salts``).
         """
         folder = f"{self.state_dir}/topics-{label}"
         seeds = self._stored_seeds(seeds, folder)
         sig = seeds.agg(F.count(F.lit(1)).alias("n"),
-                        F.bit_xor(F.xxhash64("topic", "page")).alias("h")).first()
+                        F.bit_xor(F.xxhash64("topic_id", "node")).alias("h")).first()
         self._check_params(f"topics-{label}", {"seeds": f"{sig['n']}:{sig['h']}"})
         self.run_global(rounds)
         w = self.w
-        empty = self.spark.createDataFrame(
-            [], "topic string, page string, rank double, n_salts int")
         if not self._done(folder, 0):
-            self._write(empty, folder, 0)
+            self._write(self.spark.createDataFrame(
+                [], "topic_id long, node long, rank double, n_salts int"), folder, 0)
         for k in range(1, rounds + 1):
             if self._done(folder, k):
                 continue
-            alive = self._read(self._global_dir, k).select("page", F.col("n_salts").alias("seed_salts"))
-            resets = seeds.join(alive, "page").select("topic", "page", "seed_salts",
+            alive = self._read(self._global_dir, k).select(
+                "node", F.col("n_salts").alias("seed_salts"))
+            resets = seeds.join(alive, "node").select("topic_id", "node", "seed_salts",
                                                       F.lit(w).alias("b"))
-            prev = self._read(folder, k - 1)
-            j = self.graph.expand(prev, ["topic"])
-            mass = j.groupBy("topic", F.col("dst").alias("page")).agg(
+            j = self.graph.expand(self._read(folder, k - 1), ["topic_id"])
+            mass = j.groupBy("topic_id", F.col("dst").alias("node")).agg(
                 F.sum(F.col("rank") / F.col("deg")).alias("mass"),
                 F.max("dst_salts").alias("n_salts"))
-            nxt = (mass.join(resets, ["topic", "page"], "full")
-                   .select("topic", "page",
+            nxt = (mass.join(resets, ["topic_id", "node"], "full")
+                   .select("topic_id", "node",
                            (F.coalesce("b", F.lit(0.0))
                             + F.lit(1.0 - w) * F.coalesce("mass", F.lit(0.0))).alias("rank"),
                            F.coalesce("n_salts", "seed_salts").alias("n_salts")))
             self._write(nxt, folder, k)
         return folder
 
-    def _stored_seeds(self, seeds: DataFrame, folder: str) -> DataFrame:
-        """Distinct seeds stored once per topic run, so rounds do not re-derive them."""
-        path = f"{folder}/seeds"
-        if not path_exists(self.spark, path + "/_SUCCESS"):
-            seeds.select("topic", "page").distinct().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def sparse_topic_nodes(self, folder: str, k: int) -> DataFrame:
+        """Non-zero topic ranks of round ``k`` by id: ``topic_id``, ``node``, ``rank``."""
+        return self._read(folder, k).select("topic_id", "node", "rank")
 
     def sparse_topic_round(self, folder: str, k: int) -> DataFrame:
         """Non-zero topic ranks of round ``k``: ``topic``, ``page``, ``rank``."""
-        return self._read(folder, k).select("topic", "page", "rank")
+        named = self.sparse_topic_nodes(folder, k).join(self.topic_names(folder), "topic_id")
+        return self.graph.titles(named.select("topic", "node", "rank"))
 
     def seeded_topics(self, folder: str, limit: int = DEFAULT_TOPIC_LIMIT) -> list[str]:
-        """Topics that have at least one stored seed in a topic run (size-checked)."""
-        return collect_distinct_bounded(self.spark.read.parquet(f"{folder}/seeds"), "topic", limit)
+        """Topics that have at least one seed in the graph (size-checked)."""
+        seeded = self.spark.read.parquet(f"{folder}/seeds").select("topic_id").distinct()
+        return collect_distinct_bounded(self.topic_names(folder).join(seeded, "topic_id"),
+                                        "topic", limit)
 
     def dense_topic_round(self, folder: str | None, seeded: list[str], unseeded: list[str],
                           k: int) -> DataFrame:
@@ -264,27 +324,28 @@ class RankRun:
         the global ranks (``b(v) = w`` for every page). Both lists are
         configuration-sized and exploded onto the alive pages.
         """
-        alive = self.global_round(k).select("page", "rank")
+        alive = self.global_round_nodes(k).select("node", "rank")
         parts = []
         if unseeded:
-            parts.append(with_value_column(alive, "topic", unseeded).select("topic", "page", "rank"))
+            parts.append(with_value_column(alive, "topic", unseeded).select("topic", "node", "rank"))
         if seeded:
-            sparse = self.sparse_topic_round(folder, k)
-            grid = with_value_column(alive.select("page"), "topic", seeded)
-            parts.append(grid.join(sparse, ["topic", "page"], "left").select(
-                "topic", "page", F.coalesce("rank", F.lit(0.0)).alias("rank")))
+            names = self.topic_names(folder).where(F.col("topic").isin(seeded))
+            sparse = self.sparse_topic_nodes(folder, k)
+            grid = with_value_column(alive.select("node"), "topic", seeded).join(names, "topic")
+            parts.append(grid.join(sparse, ["topic_id", "node"], "left").select(
+                "topic", "node", F.coalesce("rank", F.lit(0.0)).alias("rank")))
         if not parts:
             return self.spark.createDataFrame([], "topic string, page string, rank double")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return self.graph.titles(out)
 
     def dense_topic_ranks(self, seeds: DataFrame, topics: list[str], rounds: int,
                           label: str) -> DataFrame:
         """Full topic ranks after ``rounds`` for ``topics``, zeros included.
 
-        A listed topic without any seed row gets the global ranks.
+        A listed topic without any seed in the graph gets the global ranks.
         """
         seeds = seeds.where(F.col("topic").isin(topics))
         folder = self.run_topics(seeds, rounds, label)
@@ -302,35 +363,44 @@ def global_rank(edges: DataFrame, *, reset_weight: float = DEFAULT_RESET,
     return run.global_ranks(rounds)
 
 
-def contributions(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
-    """Share each ranked page sends along each link: ``src``, ``dst``, ``share``."""
-    j = graph.expand(ranks.select("page", "rank", "n_salts"), [])
-    return j.select("src", "dst", (F.col("rank") / F.col("deg")).alias("share"))
+def contributions(run: RankRun, k: int) -> DataFrame:
+    """Share each page ranked in round ``k`` sends along each link: ``src``, ``dst``, ``share``."""
+    g = run.graph
+    j = g.expand(run.global_round_nodes(k), [])
+    shares = j.select("src", "dst", (F.col("rank") / F.col("deg")).alias("share"))
+    return g.titles(g.titles(shares, "src", "src"), "dst", "dst")
 
 
-def inbound_mass(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
-    """Sum of shares each target receives: ``page``, ``mass``."""
-    return contributions(graph, ranks).groupBy(F.col("dst").alias("page")).agg(
-        F.sum("share").alias("mass"))
+def inbound_mass(run: RankRun, k: int) -> DataFrame:
+    """Sum of shares each target receives from round ``k``: ``page``, ``mass``."""
+    g = run.graph
+    j = g.expand(run.global_round_nodes(k), [])
+    mass = j.groupBy(F.col("dst").alias("node")).agg(
+        F.sum(F.col("rank") / F.col("deg")).alias("mass"))
+    return g.titles(mass)
 
 
-def topic_share(graph: LinkGraph, ranks: DataFrame, seeds: DataFrame, *,
+def topic_share(run: RankRun, k: int, seeds: DataFrame, *,
                 max_topics: int = DEFAULT_TOPIC_LIMIT) -> DataFrame:
-    """Per topic and ranked page: the rank split over its links into the topic.
+    """Per topic and page ranked in round ``k``: the rank split over its links into the topic.
 
     ``n_topic_links`` counts the page's distinct targets that are seeds of
     the topic; ``share`` is rank / n, or 0 when n is 0. Every (topic, ranked
     page) pair gets a row; topic names are a checked, configuration-sized
     list.
     """
-    seeds = seeds.select("topic", F.col("page").alias("dst")).distinct()
-    linked = (graph.edges.select("src", "dst").join(seeds, "dst")
-              .groupBy("topic", F.col("src").alias("page"))
-              .agg(F.count(F.lit(1)).alias("n_topic_links")))
+    g = run.graph
+    seeds = seeds.select("topic", "page").distinct()
     topics = collect_distinct_bounded(seeds, "topic", max_topics)
-    grid = with_value_column(ranks.select("page", "rank"), "topic", topics)
+    seed_nodes = g.node_ids(seeds).select("topic", F.col("node").alias("dst"))
+    linked = (g.edges.select("src", "dst").join(seed_nodes, "dst")
+              .groupBy("topic", F.col("src").alias("node"))
+              .agg(F.count(F.lit(1)).alias("n_topic_links")))
+    ranks = run.global_round_nodes(k).select("node", "rank")
+    grid = with_value_column(ranks, "topic", topics)
     n = F.coalesce("n_topic_links", F.lit(0))
-    return grid.join(linked, ["topic", "page"], "left").select(
-        "topic", "page",
+    out = grid.join(linked, ["topic", "node"], "left").select(
+        "topic", "node",
         F.when(n > 0, F.col("rank") / n).otherwise(F.lit(0.0)).alias("share"),
         n.cast("long").alias("n_topic_links"))
+    return g.titles(out)

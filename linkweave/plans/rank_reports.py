@@ -38,26 +38,24 @@ def link_files_to_global_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Share each page sends along each link after the final global round."""
-    run = _tab_run(spark, folder)
-    return rank.contributions(run.graph, run.global_round(ROUNDS))
+    return rank.contributions(_tab_run(spark, folder), ROUNDS)
 
 
 def inbound_mass(spark: SparkSession, folder: str) -> DataFrame:
     """Shares received by each page from the final global ranks."""
-    run = _tab_run(spark, folder)
-    return rank.inbound_mass(run.graph, run.global_round(ROUNDS))
+    return rank.inbound_mass(_tab_run(spark, folder), ROUNDS)
 
 
 def rank_by_round(spark: SparkSession, folder: str) -> DataFrame:
     """Global rank of every page after each round 0..10."""
     run = _tab_run(spark, folder)
     run.run_global(ROUNDS)
-    parts = [run.global_round(k).select(F.lit(k).alias("round"), "page", "rank")
+    parts = [run.global_round_nodes(k).select(F.lit(k).alias("round"), "node", "rank")
              for k in range(ROUNDS + 1)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return run.graph.titles(out)
 
 
 def rank_mass_by_round(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +90,7 @@ def rank_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and ranked page: global rank split over links into the topic."""
-    run = _tab_run(spark, folder)
-    return rank.topic_share(run.graph, run.global_round(ROUNDS), common.seed_lists(spark, folder))
+    return rank.topic_share(_tab_run(spark, folder), ROUNDS, common.seed_lists(spark, folder))
 
 
 def _domain_ranks(spark: SparkSession, folder: str) -> tuple[rank.RankRun, DataFrame]:
@@ -184,34 +181,36 @@ def all_category_top_pages(spark: SparkSession, folder: str, *,
     Categories are processed in batches, each batch one sparse topic run of
     ten rounds over the shared global run. The top ``k`` keeps non-zero
     ranks first; a category with fewer non-zero ranks is filled with zero
-    ranks of the first pages alive after the last round, by name, which
-    only needs the ``2k`` smallest names.
+    ranks of the first pages alive after the last round, by title, which
+    only needs the ``2k`` smallest titles. Node ids follow title order, so
+    ties are broken on ids and only the kept rows are turned into titles.
     """
     run = rank.RankRun(rank.prepare_graph(common.delimited_edges(spark, folder)))
     seeds = common.category_memberships(spark, folder).select(
         F.col("category").alias("topic"), F.col("title").alias("page"))
-    alive = run.global_round(ROUNDS).select("page")
+    alive = run.global_round_nodes(ROUNDS).select("node")
     n_alive = alive.count()
-    topics = seeds.select("topic").distinct()
-    n_topics = topics.count()
+    n_topics = seeds.select("topic").distinct().count()
     per_batch = topics_per_batch or max(1, STATE_ROWS_PER_BATCH // max(n_alive, 1))
     n_batches = max(1, math.ceil(n_topics / per_batch))
     batch = F.pmod(F.xxhash64("topic"), F.lit(n_batches))
-    sparse = None
+    first_nodes = [r.node for r in alive.orderBy("node").limit(2 * k).collect()]
+    out = None
     for b in range(n_batches):
         folder_b = run.run_topics(seeds.where(batch == b), ROUNDS, f"categories-{b}")
-        part = run.sparse_topic_round(folder_b, ROUNDS)
-        sparse = part if sparse is None else sparse.unionByName(part)
-    if sparse is None:
+        topics = run.topic_names(folder_b)
+        sparse = run.sparse_topic_nodes(folder_b, ROUNDS)
+        n_nonzero = sparse.groupBy("topic_id").agg(F.count(F.lit(1)).alias("n"))
+        short = (topics.join(n_nonzero, "topic_id", "left")
+                 .where(F.coalesce("n", F.lit(0)) < k).select("topic_id"))
+        fill = (with_value_column(short, "node", first_nodes)
+                .join(sparse.select("topic_id", "node"), ["topic_id", "node"], "left_anti")
+                .withColumn("rank", F.lit(0.0)))
+        best = topk.top_k_per_group(sparse.unionByName(fill), ["topic_id"],
+                                    [F.col("rank").desc(), F.col("node").asc()], k)
+        part = run.graph.titles(best.join(topics, "topic_id").select(
+            F.col("topic").alias("category"), "position", "node", "rank"))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
         return spark.createDataFrame([], "category string, position int, page string, rank double")
-    first_names = [r.page for r in alive.orderBy("page").limit(2 * k).collect()]
-    n_nonzero = sparse.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
-    short = (topics.join(n_nonzero, "topic", "left")
-             .where(F.coalesce("n", F.lit(0)) < k).select("topic"))
-    fill = (with_value_column(short, "page", first_names) if first_names else
-            short.withColumn("page", F.lit(None).cast("string")).limit(0))
-    fill = (fill.join(sparse.select("topic", "page"), ["topic", "page"], "left_anti")
-            .withColumn("rank", F.lit(0.0)))
-    ranked = sparse.unionByName(fill)
-    return topk.top_k_per_group(ranked, ["topic"], topk.rank_order(), k).select(
-        F.col("topic").alias("category"), "position", "page", "rank")
+    return out.select("category", "position", "page", "rank")
