@@ -2,6 +2,7 @@
 
 from linkweave.functions.text import (
     CONTROL_CHARS,
+    flatten_lines,
     is_blank_title,
     strip_one_bracket_pair,
     trim_control,
@@ -17,6 +18,7 @@ from linkweave.functions.wikitext import (
 __all__ = [
     "CONTROL_CHARS",
     "category_names",
+    "flatten_lines",
     "disambiguation_flag",
     "is_blank_title",
     "link_targets",

@@ -34,3 +34,11 @@ def strip_one_bracket_pair(col: Column | str) -> Column:
     tail_off = F.when(F.length(c) - head_off >= 2,
                       F.when(c.endswith("]]"), F.lit(2)).otherwise(F.lit(0))).otherwise(F.lit(0))
     return F.substring(c, head_off + 1, F.length(c) - head_off - tail_off)
+
+
+def flatten_lines(col: Column | str) -> Column:
+    """Trim every line of a multi-line string of U+0000..U+0020 and join the
+    lines with no separator (``foo⏎  bar`` becomes ``foobar``)."""
+    c = _col(col)
+    joined = F.regexp_replace(c, r"[\x00-\x20]*[\r\n][\x00-\x20]*", "")
+    return trim_control(joined)

@@ -131,3 +131,24 @@ def parse_topic_settings(settings: DataFrame) -> DataFrame:
     ).select("setting_id", (F.col("pos") + 1).cast("int").alias("position"), "topic",
              F.col("rounds").cast("int").alias("rounds"),
              F.col("reset_weight").cast("double").alias("reset_weight"))
+
+
+# ---------------------------------------------------------------- rank files
+
+def parse_rank_lines(lines: DataFrame, layout: str = "delimited") -> DataFrame:
+    """Saved rank lines to ``page``, ``rank``.
+
+    ``delimited``: ``title:::rank``, split at the last ``:::``. ``tab``:
+    ``[[title]]<TAB>rank``, split at the last tab, losing one bracket pair.
+    Lines that do not hold a number after the separator are skipped.
+    """
+    line = F.col("line")
+    sep = TITLE_SEP if layout == "delimited" else TAB
+    if layout not in ("delimited", "tab"):
+        raise ValueError(f"unknown rank layout {layout!r}")
+    value = F.substring_index(line, sep, -1)
+    head = F.substring(line, F.lit(1), F.length(line) - F.length(value) - len(sep))
+    page = head if layout == "delimited" else strip_one_bracket_pair(head)
+    return (lines.where(F.instr(line, sep) > 0)
+            .select(page.alias("page"), value.try_cast("double").alias("rank"))
+            .where(F.col("rank").isNotNull()))

@@ -6,6 +6,7 @@ import pyspark.sql.functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkweave.functions.text import flatten_lines
 from linkweave.functions.wikitext import category_names, link_targets
 from linkweave.sources import layouts, sinks
 from tests import models
@@ -98,3 +99,22 @@ def test_hot_key_lines_are_split_and_pool_back(spark, scratch):
     assert len(lines) > 1 and all(r.readable for r in lines)
     back = layouts.parse_delimited_links(spark.createDataFrame([(r.line,) for r in lines], "line string"))
     assert back.count() == 50
+
+
+def test_flatten_lines_matches_line_trim(spark):
+    texts = ["foo\n  bar", "  a \r\n\t b\n", "one", "x\n\n\ny ", "\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.f for r in df.select(flatten_lines("t").alias("f")).collect()]
+    want = ["".join(part.strip(models.CTRL) for part in t.splitlines()) for t in texts]
+    assert got == want
+
+
+def test_rank_files_round_trip(spark, scratch):
+    rows = [("A", 0.5), ("Spirit\\Light", 7.386669087486331e-4), ("[[B", 1.0), ("x:::y", 2.0)]
+    df = spark.createDataFrame(rows, "page string, rank double")
+    for layout in ("delimited", "tab"):
+        out = f"{scratch}/{layout}"
+        sinks.write_ranks(df, out, layout)
+        back = layouts.parse_rank_lines(spark.read.text(out).withColumnRenamed("value", "line"),
+                                        layout)
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
