@@ -53,6 +53,7 @@ from linkweave.session import (
     path_exists,
     read_small_text,
     shuffle_partitions,
+    task_memory_bytes,
     write_small_text,
 )
 
@@ -60,6 +61,12 @@ DEFAULT_RESET = 0.15
 DEFAULT_ROUNDS = 10
 # Sources with more distinct targets than this are split into buckets.
 MIN_HOT_DEGREE = 10_000
+# A round hash-joins the rank rows with the edges (no sort of the edges)
+# only while the rank rows of one partition fit in this share of a task's
+# memory at about this many bytes a row; above it the join is left to
+# Spark's sort-merge join, which spills instead of failing.
+HASH_BUILD_MEMORY_SHARE = 0.1
+HASH_BUILD_BYTES_PER_ROW = 100
 
 
 def ordered_ids(values: DataFrame, col: str, id_col: str, n_partitions: int) -> DataFrame:
@@ -91,19 +98,23 @@ class LinkGraph:
     n_edges: int
     hot_degree: int
     fingerprint: str
+    hash_build_rows: int = 0
 
-    def expand(self, frame: DataFrame, keys: list[str]) -> DataFrame:
+    def expand(self, frame: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
         """Join a node-keyed frame (``node``, ``n_salts``, values) with its out-edges.
 
         Returns ``keys``, the value columns, ``src``, ``dst``, ``deg`` and
         ``dst_salts``. The frame is replicated over its node's buckets and
-        partitioned like the edges, so only it moves.
+        partitioned like the edges, so only it moves. With a known row count
+        small enough per partition the join builds a hash table on the frame.
         """
         x = frame.select(
             *keys, F.col("node").alias("src"),
             *[c for c in frame.columns if c not in keys + ["node", "n_salts"]],
             F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"))
-        x = x.repartition(self.n_partitions, "src", "salt").hint("shuffle_hash")
+        x = x.repartition(self.n_partitions, "src", "salt")
+        if rows is not None and rows <= self.hash_build_rows * self.n_partitions:
+            x = x.hint("shuffle_hash")
         return x.join(self.edges, ["src", "salt"])
 
     def titles(self, df: DataFrame, node_col: str = "node", page_col: str = "page") -> DataFrame:
@@ -161,8 +172,9 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     src_info.select(F.col("src").alias("node"), "n_salts").write.mode("overwrite").parquet(
         sources_path)
     fingerprint = f"{n_edges}:{stats['h']}"
+    build_rows = int(task_memory_bytes(spark) * HASH_BUILD_MEMORY_SHARE / HASH_BUILD_BYTES_PER_ROW)
     return LinkGraph(spark, nodes, spark.table(table), spark.read.parquet(sources_path), n,
-                     n_edges, hot, fingerprint)
+                     n_edges, hot, fingerprint, build_rows)
 
 
 def _round_path(folder: str, k: int) -> str:
@@ -221,7 +233,8 @@ class RankRun:
         for k in range(1, rounds + 1):
             if self._done(folder, k):
                 continue
-            j = self.graph.expand(self._read(folder, k - 1), [])
+            prev = self._read(folder, k - 1)
+            j = self.graph.expand(prev, [], rows=prev.count())
             mass = j.groupBy(F.col("dst").alias("node")).agg(
                 F.sum(F.col("rank") / F.col("deg")).alias("mass"),
                 F.max("dst_salts").alias("n_salts"))
@@ -288,7 +301,8 @@ class RankRun:
                 "node", F.col("n_salts").alias("seed_salts"))
             resets = seeds.join(alive, "node").select("topic_id", "node", "seed_salts",
                                                       F.lit(w).alias("b"))
-            j = self.graph.expand(self._read(folder, k - 1), ["topic_id"])
+            prev = self._read(folder, k - 1)
+            j = self.graph.expand(prev, ["topic_id"], rows=prev.count())
             mass = j.groupBy("topic_id", F.col("dst").alias("node")).agg(
                 F.sum(F.col("rank") / F.col("deg")).alias("mass"),
                 F.max("dst_salts").alias("n_salts"))

@@ -112,3 +112,24 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+def task_memory_bytes(spark: SparkSession) -> int:
+    """Memory one task can expect: executor memory over its cores.
+
+    In local mode the executor is the driver JVM and its cores are the
+    master's thread count.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    master = sc.master
+    jutils = sc._jvm.org.apache.spark.network.util.JavaUtils
+    if master.startswith("local"):
+        memory = jutils.byteStringAsBytes(conf.get("spark.driver.memory", "1g"))
+        inner = master[master.find("[") + 1:master.find("]")] if "[" in master else "1"
+        inner = inner.split(",")[0]
+        cores = (os.cpu_count() or 1) if inner == "*" else int(inner)
+    else:
+        memory = jutils.byteStringAsBytes(conf.get("spark.executor.memory", "1g"))
+        cores = int(conf.get("spark.executor.cores", "1"))
+    return int(memory) // max(1, cores)
