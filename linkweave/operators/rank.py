@@ -36,7 +36,6 @@ Execution plan:
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from dataclasses import dataclass
 
@@ -59,8 +58,9 @@ from linkweave.session import (
 
 DEFAULT_RESET = 0.15
 DEFAULT_ROUNDS = 10
-# Sources with more distinct targets than this are split into buckets.
-MIN_HOT_DEGREE = 10_000
+# Sources with more distinct targets than this are split into buckets of
+# about this many edges each.
+HOT_DEGREE = 100_000
 # A round hash-joins the rank rows with the edges (no sort of the edges)
 # only while the rank rows of one partition fit in this share of a task's
 # memory at about this many bytes a row; above it the join is left to
@@ -135,31 +135,33 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
                   hot_degree: int | None = None, work_dir: str | None = None) -> LinkGraph:
     """Prepare distinct ``src``, ``dst`` edges for rank rounds (see module notes).
 
-    Stores the node dictionary and the edges, as ids, in a table bucketed by
-    (``src``, ``salt``) under ``work_dir``; joins against it in later rounds
-    shuffle only the other side. The one-time joins that attach ids and
-    degrees are ordinary shuffle joins, so adaptive execution can split a
-    hot title there.
+    The input is evaluated once: its distinct edges are stored, and the node
+    dictionary, the out-degrees and the edge table (as ids, bucketed by
+    (``src``, ``salt``)) are derived from that copy under ``work_dir``.
+    Later rounds shuffle only the rank rows. The one-time joins that attach
+    ids and degrees are ordinary shuffle joins, so adaptive execution can
+    split a hot title there.
     """
     spark = edges.sparkSession
     n = n_partitions or shuffle_partitions(spark)
+    hot = hot_degree or HOT_DEGREE
     work_dir = work_dir or new_work_dir(spark, "graph")
-    e = edges.select("src", "dst").distinct()
+    edges.select("src", "dst").distinct().write.mode("overwrite").parquet(f"{work_dir}/titles")
+    e = spark.read.parquet(f"{work_dir}/titles")
     titles = e.select(F.col("src").alias("page")).unionByName(e.select(F.col("dst").alias("page")))
     ordered_ids(titles, "page", "node", n).write.mode("overwrite").parquet(f"{work_dir}/nodes")
     nodes = spark.read.parquet(f"{work_dir}/nodes")
     ids = (e.join(nodes.select(F.col("page").alias("src"), F.col("node").alias("s")), "src")
            .join(nodes.select(F.col("page").alias("dst"), F.col("node").alias("d")), "dst")
            .select(F.col("s").alias("src"), F.col("d").alias("dst")))
-    deg = ids.groupBy("src").agg(F.count(F.lit(1)).alias("deg"),
-                                 F.bit_xor(F.xxhash64("src", "dst")).alias("_h"))
-    stats = deg.agg(F.sum("deg").alias("n_edges"), F.bit_xor("_h").alias("h")).first()
-    n_edges = int(stats["n_edges"] or 0)
-    hot = hot_degree or max(MIN_HOT_DEGREE, math.ceil(n_edges / max(n, 1)))
     n_salts = F.when(F.col("deg") > hot, F.ceil(F.col("deg") / F.lit(hot))).otherwise(1)
-    src_info = deg.select("src", "deg", n_salts.cast("int").alias("n_salts"))
+    (ids.groupBy("src").agg(F.count(F.lit(1)).alias("deg"),
+                            F.bit_xor(F.xxhash64("src", "dst")).alias("h"))
+     .select("src", "deg", "h", n_salts.cast("int").alias("n_salts"))
+     .write.mode("overwrite").parquet(f"{work_dir}/sources"))
+    src_info = spark.read.parquet(f"{work_dir}/sources")
     dst_info = src_info.select(F.col("src").alias("dst"), F.col("n_salts").alias("dst_salts"))
-    prepared = (ids.join(src_info, "src")
+    prepared = (ids.join(src_info.select("src", "deg", "n_salts"), "src")
                 .join(dst_info, "dst", "left")
                 .select("src",
                         F.pmod(F.xxhash64("dst"), F.col("n_salts")).cast("int").alias("salt"),
@@ -168,13 +170,13 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     table = "linkweave_edges_" + uuid.uuid4().hex[:16]
     (prepared.repartition(n, "src", "salt").write.mode("overwrite")
      .bucketBy(n, "src", "salt").option("path", f"{work_dir}/edges").saveAsTable(table))
-    sources_path = f"{work_dir}/sources"
-    src_info.select(F.col("src").alias("node"), "n_salts").write.mode("overwrite").parquet(
-        sources_path)
+    stats = src_info.agg(F.sum("deg").alias("n_edges"), F.bit_xor("h").alias("h")).first()
+    n_edges = int(stats["n_edges"] or 0)
     fingerprint = f"{n_edges}:{stats['h']}"
     build_rows = int(task_memory_bytes(spark) * HASH_BUILD_MEMORY_SHARE / HASH_BUILD_BYTES_PER_ROW)
-    return LinkGraph(spark, nodes, spark.table(table), spark.read.parquet(sources_path), n,
-                     n_edges, hot, fingerprint, build_rows)
+    sources = src_info.select(F.col("src").alias("node"), "n_salts")
+    return LinkGraph(spark, nodes, spark.table(table), sources, n, n_edges, hot, fingerprint,
+                     build_rows)
 
 
 def _round_path(folder: str, k: int) -> str:
