@@ -224,22 +224,24 @@ TOPIC_KEY_SEP = "\u0001"
 
 
 def _category_topic_ranks(spark: SparkSession, edges: DataFrame, memberships: DataFrame,
-                          settings: list) -> DataFrame:
+                          settings: list, work_path: str | None = None) -> DataFrame:
     """Topic ranks for each settings row over one graph.
 
     Settings that share a reset weight share one global run and one sparse
     topic run keyed by (setting, topic), run to the largest round count of
     the group; each setting then reads its own round. Seeds of a topic are
     the titles whose category equals it exactly; a topic without seeds gets
-    the global ranks.
+    the global ranks. With ``work_path`` the graph and every round are kept
+    there, so a stopped run started again resumes after its last round.
     """
-    graph = rank.prepare_graph(edges)
+    graph = rank.prepare_graph(edges, work_dir=f"{work_path}/graph" if work_path else None)
     by_weight: dict[float, list] = {}
     for row in settings:
         by_weight.setdefault(float(row["reset_weight"]), []).append(row)
     out = None
     for i, (w, rows) in enumerate(sorted(by_weight.items())):
-        run = rank.RankRun(graph, reset_weight=w)
+        run = rank.RankRun(graph, reset_weight=w,
+                           state_dir=f"{work_path}/rank-{i}" if work_path else None)
         keys = [(f"{row['setting_id']}{TOPIC_KEY_SEP}{t}", t)
                 for row in rows for t in sorted(set(common.topics_of(row["topics"])))]
         key_df = spark.createDataFrame(keys, "key string, category string")

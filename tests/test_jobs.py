@@ -165,3 +165,23 @@ def test_category_topic_ranks_job(spark, sf01, files, scratch):
     want = rank_reports.category_files_to_topic_ranks(spark, sf01).where("setting_id = 2")
     topics = sorted({r.topic.replace(" ", "_") for r in want.collect()})
     assert folders == [f"topic={t}" for t in topics]
+
+
+def test_dump_category_topic_ranks_job_resumes(spark, sf01, files, scratch):
+    from linkweave.sources import tables as t
+
+    row = t.rank_settings(spark, sf01).where("setting_id = 1").first()
+    short = {"setting_id": row.setting_id, "topics": row.topics, "rounds": 4,
+             "reset_weight": row.reset_weight}
+    work = f"{scratch}/work"
+    jobs.dump_to_category_topic_ranks(spark, f"{files}/dump", work, f"{scratch}/r4", short)
+    jobs.dump_to_category_topic_ranks(spark, f"{files}/dump", work, f"{scratch}/r10", row)
+    got = []
+    for d in os.listdir(f"{scratch}/r10"):
+        if d.startswith("topic="):
+            for line in _text(spark, f"{scratch}/r10/{d}"):
+                page, value = line.rsplit(":::", 1)
+                got.append((d[len("topic="):], page, float(value)))
+    want = [(r.topic.replace(" ", "_"), r.page, r.rank) for r in
+            dump_reports.dump_to_category_topic_ranks(spark, sf01).where("setting_id = 1").collect()]
+    assert same_rows(got, want) is None
