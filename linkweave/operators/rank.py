@@ -39,7 +39,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators.bounded import (
@@ -99,6 +99,7 @@ class LinkGraph:
     hot_degree: int
     fingerprint: str
     hash_build_rows: int = 0
+    n_nodes: int = 0
 
     def expand(self, frame: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
         """Join a node-keyed frame (``node``, ``n_salts``, values) with its out-edges.
@@ -176,7 +177,7 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     build_rows = int(task_memory_bytes(spark) * HASH_BUILD_MEMORY_SHARE / HASH_BUILD_BYTES_PER_ROW)
     sources = src_info.select(F.col("src").alias("node"), "n_salts")
     return LinkGraph(spark, nodes, spark.table(table), sources, n, n_edges, hot, fingerprint,
-                     build_rows)
+                     build_rows, nodes.count())
 
 
 def _round_path(folder: str, k: int) -> str:
@@ -198,6 +199,7 @@ class RankRun:
         self.spark = graph.spark
         self.w = float(reset_weight)
         self.state_dir = state_dir or new_work_dir(self.spark, "rank")
+        self._rows: dict[tuple[str, int], int] = {}
         self._check_params("global", {"reset_weight": self.w, "graph": graph.fingerprint})
 
     # -- bookkeeping ---------------------------------------------------------
@@ -215,7 +217,17 @@ class RankRun:
         return path_exists(self.spark, _round_path(folder, k) + "/_SUCCESS")
 
     def _write(self, df: DataFrame, folder: str, k: int) -> None:
-        df.write.mode("overwrite").parquet(_round_path(folder, k))
+        """Store a round; its row count is observed during the write itself."""
+        obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            _round_path(folder, k))
+        self._rows[(folder, k)] = int(obs.get["rows"])
+
+    def _row_count(self, folder: str, k: int) -> int:
+        """Rows of a stored round: observed when written, counted after a resume."""
+        if (folder, k) not in self._rows:
+            self._rows[(folder, k)] = self._read(folder, k).count()
+        return self._rows[(folder, k)]
 
     def _read(self, folder: str, k: int) -> DataFrame:
         return self.spark.read.parquet(_round_path(folder, k))
@@ -236,7 +248,7 @@ class RankRun:
             if self._done(folder, k):
                 continue
             prev = self._read(folder, k - 1)
-            j = self.graph.expand(prev, [], rows=prev.count())
+            j = self.graph.expand(prev, [], rows=self.graph.n_nodes)
             mass = j.groupBy(F.col("dst").alias("node")).agg(
                 F.sum(F.col("rank") / F.col("deg")).alias("mass"),
                 F.max("dst_salts").alias("n_salts"))
@@ -250,6 +262,11 @@ class RankRun:
         self.run_global(k)
         return self._read(self._global_dir, k)
 
+    def global_rounds_table(self) -> DataFrame:
+        """All stored global rounds as one table: ``node``, ``rank``, ``n_salts``, ``round``."""
+        return self.spark.read.parquet(self._global_dir).withColumn(
+            "round", F.col("round").cast("int"))
+
     def global_round(self, k: int) -> DataFrame:
         """Global ranks after round ``k``: ``page``, ``rank``."""
         return self.graph.titles(self.global_round_nodes(k).select("node", "rank"))
@@ -304,7 +321,7 @@ class RankRun:
             resets = seeds.join(alive, "node").select("topic_id", "node", "seed_salts",
                                                       F.lit(w).alias("b"))
             prev = self._read(folder, k - 1)
-            j = self.graph.expand(prev, ["topic_id"], rows=prev.count())
+            j = self.graph.expand(prev, ["topic_id"], rows=self._row_count(folder, k - 1))
             mass = j.groupBy("topic_id", F.col("dst").alias("node")).agg(
                 F.sum(F.col("rank") / F.col("deg")).alias("mass"),
                 F.max("dst_salts").alias("n_salts"))
