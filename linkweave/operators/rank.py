@@ -48,6 +48,7 @@ from linkweave.operators.bounded import (
     with_value_column,
 )
 from linkweave.session import (
+    delete_own_dir,
     new_work_dir,
     path_exists,
     read_small_text,
@@ -100,6 +101,16 @@ class LinkGraph:
     fingerprint: str
     hash_build_rows: int = 0
     n_nodes: int = 0
+    table: str = ""
+    own_dir: str | None = None
+
+    def release(self) -> None:
+        """Drop the edge table and delete the graph folder, when this graph
+        created the folder itself (no ``work_dir`` was given)."""
+        if self.table:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+        if self.own_dir:
+            delete_own_dir(self.spark, self.own_dir)
 
     def expand(self, frame: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
         """Join a node-keyed frame (``node``, ``n_salts``, values) with its out-edges.
@@ -146,7 +157,8 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     spark = edges.sparkSession
     n = n_partitions or shuffle_partitions(spark)
     hot = hot_degree or HOT_DEGREE
-    work_dir = work_dir or new_work_dir(spark, "graph")
+    own_dir = None if work_dir else new_work_dir(spark, "graph")
+    work_dir = work_dir or own_dir
     edges.select("src", "dst").distinct().write.mode("overwrite").parquet(f"{work_dir}/titles")
     e = spark.read.parquet(f"{work_dir}/titles")
     titles = e.select(F.col("src").alias("page")).unionByName(e.select(F.col("dst").alias("page")))
@@ -177,7 +189,7 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     build_rows = int(task_memory_bytes(spark) * HASH_BUILD_MEMORY_SHARE / HASH_BUILD_BYTES_PER_ROW)
     sources = src_info.select(F.col("src").alias("node"), "n_salts")
     return LinkGraph(spark, nodes, spark.table(table), sources, n, n_edges, hot, fingerprint,
-                     build_rows, nodes.count())
+                     build_rows, nodes.count(), table, own_dir)
 
 
 def _round_path(folder: str, k: int) -> str:
@@ -198,10 +210,19 @@ class RankRun:
         self.graph = graph
         self.spark = graph.spark
         self.w = float(reset_weight)
-        self.state_dir = state_dir or new_work_dir(self.spark, "rank")
+        self.own_dir = None if state_dir else new_work_dir(self.spark, "rank")
+        self.state_dir = state_dir or self.own_dir
         self._rows: dict[tuple[str, int], int] = {}
         self._check_params("global", {"reset_weight": self.w, "graph": graph.fingerprint})
 
+    def release(self, with_graph: bool = True) -> None:
+        """Delete this run's rounds when it created its state folder itself,
+        and release the graph too unless ``with_graph`` is false."""
+        if self.own_dir:
+            delete_own_dir(self.spark, self.own_dir)
+        if with_graph:
+            self.graph.release()
+
     # -- bookkeeping ---------------------------------------------------------
 
     def _check_params(self, part: str, params: dict) -> None:
@@ -393,7 +414,20 @@ def global_rank(edges: DataFrame, *, reset_weight: float = DEFAULT_RESET,
     """Global ranks of distinct ``src``, ``dst`` edges: ``page``, ``rank``."""
     run = RankRun(prepare_graph(edges, hot_degree=hot_degree), reset_weight=reset_weight,
                   state_dir=state_dir)
-    return run.global_ranks(rounds)
+    return keep_result(run.global_ranks(rounds), run)
+
+
+def keep_result(df: DataFrame, *owners) -> DataFrame:
+    """Store a result, then release the runs and graphs it was computed from.
+
+    Only folders the owners created themselves are deleted, so state kept
+    under a caller's work folder (for resuming) stays.
+    """
+    path = new_work_dir(df.sparkSession, "result")
+    df.write.mode("overwrite").parquet(path)
+    for owner in owners:
+        owner.release()
+    return df.sparkSession.read.parquet(path)
 
 
 def contributions(run: RankRun, k: int) -> DataFrame:

@@ -235,6 +235,7 @@ def _category_topic_ranks(spark: SparkSession, edges: DataFrame, memberships: Da
     there, so a stopped run started again resumes after its last round.
     """
     graph = rank.prepare_graph(edges, work_dir=f"{work_path}/graph" if work_path else None)
+    runs = []
     by_weight: dict[float, list] = {}
     for row in settings:
         by_weight.setdefault(float(row["reset_weight"]), []).append(row)
@@ -242,6 +243,7 @@ def _category_topic_ranks(spark: SparkSession, edges: DataFrame, memberships: Da
     for i, (w, rows) in enumerate(sorted(by_weight.items())):
         run = rank.RankRun(graph, reset_weight=w,
                            state_dir=f"{work_path}/rank-{i}" if work_path else None)
+        runs.append(run)
         keys = [(f"{row['setting_id']}{TOPIC_KEY_SEP}{t}", t)
                 for row in rows for t in sorted(set(common.topics_of(row["topics"])))]
         key_df = spark.createDataFrame(keys, "key string, category string")
@@ -261,7 +263,7 @@ def _category_topic_ranks(spark: SparkSession, edges: DataFrame, memberships: Da
             out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], "setting_id long, topic string, page string, rank double")
-    return out
+    return rank.keep_result(out, *runs, graph)
 
 
 def dump_to_category_topic_ranks(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from linkweave.operators.bounded import (
 )
 from linkweave.plans import common
 from linkweave.plans.dump_reports import _category_topic_ranks
+from linkweave.session import OwnedFolder
 
 ROUNDS = rank.DEFAULT_ROUNDS
 RESET = rank.DEFAULT_RESET
@@ -28,7 +29,8 @@ def _tab_run(spark: SparkSession, folder: str, reset_weight: float = RESET) -> r
 
 def global_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Ten global rounds over the tab-layout link graph."""
-    return _tab_run(spark, folder).global_ranks(ROUNDS)
+    run = _tab_run(spark, folder)
+    return rank.keep_result(run.global_ranks(ROUNDS), run)
 
 
 def link_files_to_global_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,12 +40,14 @@ def link_files_to_global_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Share each page sends along each link after the final global round."""
-    return rank.contributions(_tab_run(spark, folder), ROUNDS)
+    run = _tab_run(spark, folder)
+    return rank.keep_result(rank.contributions(run, ROUNDS), run)
 
 
 def inbound_mass(spark: SparkSession, folder: str) -> DataFrame:
     """Shares received by each page from the final global ranks."""
-    return rank.inbound_mass(_tab_run(spark, folder), ROUNDS)
+    run = _tab_run(spark, folder)
+    return rank.keep_result(rank.inbound_mass(run, ROUNDS), run)
 
 
 def rank_by_round(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +59,7 @@ def rank_by_round(spark: SparkSession, folder: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return run.graph.titles(out)
+    return rank.keep_result(run.graph.titles(out), run)
 
 
 def rank_mass_by_round(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +72,9 @@ def rank_mass_by_round(spark: SparkSession, folder: str) -> DataFrame:
 
 def converged_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The rank recurrence run to its fixed point instead of ten rounds."""
-    ranks, _ = graph_ops.converged_ranks(_tab_run(spark, folder))
-    return ranks
+    run = _tab_run(spark, folder)
+    ranks, _ = graph_ops.converged_ranks(run)
+    return rank.keep_result(ranks, run)
 
 
 def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +95,8 @@ def rank_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and ranked page: global rank split over links into the topic."""
-    return rank.topic_share(_tab_run(spark, folder), ROUNDS, common.seed_lists(spark, folder))
+    run = _tab_run(spark, folder)
+    return rank.keep_result(rank.topic_share(run, ROUNDS, common.seed_lists(spark, folder)), run)
 
 
 def _domain_ranks(spark: SparkSession, folder: str) -> tuple[rank.RankRun, DataFrame]:
@@ -102,7 +108,8 @@ def _domain_ranks(spark: SparkSession, folder: str) -> tuple[rank.RankRun, DataF
 
 def domain_topic_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Ten rounds per topic of the tab-layout graph, biased toward its seed list."""
-    return _domain_ranks(spark, folder)[1]
+    run, ranks = _domain_ranks(spark, folder)
+    return rank.keep_result(ranks, run)
 
 
 def top_pages_per_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,16 +123,19 @@ def topic_rank_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Topic rank against global rank for every ranked (topic, page)."""
     run, topic_ranks = _domain_ranks(spark, folder)
     global_ranks = run.global_ranks(ROUNDS).select("page", F.col("rank").alias("global_rank"))
-    return (topic_ranks.select("topic", "page", F.col("rank").alias("topic_rank"))
+    lift = (topic_ranks.select("topic", "page", F.col("rank").alias("topic_rank"))
             .join(global_ranks, "page")
             .select("topic", "page", "topic_rank", "global_rank",
                     (F.col("topic_rank") / F.col("global_rank")).alias("lift")))
+    return rank.keep_result(lift, run)
 
 
 def seed_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic, pages within nine hops of a seed, with their least hop count."""
     g = rank.prepare_graph(common.tab_edges(spark, folder))
-    return graph_ops.seed_reach(g, common.seed_lists(spark, folder), ROUNDS - 1)
+    hops = OwnedFolder(spark, "reach")
+    reach = graph_ops.seed_reach(g, common.seed_lists(spark, folder), ROUNDS - 1, hops.path)
+    return rank.keep_result(reach, g, hops)
 
 
 def _normalize_title(c):
@@ -213,4 +223,4 @@ def all_category_top_pages(spark: SparkSession, folder: str, *,
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], "category string, position int, page string, rank double")
-    return out.select("category", "position", "page", "rank")
+    return rank.keep_result(out.select("category", "position", "page", "rank"), run)

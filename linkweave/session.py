@@ -133,3 +133,14 @@ def task_memory_bytes(spark: SparkSession) -> int:
         memory = jutils.byteStringAsBytes(conf.get("spark.executor.memory", "1g"))
         cores = int(conf.get("spark.executor.cores", "1"))
     return int(memory) // max(1, cores)
+
+
+class OwnedFolder:
+    """A work folder created by this process, deleted on :meth:`release`."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.path = new_work_dir(spark, label)
+
+    def release(self) -> None:
+        delete_own_dir(self.spark, self.path)
