@@ -185,3 +185,10 @@ def test_dump_category_topic_ranks_job_resumes(spark, sf01, files, scratch):
     want = [(r.topic.replace(" ", "_"), r.page, r.rank) for r in
             dump_reports.dump_to_category_topic_ranks(spark, sf01).where("setting_id = 1").collect()]
     assert same_rows(got, want) is None
+
+
+def test_command_line(spark, sf01, files, scratch):
+    from linkweave.__main__ import main
+
+    out = main(["category-counts", f"{files}/categories", f"{scratch}/counts"])
+    assert out["categories"] == link_reports.category_counts(spark, sf01).count()
