@@ -364,10 +364,12 @@ class RankRun:
         return self.graph.titles(named.select("topic", "node", "rank"))
 
     def seeded_topics(self, folder: str, limit: int = DEFAULT_TOPIC_LIMIT) -> list[str]:
-        """Topics that have at least one seed in the graph (size-checked)."""
-        seeded = self.spark.read.parquet(f"{folder}/seeds").select("topic_id").distinct()
-        return collect_distinct_bounded(self.topic_names(folder).join(seeded, "topic_id"),
-                                        "topic", limit)
+        """Topics that have at least one seed row (size-checked).
+
+        A topic whose seeds all lie outside the graph is still seeded: its
+        seeds never hold a rank, so all its ranks are zero.
+        """
+        return collect_distinct_bounded(self.topic_names(folder), "topic", limit)
 
     def dense_topic_round(self, folder: str | None, seeded: list[str], unseeded: list[str],
                           k: int) -> DataFrame:
@@ -399,7 +401,7 @@ class RankRun:
                           label: str) -> DataFrame:
         """Full topic ranks after ``rounds`` for ``topics``, zeros included.
 
-        A listed topic without any seed in the graph gets the global ranks.
+        A listed topic without any seed row gets the global ranks.
         """
         seeds = seeds.where(F.col("topic").isin(topics))
         folder = self.run_topics(seeds, rounds, label)

@@ -106,3 +106,20 @@ def test_latest_revision_never_goes_back(spark):
     df = df.withColumn("revision_ts", df.revision_ts.cast("timestamp"))
     best = revisions.latest_revisions(df).first()
     assert (best.revision_id, best.text) == (11, "tie, larger id")
+
+
+def test_redirect_resolved_ranks(spark, sf01):
+    arts = common.dump_strict_articles(spark, sf01).select("title", "text").collect()
+    titles = {r.title for r in arts}
+    edges = {(r.title, d) for r in arts if r.title.strip(models.CTRL) != ""
+             for d in models.link_targets(r.text)}
+    redirects = {}
+    for r in dump_reports.redirect_map(spark, sf01).collect():
+        redirects.setdefault(r.title, set()).add(r.target)
+    resolved = set()
+    for s, d in edges:
+        for t in redirects.get(d, {d}):
+            if t in titles:
+                resolved.add((s, t))
+    want = list(models.rank_rounds(resolved, 0.15, 10)[-1].items())
+    assert same_rows(_rows(dump_reports.redirect_resolved_ranks(spark, sf01)), want) is None

@@ -162,3 +162,15 @@ def test_title_normalized_ranks(spark, sf01, tab):
     normed = {(norm(s), norm(d)) for s, d in edges if norm(s) and norm(d)}
     want = list(models.rank_rounds(normed, 0.15, 10)[-1].items())
     assert same_rows(_rows(rank_reports.title_normalized_ranks(spark, sf01)), want) is None
+
+
+def test_topic_with_seeds_outside_the_graph_is_all_zero(spark):
+    edges = spark.createDataFrame([tuple(e) for e in ["AB", "BA", "BC"]], "src string, dst string")
+    run = rank.RankRun(rank.prepare_graph(edges))
+    seeds = spark.createDataFrame([("far", "Nowhere"), ("near", "A")], "topic string, page string")
+    dense = {(r.topic, r.page): r.rank for r in
+             run.dense_topic_ranks(seeds, ["far", "near", "none"], 10, "outside").collect()}
+    assert all(dense[("far", p)] == 0.0 for p in "ABC")
+    assert dense[("near", "A")] > 0
+    global_ranks = dict(map(tuple, run.global_ranks(10).collect()))
+    assert all(dense[("none", p)] == pytest.approx(global_ranks[p]) for p in global_ranks)
