@@ -14,7 +14,9 @@ from linkweave.functions.wikitext import (
 )
 from linkweave.operators import links, pages, rank, revisions, topk
 from linkweave.plans import common
+from linkweave.plans.topic_settings import settings_topic_ranks
 from linkweave.sources import tables
+from linkweave.sources.sinks import unwritable_title
 
 
 def dump_to_page_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,20 +139,13 @@ def dump_to_link_files(spark: SparkSession, folder: str) -> DataFrame:
     return common.dump_link_edges(spark, folder)
 
 
-# Titles the delimited link layout cannot hold: empty, holding a separator,
-# or merging with a separator at either end.
-def _unwritable(title) -> object:
-    return ((title == F.lit("")) | title.contains(":::") | title.contains("---")
-            | title.startswith("-") | title.endswith("-"))
-
-
 def link_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Titles of the dump link graph the delimited layout cannot write and read back."""
     e = common.dump_link_edges(spark, folder)
     side = (e.select(F.col("src").alias("title"), F.lit(True).alias("s"), F.lit(False).alias("t"))
             .unionByName(e.select(F.col("dst").alias("title"), F.lit(False).alias("s"),
                                   F.lit(True).alias("t"))))
-    return (side.where(_unwritable(F.col("title")))
+    return (side.where(unwritable_title(F.col("title")))
             .groupBy("title").agg(F.max("s").alias("as_source"), F.max("t").alias("as_target")))
 
 
@@ -219,59 +214,12 @@ def redirect_resolved_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return rank.global_rank(kept)
 
 
-# Joins a setting id and a topic into one sparse-run topic key.
-TOPIC_KEY_SEP = "\u0001"
-
-
-def _category_topic_ranks(spark: SparkSession, edges: DataFrame, memberships: DataFrame,
-                          settings: list, work_path: str | None = None) -> DataFrame:
-    """Topic ranks for each settings row over one graph.
-
-    Settings that share a reset weight share one global run and one sparse
-    topic run keyed by (setting, topic), run to the largest round count of
-    the group; each setting then reads its own round. Seeds of a topic are
-    the titles whose category equals it exactly; a topic without seeds gets
-    the global ranks. With ``work_path`` the graph and every round are kept
-    there, so a stopped run started again resumes after its last round.
-    """
-    graph = rank.prepare_graph(edges, work_dir=f"{work_path}/graph" if work_path else None)
-    runs = []
-    by_weight: dict[float, list] = {}
-    for row in settings:
-        by_weight.setdefault(float(row["reset_weight"]), []).append(row)
-    out = None
-    for i, (w, rows) in enumerate(sorted(by_weight.items())):
-        run = rank.RankRun(graph, reset_weight=w,
-                           state_dir=f"{work_path}/rank-{i}" if work_path else None)
-        runs.append(run)
-        keys = [(f"{row['setting_id']}{TOPIC_KEY_SEP}{t}", t)
-                for row in rows for t in sorted(set(common.topics_of(row["topics"])))]
-        key_df = spark.createDataFrame(keys, "key string, category string")
-        seeds = key_df.join(memberships, "category").select(
-            F.col("key").alias("topic"), F.col("title").alias("page"))
-        folder = run.run_topics(seeds, max(int(r["rounds"]) for r in rows), f"settings-{i}")
-        seeded = set(run.seeded_topics(folder))
-        for row in rows:
-            row_keys = sorted({k for k, t in keys
-                               if k.startswith(f"{row['setting_id']}{TOPIC_KEY_SEP}")})
-            part = run.dense_topic_round(folder, [k for k in row_keys if k in seeded],
-                                         [k for k in row_keys if k not in seeded],
-                                         int(row["rounds"]))
-            part = part.select(
-                F.lit(row["setting_id"]).cast("long").alias("setting_id"),
-                F.substring_index("topic", TOPIC_KEY_SEP, -1).alias("topic"), "page", "rank")
-            out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "setting_id long, topic string, page string, rank double")
-    return rank.keep_result(out, *runs, graph)
-
-
 def dump_to_category_topic_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Per settings row and topic: ranks of strict articles biased toward the topic category."""
     arts = common.stored_strict_articles(spark, folder)
-    return _category_topic_ranks(spark, common.article_graph_edges(arts),
-                                 links.page_category_pairs(arts),
-                                 common.settings_rows(spark, folder))
+    return settings_topic_ranks(spark, common.article_graph_edges(arts),
+                                links.page_category_pairs(arts),
+                                common.settings_rows(spark, folder))
 
 
 def latest_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from linkweave.operators.bounded import (
     with_value_column,
 )
 from linkweave.plans import common
-from linkweave.plans.dump_reports import _category_topic_ranks
+from linkweave.plans.topic_settings import settings_topic_ranks
 from linkweave.session import OwnedFolder
 
 ROUNDS = rank.DEFAULT_ROUNDS
@@ -153,9 +153,9 @@ def title_normalized_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_files_to_topic_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Per settings row and topic: ranks from saved link and category files."""
-    return _category_topic_ranks(spark, common.delimited_edges(spark, folder),
-                                 common.category_memberships(spark, folder),
-                                 common.settings_rows(spark, folder))
+    return settings_topic_ranks(spark, common.delimited_edges(spark, folder),
+                                common.category_memberships(spark, folder),
+                                common.settings_rows(spark, folder))
 
 
 def category_rank_totals(spark: SparkSession, folder: str) -> DataFrame:
