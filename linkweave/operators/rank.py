@@ -339,18 +339,25 @@ class RankRun:
                 continue
             alive = self._read(self._global_dir, k).select(
                 "node", F.col("n_salts").alias("seed_salts"))
-            resets = seeds.join(alive, "node").select("topic_id", "node", "seed_salts",
-                                                      F.lit(w).alias("b"))
+            resets = seeds.join(alive, "node").select(
+                "topic_id", "node", F.lit(None).cast("double").alias("share"),
+                F.lit(w).alias("b"), F.col("seed_salts").alias("n_salts"))
             prev = self._read(folder, k - 1)
             j = self.graph.expand(prev, ["topic_id"], rows=self._row_count(folder, k - 1))
-            mass = j.groupBy("topic_id", F.col("dst").alias("node")).agg(
-                F.sum(F.col("rank") / F.col("deg")).alias("mass"),
-                F.max("dst_salts").alias("n_salts"))
-            nxt = (mass.join(resets, ["topic_id", "node"], "full")
-                   .select("topic_id", "node",
-                           (F.coalesce("b", F.lit(0.0))
-                            + F.lit(1.0 - w) * F.coalesce("mass", F.lit(0.0))).alias("rank"),
-                           F.coalesce("n_salts", "seed_salts").alias("n_salts")))
+            shares = j.select("topic_id", F.col("dst").alias("node"),
+                              (F.col("rank") / F.col("deg")).alias("share"),
+                              F.lit(None).cast("double").alias("b"),
+                              F.col("dst_salts").alias("n_salts"))
+            # Contributions and seed resets meet in one aggregate (no join):
+            # the shares are summed, the reset term is w where a seed row is.
+            summed = shares.unionByName(resets).groupBy("topic_id", "node").agg(
+                F.sum("share").alias("mass"), F.max("b").alias("b"),
+                F.max("n_salts").alias("n_salts"))
+            nxt = summed.select(
+                "topic_id", "node",
+                (F.coalesce("b", F.lit(0.0))
+                 + F.lit(1.0 - w) * F.coalesce("mass", F.lit(0.0))).alias("rank"),
+                "n_salts")
             self._write(nxt, folder, k)
         return folder
 
