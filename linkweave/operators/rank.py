@@ -206,8 +206,12 @@ class RankRun:
     """
 
     def __init__(self, graph: LinkGraph, *, reset_weight: float = DEFAULT_RESET,
-                 state_dir: str | None = None):
+                 state_dir: str | None = None, alive_from: RankRun | None = None):
         self.graph = graph
+        # Which pages hold a rank after round k does not depend on the reset
+        # weight, so topic runs may take their alive sets from another run
+        # over the same graph and skip a global loop of their own.
+        self.alive_run = alive_from or self
         self.spark = graph.spark
         self.w = float(reset_weight)
         self.own_dir = None if state_dir else new_work_dir(self.spark, "rank")
@@ -329,7 +333,7 @@ class RankRun:
         sig = seeds.agg(F.count(F.lit(1)).alias("n"),
                         F.bit_xor(F.xxhash64("topic_id", "node")).alias("h")).first()
         self._check_params(f"topics-{label}", {"seeds": f"{sig['n']}:{sig['h']}"})
-        self.run_global(rounds)
+        self.alive_run.run_global(rounds)
         w = self.w
         if not self._done(folder, 0):
             self._write(self.spark.createDataFrame(
@@ -337,7 +341,7 @@ class RankRun:
         for k in range(1, rounds + 1):
             if self._done(folder, k):
                 continue
-            alive = self._read(self._global_dir, k).select(
+            alive = self.alive_run.global_round_nodes(k).select(
                 "node", F.col("n_salts").alias("seed_salts"))
             resets = seeds.join(alive, "node").select(
                 "topic_id", "node", F.lit(None).cast("double").alias("share"),
@@ -387,11 +391,12 @@ class RankRun:
         the global ranks (``b(v) = w`` for every page). Both lists are
         configuration-sized and exploded onto the alive pages.
         """
-        alive = self.global_round_nodes(k).select("node", "rank")
         parts = []
         if unseeded:
-            parts.append(with_value_column(alive, "topic", unseeded).select("topic", "node", "rank"))
+            own = self.global_round_nodes(k).select("node", "rank")
+            parts.append(with_value_column(own, "topic", unseeded).select("topic", "node", "rank"))
         if seeded:
+            alive = self.alive_run.global_round_nodes(k).select("node")
             names = self.topic_names(folder).where(F.col("topic").isin(seeded))
             sparse = self.sparse_topic_nodes(folder, k)
             grid = with_value_column(alive.select("node"), "topic", seeded).join(names, "topic")
