@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkweave.operators import graph as graph_ops
@@ -70,6 +70,24 @@ def rank_mass_by_round(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.max("rank"), F.lit(0.0)).alias("rank_max"))
 
 
+def rank_delta_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page and round 1..10: the change of its global rank since the round before.
+
+    Rows exist where the page holds a rank in the round; ``previous`` is
+    null (and ``delta`` equals the rank) when it held none the round before.
+    The window per page spans at most eleven rounds.
+    """
+    ranks = rank_by_round(spark, folder)
+    w = Window.partitionBy("page").orderBy("round")
+    prev_round = F.lag("round").over(w)
+    prev_rank = F.lag("rank").over(w)
+    out = ranks.select("round", "page", "rank", prev_round.alias("_pr"), prev_rank.alias("_pv"))
+    previous = F.when(F.col("_pr") == F.col("round") - 1, F.col("_pv"))
+    return (out.where(F.col("round") > 0)
+            .select("round", "page", "rank", previous.alias("previous"),
+                    (F.col("rank") - F.coalesce(previous, F.lit(0.0))).alias("delta")))
+
+
 def converged_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The rank recurrence run to its fixed point instead of ten rounds."""
     run = _tab_run(spark, folder)

@@ -66,3 +66,17 @@ def test_rank_by_round_matches_model(spark, sf01):
         assert r.n_pages == len(h)
         assert abs(r.rank_sum - sum(h.values())) <= 1e-9 * max(1.0, r.rank_sum)
         assert abs(r.rank_max - max(h.values(), default=0.0)) <= 1e-12 * max(1.0, r.rank_max)
+
+
+def test_rank_delta_by_round(spark, sf01):
+    edges = {(r.src, r.dst) for r in common.tab_edges(spark, sf01).collect()}
+    hist = models.rank_rounds(edges, 0.15, 10)
+    want = []
+    for k in range(1, 11):
+        for page, r in hist[k].items():
+            prev = hist[k - 1].get(page)
+            want.append((k, page, r, prev, r - (prev or 0.0)))
+    got = [tuple(r) for r in rank_reports.rank_delta_by_round(spark, sf01).collect()]
+    from tests.compare import same_rows
+
+    assert same_rows(got, want) is None
