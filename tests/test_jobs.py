@@ -192,3 +192,20 @@ def test_command_line(spark, sf01, files, scratch):
 
     out = main(["category-counts", f"{files}/categories", f"{scratch}/counts"])
     assert out["categories"] == link_reports.category_counts(spark, sf01).count()
+
+
+def test_filter_dump_and_category_files(spark, sf01, files, scratch):
+    c = jobs.filter_dump(spark, f"{files}/dump", f"{scratch}/arts", quarantine_path=f"{scratch}/q")
+    want = [f"({r.title},{r.text})" for r in dump_reports.dump_to_articles(spark, sf01).collect()]
+    assert sorted(_text(spark, f"{scratch}/arts")) == sorted(want)
+    assert c["malformed"] == dump_reports.malformed_page_records(spark, sf01).count()
+    jobs.dump_to_category_files(spark, f"{files}/dump", f"{scratch}/members", f"{scratch}/counts")
+    back = common.layouts.parse_category_lines(
+        spark.read.text(f"{scratch}/members").withColumnRenamed("value", "line"))
+    counts = {r.category: r.n_pages for r in back.groupBy("category").count()
+              .withColumnRenamed("count", "n_pages").collect()}
+    want_counts = {r.category: r.n_pages for r in
+                   dump_reports.dump_to_category_files(spark, sf01).collect()}
+    assert counts == want_counts
+    lines = _text(spark, f"{scratch}/counts")
+    assert [int(l.rsplit("\t", 1)[1]) for l in lines] == sorted(want_counts.values(), reverse=True)
