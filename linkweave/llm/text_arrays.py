@@ -156,7 +156,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int,
     last = np.repeat(bounds[1:], counts)
     hashes = np.zeros(len(words), np.uint64)
     for k in range(size):
-        factor = np.uint64((_MULTIPLIER * (2 * k + 3)) & (2**64 - 1))
+        factor = mixed(np.array([k + 1], np.uint64)) | np.uint64(1)
         reach = len(words) - k
         if reach > 0:
             hashes[:reach] += np.where(at[:reach] + k < last[:reach], words[k:] * factor, np.uint64(0))
