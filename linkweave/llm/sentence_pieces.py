@@ -27,9 +27,9 @@ from linkweave.llm import tables
 from linkweave.llm.text_arrays import TextPart, with_text_results
 
 SPACE = "▁"
-UNIT = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
+UNIT = re.compile("\n| +[^ \n]*|[^ \n]+")
 #: Units whose pieces a Python worker keeps between batches.
-KEPT_UNITS = 400_000
+KEPT_UNITS = 1_200_000
 #: Longer units have an agenda of their own.
 SHORT_UNIT = 64
 _NONE = np.int64(2**31)
@@ -125,8 +125,8 @@ def _unit_key(unit: str, key: int) -> int:
 
 
 def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
-                     dropout: float = 0.0) -> list[np.ndarray]:
-    """:func:`segment` of each non-empty unit, all at once.
+                     dropout: float = 0.0) -> list[bytes]:
+    """Piece ids of each non-empty unit as 32-bit integers: :func:`segment` of all at once.
 
     Flat arrays hold the symbols of the units still in work and, for each
     symbol, the order of its merge with the next. A round takes the first
@@ -141,7 +141,7 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
 
     result: list = [None] * len(units)
     if not units or not len(pairs):
-        return [np.array([vocabulary.symbol(c) for c in x]) for x in units]
+        return [piece_ids([vocabulary.symbol(c) for c in x], vocabulary) for x in units]
     lengths = np.fromiter(map(len, units), np.int64, len(units))
     codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
     distinct, which = np.unique(codes, return_inverse=True)
@@ -159,9 +159,15 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
         lowest = np.minimum.reduceat(order, first)
         done = lowest == _NONE
         if done.any():
-            for k, low, size in zip(unit[first[done]].tolist(), first[done].tolist(), sizes[done].tolist()):
-                result[k] = symbols[low:low + size]
-            stay = np.repeat(~done, sizes)
+            stay = np.repeat(done, sizes)
+            ended, bounds = symbols[stay], np.concatenate([[0], np.cumsum(sizes[done])])
+            odd = np.maximum.reduceat(ended, bounds[:-1]) >= len(vocabulary.utf8)
+            raw, bounds = ended.astype(np.int32).tobytes(), (bounds * 4).tolist()
+            for k, low, high in zip(unit[first[done]].tolist(), bounds, bounds[1:]):
+                result[k] = raw[low:high]
+            for i in np.flatnonzero(odd):
+                result[unit[first[done]][i]] = piece_ids(ended[bounds[i] // 4:bounds[i + 1] // 4].tolist(), vocabulary)
+            stay = ~stay
             unit, symbols, start, width, order = (x[stay] for x in (unit, symbols, start, width, order))
             continue
         at = np.flatnonzero(order == np.repeat(lowest, sizes))
@@ -184,7 +190,8 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
     return result
 
 
-def _piece_ids(symbols: list[int], vocabulary: Vocabulary) -> bytes:
+def piece_ids(symbols: list[int], vocabulary: Vocabulary) -> bytes:
+    """Symbols as 32-bit piece ids; characters without a piece become byte pieces."""
     n = len(vocabulary.utf8)
     if max(symbols) >= n:
         symbols = [i for s in symbols
@@ -200,15 +207,15 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, byte
     goes as bytes.
     """
     mark = np.array([vocabulary.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
-    cut = [[UNIT.findall(SPACE * (not k) + x.replace(" ", SPACE)) for k, x in enumerate(text.split(SPACE))]
+    cut = [[UNIT.findall(stretch if k else " " + stretch) for k, stretch in enumerate(text.split(SPACE))]
            if text else [] for text in texts]
     new = set().union(*(stretch for text in cut for stretch in text)) - known.keys()
     short = [x for x in new if len(x) <= SHORT_UNIT]
-    for unit, symbols in zip(short, segment_together(short, vocabulary, key, dropout)):
-        known[unit] = _piece_ids(symbols.tolist(), vocabulary)
+    together = segment_together([x.replace(" ", SPACE) for x in short], vocabulary, key, dropout)
+    known.update(zip(short, together))
     for unit in new:
         if len(unit) > SHORT_UNIT:
-            known[unit] = _piece_ids(segment(unit, vocabulary, key, dropout), vocabulary)
+            known[unit] = piece_ids(segment(unit.replace(" ", SPACE), vocabulary, key, dropout), vocabulary)
     return [mark.join(b"".join(map(known.__getitem__, stretch)) for stretch in text) for text in cut]
 
 
