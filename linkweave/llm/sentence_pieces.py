@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from linkweave.llm import tables
-from linkweave.llm.text_arrays import TextPart, with_text_results
+from linkweave.llm.text_arrays import TextPart, mixed, with_text_results
 
 SPACE = "▁"
 UNIT = re.compile("\n| +[^ \n]*|[^ \n]+")
@@ -32,7 +32,7 @@ UNIT = re.compile("\n| +[^ \n]*|[^ \n]+")
 KEPT_UNITS = 1_200_000
 #: Longer units have an agenda of their own.
 SHORT_UNIT = 64
-_NONE = np.int64(2**31)
+_NONE = np.int32(2**31 - 1)
 
 
 @dataclass
@@ -61,9 +61,9 @@ class Vocabulary:
                 if left is not None and right is not None:
                     found[left << 32 | right] = order
         pairs = np.array(sorted(found), np.int64)
-        by_order = np.zeros(max(self.order.values(), default=0) + 1, np.int64)
+        by_order = np.zeros(max(self.order.values(), default=0) + 1, np.int32)
         by_order[list(self.order.values())] = [self.ids[x] for x in self.order]
-        return pairs, np.array([found[x] for x in pairs.tolist()], np.int64), by_order
+        return pairs, np.array([found[x] for x in pairs.tolist()], np.int32), by_order
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
@@ -101,7 +101,8 @@ def segment(unit: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     agenda = [(order[unit[i:i + 2]], i, unit[i:i + 2]) for i in range(n - 1) if unit[i:i + 2] in order]
     heapify(agenda)
-    base = _unit_key(unit, key)
+    codes = np.frombuffer(unit.encode("utf-32-le"), np.uint32)
+    base = int(_unit_keys(codes, np.arange(n), np.zeros(1, np.int64), key)[0]) if dropout else 0
     while agenda:
         _, i, merged = heappop(agenda)
         j = after[i]
@@ -120,8 +121,11 @@ def segment(unit: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.
     return [vocabulary.symbol(x) for x in symbols if x is not None]
 
 
-def _unit_key(unit: str, key: int) -> int:
-    return crc32(unit.encode("utf-8", "replace"), key) & 0x7FFFFFFF
+def _unit_keys(codes: np.ndarray, places: np.ndarray, firsts: np.ndarray, key: int) -> np.ndarray:
+    """A 31-bit hash of each unit under ``key``; ``places`` are the characters' within their units."""
+    values = mixed(codes.astype(np.uint64) << np.uint64(24) | places.astype(np.uint64))
+    sums = mixed(np.add.reduceat(values, firsts) + np.uint64(key))
+    return (sums >> np.uint64(33)).astype(np.int64)
 
 
 def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
@@ -135,7 +139,7 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
     pairs, orders, by_order = vocabulary.merges
 
     def order_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         place = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
         return np.where(pairs[place] == wanted, orders[place], _NONE)
 
@@ -145,11 +149,12 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
     lengths = np.fromiter(map(len, units), np.int64, len(units))
     codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
     distinct, which = np.unique(codes, return_inverse=True)
-    symbols = np.array([vocabulary.symbol(chr(c)) for c in distinct], np.int64)[which]
-    keys = np.array([_unit_key(x, key) for x in units], np.int64) if dropout else None
-    unit = np.repeat(np.arange(len(units)), lengths)
-    start = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    width = np.ones(len(codes), np.int64)
+    symbols = np.array([vocabulary.symbol(chr(c)) for c in distinct], np.int32)[which]
+    firsts = np.cumsum(lengths) - lengths
+    unit = np.repeat(np.arange(len(units), dtype=np.int32), lengths)
+    start = (np.arange(len(codes)) - np.repeat(firsts, lengths)).astype(np.int32)
+    keys = _unit_keys(codes, start, firsts, key) if dropout else None
+    width = np.ones(len(codes), np.int32)
     order = np.full(len(codes), _NONE)
     inner = np.flatnonzero(unit[1:] == unit[:-1])
     order[inner] = order_of(symbols[inner], symbols[inner + 1])
@@ -173,7 +178,7 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
         at = np.flatnonzero(order == np.repeat(lowest, sizes))
         at = at[np.r_[True, unit[at[1:]] != unit[at[:-1]]]]
         if dropout:
-            skip = _dropped(keys[unit[at]], start[at], width[at] + width[at + 1], dropout)
+            skip = _dropped(keys[unit[at]], start[at].astype(np.int64), (width[at] + width[at + 1]).astype(np.int64), dropout)
             order[at[skip]] = _NONE
             at = at[~skip]
         symbols[at] = by_order[order[at]]
