@@ -1,33 +1,35 @@
-"""Small, size-checked values that may pass through the driver.
-
-Only configuration-sized lists go through here (topic names of a run, the
-first few titles of a sorted list). Each call states its bound and fails
-when the data exceeds it, instead of silently collecting a large result.
-"""
+"""Pairing rows with every value of a list, such as the topics of a run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_TOPIC_LIMIT = 10_000
+VALUES_PER_GROUP = 1000
 
 
-def collect_distinct_bounded(df: DataFrame, col: str, limit: int) -> list:
-    """Distinct values of ``col`` in code point order; at most ``limit`` of them."""
-    rows = df.select(col).distinct().orderBy(col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values of {col!r}; process in batches")
-    return [r[0] for r in rows]
+def distinct_values(df: DataFrame, col: str) -> list:
+    """Distinct values of ``col`` in code point order, for names that choose how a job runs."""
+    return [r[0] for r in df.select(col).distinct().orderBy(col).toLocalIterator()]
 
 
 def with_value_column(df: DataFrame, name: str, values: list) -> DataFrame:
-    """Pair every row with each of ``values`` (a checked, small list)."""
+    """Pair every row with each of ``values``."""
     if not values:
         return df.withColumn(name, F.lit(None).cast("string")).limit(0)
     return df.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
 
 
-def count_scalar(df: DataFrame) -> int:
-    """Row count of a DataFrame, as an action."""
-    return df.count()
+def with_each_value(df: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Pair every row with each distinct ``name`` of ``values``, however many there are.
+
+    The values are gathered into groups of about :data:`VALUES_PER_GROUP`. A
+    row meets each group once in a join and is then multiplied in place.
+    """
+    values = values.select(name).distinct()
+    n_groups = 1 + values.count() // VALUES_PER_GROUP
+    groups = (values.groupBy(F.pmod(F.xxhash64(name), F.lit(n_groups)).alias("_group"))
+              .agg(F.collect_list(name).alias("_values")))
+    rows = df.withColumn("_group", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.lit(n_groups - 1).cast("long"))))
+    return rows.join(groups, "_group").withColumn(name, F.explode("_values")).drop("_group", "_values")

@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from linkweave.functions.text import is_blank_title
 from linkweave.functions.wikitext import category_names, link_targets
-from linkweave.operators.bounded import (
-    DEFAULT_TOPIC_LIMIT,
-    collect_distinct_bounded,
-    with_value_column,
-)
+from linkweave.operators.bounded import with_each_value
 
 
 def page_link_edges(pages: DataFrame, *, title_col: str = "title", text_col: str = "text",
@@ -58,18 +54,14 @@ def category_counts(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("category").agg(F.count(F.lit(1)).alias("n_pages"))
 
 
-def split_topic_links(edges: DataFrame, seeds: DataFrame, *,
-                      max_topics: int = DEFAULT_TOPIC_LIMIT) -> DataFrame:
+def split_topic_links(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every (topic, edge) with ``in_topic``: whether ``dst`` is a seed of the topic.
 
-    The result pairs each topic with every edge. Topic names are a
-    configuration-sized list (checked against ``max_topics``) that is
-    exploded onto the edges; the flag comes from a left join on
-    (topic, dst) against the distinct seeds.
+    Edges are joined once, with the topics that their target is a seed of, and
+    then paired with all topics.
     """
-    topics = collect_distinct_bounded(seeds, "topic", max_topics)
-    pairs = with_value_column(edges.select("src", "dst"), "topic", topics)
-    flagged = seeds.select("topic", F.col("page").alias("dst")).distinct().withColumn(
-        "in_topic", F.lit(True))
-    return (pairs.join(flagged, ["topic", "dst"], "left")
-            .select("topic", "src", "dst", F.coalesce("in_topic", F.lit(False)).alias("in_topic")))
+    of_target = (seeds.select("topic", F.col("page").alias("dst")).groupBy("dst")
+                 .agg(F.collect_set("topic").alias("_topics")))
+    flagged = edges.select("src", "dst").join(of_target, "dst", "left")
+    return with_each_value(flagged, seeds, "topic").select(
+        "topic", "src", "dst", F.coalesce(F.array_contains("_topics", F.col("topic")), F.lit(False)).alias("in_topic"))

@@ -145,7 +145,8 @@ def parse_page_records(records: DataFrame, record_col: str = "record", *,
     """
     rec = F.col(record_col)
     parsed = F.from_xml(rec, PAGE_SCHEMA, XML_OPTIONS)
-    df = records.withColumn("_page", parsed)
+    # Optimizers copy an expression into every use of its column, but not a generated one.
+    df = records.withColumn("_page", F.explode(F.array(parsed)))
     ok = F.col("_page._corrupt_record").isNull() & well_formed_page(rec)
     df = df.withColumn("is_parsed", F.coalesce(ok, F.lit(False)))
     if fail_on_malformed:

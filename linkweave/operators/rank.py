@@ -13,9 +13,9 @@ Execution plan:
 
 - The edge list is prepared once: distinct, with each source's out-degree,
   stored as a table bucketed by (``src``, ``salt``), so no round shuffles
-  the edges again. ``salt`` splits the edges of a source whose
-  degree is above ``hot_degree`` into several buckets by target hash, so a
-  source holding a large share of all links does not land in one task; its
+  the edges again. ``salt`` splits the edges of a source into buckets of about
+  ``hot_degree`` edges by target hash, so a source holding a large share of
+  all links does not land in one task; its
   rank row is replicated to each bucket. Every rank row carries its page's
   bucket count (``n_salts``), so the replication needs no extra join.
 - A round joins the rank vector (repartitioned like the edges) with the
@@ -39,35 +39,23 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.operators.bounded import (
-    DEFAULT_TOPIC_LIMIT,
-    collect_distinct_bounded,
-    with_value_column,
-)
+from linkweave.operators.bounded import distinct_values, with_each_value, with_value_column
 from linkweave.session import (
     delete_own_dir,
     new_work_dir,
     path_exists,
     read_small_text,
     shuffle_partitions,
-    task_memory_bytes,
     write_small_text,
 )
 
 DEFAULT_RESET = 0.15
 DEFAULT_ROUNDS = 10
-# Sources with more distinct targets than this are split into buckets of
-# about this many edges each.
+# A source's edges are split into buckets of about this many.
 HOT_DEGREE = 100_000
-# A round hash-joins the rank rows with the edges (no sort of the edges)
-# only while the rank rows of one partition fit in this share of a task's
-# memory at about this many bytes a row; above it the join is left to
-# Spark's sort-merge join, which spills instead of failing.
-HASH_BUILD_MEMORY_SHARE = 0.1
-HASH_BUILD_BYTES_PER_ROW = 100
 
 
 def ordered_ids(values: DataFrame, col: str, id_col: str, n_partitions: int) -> DataFrame:
@@ -99,8 +87,6 @@ class LinkGraph:
     n_edges: int
     hot_degree: int
     fingerprint: str
-    hash_build_rows: int = 0
-    n_nodes: int = 0
     table: str = ""
     own_dir: str | None = None
 
@@ -112,21 +98,18 @@ class LinkGraph:
         if self.own_dir:
             delete_own_dir(self.spark, self.own_dir)
 
-    def expand(self, frame: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
+    def expand(self, frame: DataFrame, keys: list[str]) -> DataFrame:
         """Join a node-keyed frame (``node``, ``n_salts``, values) with its out-edges.
 
         Returns ``keys``, the value columns, ``src``, ``dst``, ``deg`` and
         ``dst_salts``. The frame is replicated over its node's buckets and
-        partitioned like the edges, so only it moves. With a known row count
-        small enough per partition the join builds a hash table on the frame.
+        partitioned like the edges, so only it moves.
         """
         x = frame.select(
             *keys, F.col("node").alias("src"),
             *[c for c in frame.columns if c not in keys + ["node", "n_salts"]],
             F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"))
         x = x.repartition(self.n_partitions, "src", "salt")
-        if rows is not None and rows <= self.hash_build_rows * self.n_partitions:
-            x = x.hint("shuffle_hash")
         return x.join(self.edges, ["src", "salt"])
 
     def titles(self, df: DataFrame, node_col: str = "node", page_col: str = "page") -> DataFrame:
@@ -159,6 +142,10 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     hot = hot_degree or HOT_DEGREE
     own_dir = None if work_dir else new_work_dir(spark, "graph")
     work_dir = work_dir or own_dir
+    marker = f"{work_dir}/graph.json"
+    found = read_small_text(spark, marker)
+    if found and json.loads(found)["edges"] == _edge_digest(edges.select("src", "dst").distinct()):
+        return _stored_graph(spark, work_dir, json.loads(found), own_dir)
     edges.select("src", "dst").distinct().write.mode("overwrite").parquet(f"{work_dir}/titles")
     e = spark.read.parquet(f"{work_dir}/titles")
     titles = e.select(F.col("src").alias("page")).unionByName(e.select(F.col("dst").alias("page")))
@@ -167,10 +154,9 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
     ids = (e.join(nodes.select(F.col("page").alias("src"), F.col("node").alias("s")), "src")
            .join(nodes.select(F.col("page").alias("dst"), F.col("node").alias("d")), "dst")
            .select(F.col("s").alias("src"), F.col("d").alias("dst")))
-    n_salts = F.when(F.col("deg") > hot, F.ceil(F.col("deg") / F.lit(hot))).otherwise(1)
-    (ids.groupBy("src").agg(F.count(F.lit(1)).alias("deg"),
-                            F.bit_xor(F.xxhash64("src", "dst")).alias("h"))
-     .select("src", "deg", "h", n_salts.cast("int").alias("n_salts"))
+    n_salts = F.ceil(F.col("deg") / F.lit(hot))
+    (ids.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+     .select("src", "deg", n_salts.cast("int").alias("n_salts"))
      .write.mode("overwrite").parquet(f"{work_dir}/sources"))
     src_info = spark.read.parquet(f"{work_dir}/sources")
     dst_info = src_info.select(F.col("src").alias("dst"), F.col("n_salts").alias("dst_salts"))
@@ -180,16 +166,37 @@ def prepare_graph(edges: DataFrame, *, n_partitions: int | None = None,
                         F.pmod(F.xxhash64("dst"), F.col("n_salts")).cast("int").alias("salt"),
                         "dst", "deg",
                         F.coalesce("dst_salts", F.lit(1)).alias("dst_salts")))
-    table = "linkweave_edges_" + uuid.uuid4().hex[:16]
+    table = _new_table_name()
     (prepared.repartition(n, "src", "salt").write.mode("overwrite")
      .bucketBy(n, "src", "salt").option("path", f"{work_dir}/edges").saveAsTable(table))
-    stats = src_info.agg(F.sum("deg").alias("n_edges"), F.bit_xor("h").alias("h")).first()
-    n_edges = int(stats["n_edges"] or 0)
-    fingerprint = f"{n_edges}:{stats['h']}"
-    build_rows = int(task_memory_bytes(spark) * HASH_BUILD_MEMORY_SHARE / HASH_BUILD_BYTES_PER_ROW)
-    sources = src_info.select(F.col("src").alias("node"), "n_salts")
-    return LinkGraph(spark, nodes, spark.table(table), sources, n, n_edges, hot, fingerprint,
-                     build_rows, nodes.count(), table, own_dir)
+    spark.sql(f"DROP TABLE {table}")
+    meta = {"edges": _edge_digest(e), "n_partitions": n, "hot_degree": hot}
+    write_small_text(spark, marker, json.dumps(meta))
+    return _stored_graph(spark, work_dir, meta, own_dir)
+
+
+def _new_table_name() -> str:
+    return "linkweave_edges_" + uuid.uuid4().hex[:16]
+
+
+def _edge_digest(edges: DataFrame) -> str:
+    """Number of distinct edges and a hash of their titles, the same on every run."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("src", "dst")).alias("h")).first()
+    return f"{row.n}:{row.h}"
+
+
+def _stored_graph(spark: SparkSession, work_dir: str, meta: dict, own_dir: str | None) -> LinkGraph:
+    """The graph that :func:`prepare_graph` finished in ``work_dir``.
+
+    Node ids come from a sampled sort and differ when they are made anew, so a
+    resumed run has to take the stored ones.
+    """
+    table, n = _new_table_name(), meta["n_partitions"]
+    spark.sql(f"CREATE TABLE {table} (src BIGINT, salt INT, dst BIGINT, deg BIGINT, dst_salts INT) USING parquet "
+              f"CLUSTERED BY (src, salt) INTO {n} BUCKETS LOCATION '{work_dir}/edges'")
+    sources = spark.read.parquet(f"{work_dir}/sources").select(F.col("src").alias("node"), "n_salts")
+    return LinkGraph(spark, spark.read.parquet(f"{work_dir}/nodes"), spark.table(table), sources, n,
+                     int(meta["edges"].split(":")[0]), meta["hot_degree"], meta["edges"], table, own_dir)
 
 
 def _round_path(folder: str, k: int) -> str:
@@ -216,7 +223,6 @@ class RankRun:
         self.w = float(reset_weight)
         self.own_dir = None if state_dir else new_work_dir(self.spark, "rank")
         self.state_dir = state_dir or self.own_dir
-        self._rows: dict[tuple[str, int], int] = {}
         self._check_params("global", {"reset_weight": self.w, "graph": graph.fingerprint})
 
     def release(self, with_graph: bool = True) -> None:
@@ -242,20 +248,11 @@ class RankRun:
         return path_exists(self.spark, _round_path(folder, k) + "/_SUCCESS")
 
     def _write(self, df: DataFrame, folder: str, k: int) -> None:
-        """Store a round; its row count is observed during the write itself."""
-        obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            _round_path(folder, k))
-        self._rows[(folder, k)] = int(obs.get["rows"])
-
-    def _row_count(self, folder: str, k: int) -> int:
-        """Rows of a stored round: observed when written, counted after a resume."""
-        if (folder, k) not in self._rows:
-            self._rows[(folder, k)] = self._read(folder, k).count()
-        return self._rows[(folder, k)]
+        df.write.mode("overwrite").parquet(_round_path(folder, k))
 
     def _read(self, folder: str, k: int) -> DataFrame:
-        return self.spark.read.parquet(_round_path(folder, k))
+        topic = "topic_id long, " if folder != self._global_dir else ""
+        return self.spark.read.schema(f"{topic}node long, rank double, n_salts int").parquet(_round_path(folder, k))
 
     # -- global ranks --------------------------------------------------------
 
@@ -273,7 +270,7 @@ class RankRun:
             if self._done(folder, k):
                 continue
             prev = self._read(folder, k - 1)
-            j = self.graph.expand(prev, [], rows=self.graph.n_nodes)
+            j = self.graph.expand(prev, [])
             mass = j.groupBy(F.col("dst").alias("node")).agg(
                 F.sum(F.col("rank") / F.col("deg")).alias("mass"),
                 F.max("dst_salts").alias("n_salts"))
@@ -347,7 +344,7 @@ class RankRun:
                 "topic_id", "node", F.lit(None).cast("double").alias("share"),
                 F.lit(w).alias("b"), F.col("seed_salts").alias("n_salts"))
             prev = self._read(folder, k - 1)
-            j = self.graph.expand(prev, ["topic_id"], rows=self._row_count(folder, k - 1))
+            j = self.graph.expand(prev, ["topic_id"])
             shares = j.select("topic_id", F.col("dst").alias("node"),
                               (F.col("rank") / F.col("deg")).alias("share"),
                               F.lit(None).cast("double").alias("b"),
@@ -374,13 +371,13 @@ class RankRun:
         named = self.sparse_topic_nodes(folder, k).join(self.topic_names(folder), "topic_id")
         return self.graph.titles(named.select("topic", "node", "rank"))
 
-    def seeded_topics(self, folder: str, limit: int = DEFAULT_TOPIC_LIMIT) -> list[str]:
-        """Topics that have at least one seed row (size-checked).
+    def seeded_topics(self, folder: str) -> list[str]:
+        """Topics that have at least one seed row.
 
         A topic whose seeds all lie outside the graph is still seeded: its
         seeds never hold a rank, so all its ranks are zero.
         """
-        return collect_distinct_bounded(self.topic_names(folder), "topic", limit)
+        return distinct_values(self.topic_names(folder), "topic")
 
     def dense_topic_round(self, folder: str | None, seeded: list[str], unseeded: list[str],
                           k: int) -> DataFrame:
@@ -461,24 +458,21 @@ def inbound_mass(run: RankRun, k: int) -> DataFrame:
     return g.titles(mass)
 
 
-def topic_share(run: RankRun, k: int, seeds: DataFrame, *,
-                max_topics: int = DEFAULT_TOPIC_LIMIT) -> DataFrame:
+def topic_share(run: RankRun, k: int, seeds: DataFrame) -> DataFrame:
     """Per topic and page ranked in round ``k``: the rank split over its links into the topic.
 
     ``n_topic_links`` counts the page's distinct targets that are seeds of
     the topic; ``share`` is rank / n, or 0 when n is 0. Every (topic, ranked
-    page) pair gets a row; topic names are a checked, configuration-sized
-    list.
+    page) pair gets a row.
     """
     g = run.graph
     seeds = seeds.select("topic", "page").distinct()
-    topics = collect_distinct_bounded(seeds, "topic", max_topics)
     seed_nodes = g.node_ids(seeds).select("topic", F.col("node").alias("dst"))
     linked = (g.edges.select("src", "dst").join(seed_nodes, "dst")
               .groupBy("topic", F.col("src").alias("node"))
               .agg(F.count(F.lit(1)).alias("n_topic_links")))
     ranks = run.global_round_nodes(k).select("node", "rank")
-    grid = with_value_column(ranks, "topic", topics)
+    grid = with_each_value(ranks, seeds, "topic")
     n = F.coalesce("n_topic_links", F.lit(0))
     out = grid.join(linked, ["topic", "node"], "left").select(
         "topic", "node",

@@ -69,8 +69,8 @@ def dump_memberships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_line_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One-page-per-line records, copies of a (file, line_no) collapsed."""
-    return tables.page_lines(spark, folder).dropDuplicates(["file", "line_no"])
+    """One-page-per-line records."""
+    return tables.page_lines(spark, folder)
 
 
 def parsed_page_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,12 +98,9 @@ def seed_lists(spark: SparkSession, folder: str) -> DataFrame:
     return layouts.parse_seed_lines(tables.topic_pages(spark, folder))
 
 
-def settings_rows(spark: SparkSession, folder: str, limit: int = 10_000) -> list:
-    """The rank settings rows, a small configuration table (size-checked)."""
-    rows = tables.rank_settings(spark, folder).orderBy("setting_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} rank settings")
-    return rows
+def settings_rows(spark: SparkSession, folder: str) -> list:
+    """The rank settings rows, each of which configures a run."""
+    return tables.rank_settings(spark, folder).orderBy("setting_id").collect()
 
 
 def topics_of(setting_topics: str) -> list[str]:

@@ -32,8 +32,7 @@ def split_dump_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and page-closing lines per dump file, the splitter's progress counters."""
-    return pages.dump_line_stats(tables.dump_lines(spark, folder).dropDuplicates(
-        ["file", "line_no"]))
+    return pages.dump_line_stats(tables.dump_lines(spark, folder))
 
 
 def malformed_page_records(spark: SparkSession, folder: str) -> DataFrame:

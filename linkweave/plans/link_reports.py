@@ -79,16 +79,8 @@ def top_linked_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def delimited_link_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per source: its delimited-layout line and whether that line reads back."""
-    e = common.tab_edges(spark, folder)
-    lines = e.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("_items"))
-    line = F.concat(F.col("src"), F.lit(layouts.TITLE_SEP),
-                    F.array_join("_items", layouts.LIST_SEP))
-    lines = lines.select("src", F.size("_items").cast("long").alias("n_targets"), "_items",
-                         line.alias("line"))
-    back_src, back_items = sinks.parse_delimited_line(F.col("line"))
-    readable = (back_src == F.col("src")) & (
-        F.array_sort(F.array_distinct(back_items)) == F.col("_items"))
-    return lines.select("src", "n_targets", "line", readable.alias("readable"))
+    return sinks.delimited_item_lines(common.tab_edges(spark, folder), "src", "dst").select(
+        "src", F.col("n_items").alias("n_targets"), "line", "readable")
 
 
 def restrict_links_to_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,10 +157,9 @@ def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_category_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct titles of each category."""
-    m = common.category_memberships(spark, folder)
-    return m.groupBy("category").agg(
-        F.approx_count_distinct("title", SKETCH_RSD).cast("double").alias("n_pages"))
+    """Distinct titles of each category; memberships are distinct, so a plain count is exact."""
+    return links.category_counts(common.category_memberships(spark, folder)).select(
+        "category", F.col("n_pages").cast("double").alias("n_pages"))
 
 
 def approx_top_targets(spark: SparkSession, folder: str) -> DataFrame:

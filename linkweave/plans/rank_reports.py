@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from linkweave.operators import graph as graph_ops
 from linkweave.operators import rank, topk
-from linkweave.operators.bounded import (
-    DEFAULT_TOPIC_LIMIT,
-    collect_distinct_bounded,
-    with_value_column,
-)
+from linkweave.operators.bounded import distinct_values, with_value_column
 from linkweave.plans import common
 from linkweave.plans.topic_settings import settings_topic_ranks
 from linkweave.session import OwnedFolder
@@ -120,7 +116,7 @@ def topic_share(spark: SparkSession, folder: str) -> DataFrame:
 def _domain_ranks(spark: SparkSession, folder: str) -> tuple[rank.RankRun, DataFrame]:
     run = _tab_run(spark, folder)
     seeds = common.seed_lists(spark, folder)
-    topics = collect_distinct_bounded(seeds, "topic", DEFAULT_TOPIC_LIMIT)
+    topics = distinct_values(seeds, "topic")
     return run, run.dense_topic_ranks(seeds, topics, ROUNDS, "domain")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,96 +42,44 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def is_local_path(path: str) -> bool:
-    """True for plain paths and ``file:`` URIs, false for cluster stores."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _located(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system as Spark resolves them: without a scheme, the default one."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-supported store."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a file or folder exists."""
+    fs, located = _located(spark, path)
+    return fs.exists(located)
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text file (run parameters, markers) to any store."""
-    if is_local_path(path):
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        with open(p, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Write a short text file (run parameters, markers)."""
+    fs, located = _located(spark, path)
+    out = fs.create(located, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:
-    """Read a short text file written by :func:`write_small_text`."""
+    """Read a short text file written by :func:`write_small_text`; none if it is missing."""
     if not path_exists(spark, path):
         return None
-    if is_local_path(path):
-        with open(local_path(path), encoding="utf-8") as fh:
-            return fh.read()
     return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
 
 
 def delete_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself during the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    fs, located = _located(spark, path)
+    if fs.exists(located):
+        fs.delete(located, True)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty when it is missing)."""
-    if not path_exists(spark, path):
-        return []
-    if is_local_path(path):
-        return sorted(os.listdir(local_path(path)))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
-
-
-def task_memory_bytes(spark: SparkSession) -> int:
-    """Memory one task can expect: executor memory over its cores.
-
-    In local mode the executor is the driver JVM and its cores are the
-    master's thread count.
-    """
-    sc = spark.sparkContext
-    conf = sc.getConf()
-    master = sc.master
-    jutils = sc._jvm.org.apache.spark.network.util.JavaUtils
-    if master.startswith("local"):
-        memory = jutils.byteStringAsBytes(conf.get("spark.driver.memory", "1g"))
-        inner = master[master.find("[") + 1:master.find("]")] if "[" in master else "1"
-        inner = inner.split(",")[0]
-        cores = (os.cpu_count() or 1) if inner == "*" else int(inner)
-    else:
-        memory = jutils.byteStringAsBytes(conf.get("spark.executor.memory", "1g"))
-        cores = int(conf.get("spark.executor.cores", "1"))
-    return int(memory) // max(1, cores)
+    fs, located = _located(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(located)) if fs.exists(located) else []
 
 
 class OwnedFolder:

@@ -27,7 +27,7 @@ def _checked(line: Column, bad: Column, message: str) -> Column:
 
 def _tab_split(line: Column) -> tuple[Column, Column]:
     src = F.substring_index(line, TAB, 1)
-    rest = F.substring(line, F.instr(line, TAB) + 1, 1 << 30)
+    rest = F.substr(line, F.instr(line, TAB) + 1)
     return src, rest
 
 
@@ -57,10 +57,11 @@ def parse_tab_links(lines: DataFrame, *, fail_on_reject: bool = False) -> DataFr
 
 # ---------------------------------------------------------- delimited layout
 
-def _delimited(line: Column) -> tuple[Column, Column]:
+def split_delimited(line: Column) -> tuple[Column, Column]:
+    """The key of a delimited line and its items."""
     pos = F.instr(line, TITLE_SEP)
     head = F.substring(line, F.lit(1), pos - 1)
-    tail = F.substring(line, pos + len(TITLE_SEP), 1 << 30)
+    tail = F.substr(line, pos + len(TITLE_SEP))
     items = F.filter(F.split(tail, LIST_SEP, -1), lambda x: x != F.lit(""))
     return head, items
 
@@ -83,7 +84,7 @@ def parse_delimited(lines: DataFrame, key: str, value: str, *,
             F.col("line"), F.instr("line", TITLE_SEP) == 0, "delimited line without :::"))
     line = F.col("line")
     has_sep = F.instr(line, TITLE_SEP) > 0
-    head, items = _delimited(line)
+    head, items = split_delimited(line)
     return (lines.where(has_sep)
             .select(head.alias(key), F.explode(items).alias(value))
             .distinct())

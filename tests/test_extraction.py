@@ -86,17 +86,17 @@ def test_delimited_writer_flags_what_cannot_read_back(spark, scratch):
              sinks.delimited_item_lines(pairs, "src", "dst").collect()}
     assert lines["Solo"] == ("Solo:::ok", True)
     assert lines["Src"][1] is False
-    rejects = sinks.write_links(pairs.where(~F.col("dst").isin("", "Pre----Post")), scratch)
-    assert rejects.count() == 0
+    rejects = sinks.write_links(pairs, scratch)
+    assert {r.title for r in rejects.collect()} == {"", "Pre----Post"}
     back = layouts.parse_delimited_links(spark.read.text(scratch).withColumnRenamed("value", "line"))
     want = {("Src", t) for t in AWKWARD if t not in ("", "Pre----Post")} | {("Solo", "ok")}
     assert set(map(tuple, back.collect())) == want
 
 
-def test_hot_key_lines_are_split_and_pool_back(spark, scratch):
+def test_each_key_has_one_line_with_all_its_items(spark, scratch):
     pairs = spark.createDataFrame([("Hub", f"T{i}") for i in range(50)], "src string, dst string")
-    lines = sinks.delimited_item_lines(pairs, "src", "dst", max_items=8).collect()
-    assert len(lines) > 1 and all(r.readable for r in lines)
+    lines = sinks.delimited_item_lines(pairs, "src", "dst").collect()
+    assert len(lines) == 1 and lines[0].readable
     back = layouts.parse_delimited_links(spark.createDataFrame([(r.line,) for r in lines], "line string"))
     assert back.count() == 50
 

@@ -96,17 +96,33 @@ def test_link_files_round_trip(spark, sf01, files, scratch):
         spark.read.text(out).withColumnRenamed("value", "line"))
     edges = dump_reports.dump_to_link_files(spark, sf01)
     rejected = dump_reports.link_file_rejects(spark, sf01)
-    bad_src = rejected.where("as_source").select(F.col("title").alias("src"))
+    bad = {r.title for r in rejected.collect()}
     assert c["edges"] == edges.count()
-    assert same_rows([tuple(r) for r in back.collect()],
-                     [tuple(r) for r in edges.join(bad_src, "src", "left_anti")
-                      .select("src", "dst").collect()]) is None or c["unreadable_sources"] > 0
+    assert {r.title for r in spark.read.parquet(f"{scratch}/rej").collect()} == bad
+    want = [tuple(r) for r in edges.collect() if r.src not in bad and r.dst not in bad]
+    assert same_rows([tuple(r) for r in back.collect()], want) is None
+
+
+def test_same_named_dumps_stay_apart(spark, scratch):
+    for folder in ("a", "b"):
+        os.makedirs(f"{scratch}/in/{folder}")
+        with open(f"{scratch}/in/{folder}/wiki.xml", "w") as f:
+            f.writelines(f"<page>\n<title>{folder}{i}</title>\n</page>\n" for i in range(3))
+    jobs.split_dump(spark, f"{scratch}/in/*/wiki.xml", f"{scratch}/out")
+    assert sorted(_text(spark, f"{scratch}/out")) == [
+        f"<page><title>{folder}{i}</title></page>" for folder in "ab" for i in range(3)]
 
 
 def test_global_ranks_job_resumes(spark, sf01, files, scratch):
     work = f"{scratch}/work"
-    jobs.dump_to_global_ranks(spark, f"{files}/dump", work, f"{scratch}/r3", rounds=3)
-    jobs.dump_to_global_ranks(spark, f"{files}/dump", work, f"{scratch}/r10", rounds=10)
+    # So small a sample gives other node ids whenever they are made anew.
+    sample = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(sample, 1)
+    try:
+        jobs.dump_to_global_ranks(spark, f"{files}/dump", work, f"{scratch}/r3", rounds=3)
+        jobs.dump_to_global_ranks(spark, f"{files}/dump", work, f"{scratch}/r10", rounds=10)
+    finally:
+        spark.conf.unset(sample)
     got = [tuple(line.rsplit(":::", 1)) for line in _text(spark, f"{scratch}/r10")]
     got = [(p, float(r)) for p, r in got]
     want = [tuple(r) for r in dump_reports.dump_to_global_ranks(spark, sf01).collect()]
