@@ -22,7 +22,7 @@ ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"'
 RULES = (("assign", ASSIGN, 2, 8), ("access", r"(AKIA[A-Z0-9]+)", 1, 16), ("hex", r"([0-9a-f]{32,})", 1, 32))
 CANDIDATE = r"([A-Za-z0-9+/_=-]{20,})"
 IDENTIFIER = r"([A-Za-z_][A-Za-z0-9_-]{7,})"
-MIN_RATIO = 0.7
+MIN_RATIO = 1.2
 
 #: Character codes of the models: "+" to "z".
 FIRST_CODE, N_CODES = 43, 80
@@ -130,19 +130,19 @@ def redacted(text: Column, spans: Column, placeholder: str = "[secret]") -> Colu
     return F.when(F.size(spans) > 0, F.array_join(F.aggregate(spans, begin, step, rest), placeholder)).otherwise(text)
 
 
-def labelled_samples(docs: DataFrame, *, texts: int = 5000) -> DataFrame:
-    """Strings for :func:`train` from about ``texts`` of the documents, chosen by hash.
+def labelled_samples(docs: DataFrame, *, texts: int = 5000, digests: int = 3000) -> DataFrame:
+    """Strings for :func:`train`: identifiers of the documents, and digests as random ones.
 
-    Identifiers are those in the texts. Random strings are digests of the
-    texts, in lower- and upper-case hexadecimal digits and in Base64.
+    Identifiers come from about ``texts`` of the documents, chosen by hash.
+    Digests of ``digests`` numbers are written in lower- and upper-case
+    hexadecimal digits and in Base64.
     """
     every = max(1, docs.count() // texts)
-    chosen = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-    digest = F.sha2("text", 256)
-    labelled = lambda string, random: F.struct(string.alias("text"), F.lit(random).alias("random"))
-    strings = F.array(*[labelled(x, True) for x in (digest, F.upper(digest), F.base64(F.unhex(digest)))])
-    ordinary = F.transform(F.regexp_extract_all("text", F.lit(IDENTIFIER)), lambda w: labelled(w, False))
-    return chosen.filter("text IS NOT NULL").select(F.inline(F.concat(strings, ordinary)))
+    ordinary = (docs.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+                .select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER))).alias("text"), F.lit(False).alias("random")))
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    forms = F.explode(F.array(digest, F.upper(digest), F.base64(F.unhex(digest))))
+    return ordinary.union(docs.sparkSession.range(digests).select(forms, F.lit(True)))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

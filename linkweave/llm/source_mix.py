@@ -99,7 +99,7 @@ def measured(docs: DataFrame, sources: Column, text: str = "text", doc_id: str =
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of one stretch of draws: those below ``upto`` fit in ``rest``, and so do the ``extra`` ones."""
+    """Of one stretch of draws: those below ``_upto`` fit in ``rest``, and so do the ``_extra`` ones."""
     rows = rows.sort_values("_draw")
     rest = int(rows.rest.iloc[0])
     fits = rows._size.cumsum() <= rest
@@ -111,7 +111,7 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
             extra.append(draw)
             rest -= size
     upto = int(rows._draw.iloc[n]) if n < len(rows) else int(rows._draw.iloc[-1]) + 1
-    return pd.DataFrame({"_pattern": [rows._pattern.iloc[0]], "upto": [upto], "extra": [extra]})
+    return pd.DataFrame({"_pattern": [rows._pattern.iloc[0]], "_upto": [upto], "_extra": [extra]})
 
 
 def choose(sized: DataFrame, quotas: Callable[[dict], dict], repeats: int = 2) -> DataFrame:
@@ -143,8 +143,8 @@ def choose(sized: DataFrame, quotas: Callable[[dict], dict], repeats: int = 2) -
             .select("_pattern", "stretch", (F.col("rest") - F.col("before")).alias("rest")))
     filled = (drawn.drop("rest").join(F.broadcast(last), ["_pattern", "stretch"])
               .select("_pattern", "_draw", "_size", "rest").groupBy("_pattern")
-              .applyInPandas(_fill, "_pattern string, upto long, extra array<long>"))
-    return plan.select("_pattern", "whole").join(filled, "_pattern", "left")
+              .applyInPandas(_fill, "_pattern string, _upto long, _extra array<long>"))
+    return plan.select("_pattern", F.col("whole").alias("_whole")).join(filled, "_pattern", "left")
 
 
 def source_sizes(patterns: dict[Sources, int]) -> dict[str | None, int]:
@@ -158,10 +158,10 @@ def source_sizes(patterns: dict[Sources, int]) -> dict[str | None, int]:
 
 def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Append ``_copies``, the times that the mix takes each document."""
-    drawn = (F.col("_draw") < F.col("upto")) | F.array_contains("extra", F.col("_draw"))
+    drawn = (F.col("_draw") < F.col("_upto")) | F.array_contains("_extra", F.col("_draw"))
     return (sized.join(F.broadcast(plan), "_pattern", "left")
-            .withColumn("_copies", (F.col("whole") + F.coalesce(drawn, F.lit(False)).cast("long")))
-            .drop("whole", "upto", "extra"))
+            .withColumn("_copies", (F.col("_whole") + F.coalesce(drawn, F.lit(False)).cast("long")))
+            .drop("_whole", "_upto", "_extra"))
 
 
 def mix(docs: DataFrame, sources: Column | None = None,
