@@ -278,7 +278,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
-                texts = [None if ids.as_py() is None else decode_ids(ids.values.to_numpy().tolist(), shared.value)
+                texts = [None if not ids.is_valid else decode_ids(ids.values.to_numpy().tolist(), shared.value)
                          for ids in rows.column(kept.index(token_ids))]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())],
                                                  [*kept, "decoded"])
