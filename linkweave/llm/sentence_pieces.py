@@ -16,6 +16,7 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -229,7 +230,8 @@ def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.utf8.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-_known: dict[tuple[int, int], dict[str, bytes]] = {}
+#: What a Python worker keeps for one encoding: the pieces of units under each key.
+_known: dict[tuple[str, int], dict[str, bytes]] = {}
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", *, dropout: float = 0.1,
@@ -242,12 +244,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", *, dropo
     """
     _ = vocabulary.merges  # made once, here, and sent along
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    name = id(shared)
+    name = uuid4().hex
 
     def compute(part: TextPart) -> list:
         texts = part.texts()
         keys = np.array([crc32(x) % variants if dropout else 0 for x in texts])
         encoded: list = [b""] * len(texts)
+        if (name, 0) not in _known:
+            _known.clear()
         for k in range(variants if dropout else 1):
             known = _known.setdefault((name, k), {})
             if len(known) > KEPT_UNITS // variants:

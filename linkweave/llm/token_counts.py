@@ -13,6 +13,7 @@ import math
 import os
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -144,7 +145,8 @@ def count_words(words: list[str], pieces: UnigramPieces) -> np.ndarray:
     return counts
 
 
-_known: dict[int, dict[bytes, int]] = {}
+#: What a Python worker keeps for one count: the tokens of words.
+_known: dict[str, dict[bytes, int]] = {}
 
 
 def count_tokens(docs: DataFrame, pieces: UnigramPieces, text: str = "text") -> DataFrame:
@@ -155,10 +157,12 @@ def count_tokens(docs: DataFrame, pieces: UnigramPieces, text: str = "text") ->
     """
     _ = pieces.by_hash  # made once, here, and sent along
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
-    key = id(shared)
+    name = uuid4().hex
 
     def compute(part: TextPart) -> list:
-        counts = _known.setdefault(key, {})
+        if name not in _known:
+            _known.clear()
+        counts = _known.setdefault(name, {})
         texts = [t.split() for t in part.texts()]
         new = set().union(*texts) - counts.keys()
         if len(counts) + len(new) > KEPT_WORDS:
