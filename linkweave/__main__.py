@@ -46,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
         fail_on_missing_tab=dict(action="store_true"))
     add("tab-to-delimited", "links", "out", rejects=dict(default=None))
     add("category-counts", "categories", "out")
+    add("upsert-dump", "dump", "pages", "links")
+    rank_layout = dict(choices=("delimited", "tab"), default="delimited")
+    add("top-ranks", "ranks", "out", k=dict(type=int, default=20), layout=rank_layout)
+    add("look-up-ranks", "ranks", "titles", "out", layout=rank_layout)
     return p
 
 
@@ -80,6 +84,12 @@ def main(argv: list[str] | None = None) -> dict:
                                       fail_on_missing_tab=a.fail_on_missing_tab)
     elif a.job == "tab-to-delimited":
         out = jobs.tab_to_delimited_links(spark, a.links, a.out, rejects_path=a.rejects)
+    elif a.job == "upsert-dump":
+        out = jobs.upsert_dump(spark, a.dump, a.pages, a.links)
+    elif a.job == "top-ranks":
+        out = jobs.top_saved_ranks(spark, a.ranks, a.out, k=a.k, layout=a.layout)
+    elif a.job == "look-up-ranks":
+        out = jobs.look_up_saved_ranks(spark, a.ranks, a.titles, a.out, layout=a.layout)
     else:
         out = jobs.category_counts_file(spark, a.categories, a.out)
     print(json.dumps(out))

@@ -83,8 +83,9 @@ class VersionedTable:
             v += 1
         return v
 
-    def read(self) -> DataFrame | None:
-        v = self.latest_version()
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The latest version or an earlier one; version 0 is no table yet."""
+        v = self.latest_version() if version is None else version
         return None if v == 0 else self.spark.read.parquet(self._version_path(v))
 
     def write_next(self, df: DataFrame) -> int:
@@ -128,3 +129,15 @@ def upsert_link_table(spark, links_path: str, page_table_before: DataFrame | Non
     updated = replace_links(links_table.read(), changed)
     links_table.write_next(updated)
     return links_table.read()
+
+
+def catch_up_links(spark, table_path: str, links_path: str) -> DataFrame | None:
+    """Bring the link table up to the page table's latest version.
+
+    Version n of the links belongs to version n of the pages, so links that a
+    stopped run didn't write are made up for, one page version at a time.
+    """
+    table, links_table = VersionedTable(spark, table_path), VersionedTable(spark, links_path)
+    for v in range(links_table.latest_version() + 1, table.latest_version() + 1):
+        upsert_link_table(spark, links_path, table.read(v - 1), table.read(v))
+    return links_table.read()

@@ -154,7 +154,7 @@ def seed_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def _normalize_title(c):
     spaced = F.btrim(F.replace(c, F.lit("_"), F.lit(" ")), F.lit(" "))
-    return F.concat(F.upper(F.substring(spaced, 1, 1)), F.substring(spaced, 2, 1 << 30))
+    return F.concat(F.upper(F.substring(spaced, 1, 1)), F.substr(spaced, F.lit(2)))
 
 
 def title_normalized_ranks(spark: SparkSession, folder: str) -> DataFrame:

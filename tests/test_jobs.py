@@ -8,7 +8,9 @@ import os
 import pyspark.sql.functions as F
 import pytest
 
+from linkweave.operators import revisions
 from linkweave.plans import common, dump_reports, jobs, link_reports, rank_reports
+from linkweave.plans.topic_settings import settings_topic_ranks
 from linkweave.sources import tables
 from tests.compare import same_rows
 
@@ -225,3 +227,46 @@ def test_filter_dump_and_category_files(spark, sf01, files, scratch):
     assert counts == want_counts
     lines = _text(spark, f"{scratch}/counts")
     assert [int(l.rsplit("\t", 1)[1]) for l in lines] == sorted(want_counts.values(), reverse=True)
+
+
+def test_saved_ranks(spark, scratch):
+    from linkweave.__main__ import main
+
+    ranks = [("B", 2.0), ("A", 2.0), ("C:::x", 3.5), ("low", 0.25)]
+    jobs.sinks.write_ranks(spark.createDataFrame(ranks, "page string, rank double"), f"{scratch}/ranks")
+    assert main(["top-ranks", f"{scratch}/ranks", f"{scratch}/top", "--k", "3"]) == {"written": 3}
+    assert _text(spark, f"{scratch}/top") == ["[[C:::x]]\t3.5", "[[A]]\t2.0", "[[B]]\t2.0"]
+    with open(f"{scratch}/titles", "w", encoding="utf-8") as fh:
+        fh.write("low\nB\nB\nabsent\n")
+    found = main(["look-up-ranks", f"{scratch}/ranks", f"{scratch}/titles", f"{scratch}/found"])
+    assert found == {"written": 2, "not_ranked": 1}
+    assert _text(spark, f"{scratch}/found") == ["[[B]]\t2.0", "[[low]]\t0.25"]
+
+
+def test_upsert_completes_links_of_a_stopped_run(spark, scratch):
+    def dump(name, revision, text):
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/dump.xml", "w", encoding="utf-8") as fh:
+            fh.write(f"<page>\n<title>A</title>\n<ns>0</ns>\n<id>1</id>\n<revision>\n<id>{revision}</id>\n"
+                     f"<timestamp>2020-01-0{revision}T00:00:00Z</timestamp>\n<text>{text}</text>\n"
+                     "</revision>\n</page>\n")
+        return f"{scratch}/{name}"
+
+    tables_at = f"{scratch}/pages", f"{scratch}/links"
+    links_now = lambda: {(r.src, r.dst) for r in revisions.VersionedTable(spark, tables_at[1]).read().collect()}
+    assert jobs.upsert_dump(spark, dump("first", 1, "see [[B]]"), *tables_at) == {"pages": 1, "edges": 1}
+    second = dump("second", 2, "see [[C]] and [[D]]")
+    records = jobs.pages.parsed_pages(jobs._dump_records(spark, second))
+    revisions.upsert_page_table(spark, tables_at[0], records)  # the run stops before it writes links
+    assert links_now() == {("A", "B")}
+    assert jobs.upsert_dump(spark, second, *tables_at) == {"pages": 1, "edges": 2}
+    assert links_now() == {("A", "C"), ("A", "D")}
+
+
+def test_topic_names_with_control_characters(spark):
+    edges = spark.createDataFrame([("A", "B"), ("B", "A")], "src string, dst string")
+    topic = "left\u0001right"
+    members = spark.createDataFrame([("A", topic)], "title string, category string")
+    setting = {"setting_id": 7, "topics": topic, "rounds": 2, "reset_weight": 0.15}
+    ranks = settings_topic_ranks(spark, edges, members, [setting]).collect()
+    assert {(r.setting_id, r.topic) for r in ranks} == {(7, topic)}
