@@ -107,7 +107,7 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     rest -= int(rows._size.iloc[:n].sum())
     extra = []
     for draw, size in zip(rows._draw.iloc[n:].tolist(), rows._size.iloc[n:].tolist()):
-        if 0 < size <= rest and len(extra) < 100:
+        if 0 < size <= rest:
             extra.append(draw)
             rest -= size
     upto = int(rows._draw.iloc[n]) if n < len(rows) else int(rows._draw.iloc[-1]) + 1
