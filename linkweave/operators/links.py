@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkweave.functions.text import is_blank_title
 from linkweave.functions.wikitext import category_names, link_targets
 from linkweave.operators.bounded import with_each_value
+from linkweave.operators.topk import top_k_per_group
 
 
 def page_link_edges(pages: DataFrame, *, title_col: str = "title", text_col: str = "text",
@@ -49,6 +50,25 @@ def restrict_targets(edges: DataFrame, titles: DataFrame, title_col: str = "titl
     return edges.join(keep, "dst", "left_semi").select("src", "dst")
 
 
+def linked_together(edges: DataFrame, k: int) -> DataFrame:
+    """Per ``title``, the ``k`` others with the most similar sets of sources.
+
+    ``n_common`` sources link to both; ``similarity`` divides it by those that
+    link to at least one. Each pair is counted once and then read both ways; the
+    work is the sum over sources of their targets squared.
+    """
+    a, b = (edges.select("src", F.col("dst").alias(side)) for side in "ab")
+    pairs = (a.join(b, "src").where(F.col("a") < F.col("b")).groupBy("a", "b")
+             .agg(F.count(F.lit(1)).alias("n_common")))
+    for side in "ab":
+        pairs = pairs.join(in_degrees(edges).select(F.col("page").alias(side), F.col("n_in").alias(f"n_{side}")), side)
+    both = F.explode(F.array(*[F.struct(F.col(x).alias("title"), F.col(y).alias("related")) for x, y in ("ab", "ba")]))
+    similarity = F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common"))
+    rows = pairs.select(both.alias("p"), "n_common", similarity.alias("similarity")).select("p.*", "n_common", "similarity")
+    order = [F.col("similarity").desc(), F.col("n_common").desc(), F.col("related").asc()]
+    return top_k_per_group(rows, ["title"], order, k).select("title", "position", "related", "n_common", "similarity")
+
+
 def category_counts(memberships: DataFrame) -> DataFrame:
     """``category``, ``n_pages``: distinct titles per category."""
     return memberships.groupBy("category").agg(F.count(F.lit(1)).alias("n_pages"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkweave.functions.text import is_blank_title
 from linkweave.functions.wikitext import link_targets, strict_article_flag
+from linkweave.operators.links import restrict_targets
 from linkweave.session import path_exists
 
 PAGE_COLUMNS = ["title", "page_id", "ns", "revision_id", "revision_ts", "text"]
@@ -27,9 +28,9 @@ def revision_rows(parsed: DataFrame) -> DataFrame:
 
 
 def latest_revisions(rows: DataFrame) -> DataFrame:
-    """One row per title: its revision with the latest timestamp, then larger id."""
+    """One row per title: its revision with the latest timestamp, then larger id, namespace and text."""
     payload = F.struct(*[F.col(c) for c in PAGE_COLUMNS[1:]])
-    order = F.struct(F.col("revision_ts"), F.col("revision_id"))
+    order = F.struct("revision_ts", "revision_id", "ns", "text")
     best = rows.groupBy("title").agg(F.max_by(payload, order).alias("p"))
     return best.select("title", *[F.col(f"p.{c}").alias(c) for c in PAGE_COLUMNS[1:]])
 
@@ -119,12 +120,13 @@ def upsert_link_table(spark, links_path: str, page_table_before: DataFrame | Non
     else:
         before = page_table_before.select(
             "title", F.col("revision_id").alias("_rid"), F.col("revision_ts").alias("_rts"),
-            F.col("ns").alias("_ns"))
+            F.col("ns").alias("_ns"), F.sha2("text", 256).alias("_text"))
         changed = (after.join(before, "title", "left")
                    .where(F.col("_rid").isNull()
                           | ~F.col("revision_id").eqNullSafe(F.col("_rid"))
                           | ~F.col("revision_ts").eqNullSafe(F.col("_rts"))
-                          | ~F.col("ns").eqNullSafe(F.col("_ns")))
+                          | ~F.col("ns").eqNullSafe(F.col("_ns"))
+                          | ~F.sha2("text", 256).eqNullSafe(F.col("_text")))
                    .select(*PAGE_COLUMNS))
     updated = replace_links(links_table.read(), changed)
     links_table.write_next(updated)
@@ -141,3 +143,9 @@ def catch_up_links(spark, table_path: str, links_path: str) -> DataFrame | None:
     for v in range(links_table.latest_version() + 1, table.latest_version() + 1):
         upsert_link_table(spark, links_path, table.read(v - 1), table.read(v))
     return links_table.read()
+
+
+def current_article_edges(spark, table_path: str, links_path: str) -> DataFrame:
+    """Stored links whose target is, exactly, the title of a current strict article."""
+    current = VersionedTable(spark, table_path).read()
+    return restrict_targets(VersionedTable(spark, links_path).read(), current.where(strict_article_flag("ns", "text")))

@@ -125,7 +125,11 @@ def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def redirect_map(spark: SparkSession, folder: str) -> DataFrame:
     """Each main-namespace redirect record's title and its first link target."""
-    p = common.dump_pages(spark, folder)
+    return redirect_targets(common.dump_pages(spark, folder))
+
+
+def redirect_targets(p: DataFrame) -> DataFrame:
+    """Distinct ``title``, ``target`` of the redirects among parsed pages."""
     lead = F.ltrim(F.lower("text"), F.lit(CONTROL_CHARS))
     target = first_link_target("text")
     return (p.where((F.col("ns") == "0") & lead.startswith("#redirect"))

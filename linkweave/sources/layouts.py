@@ -8,7 +8,7 @@ and ``fail_on_reject=True`` makes the parse fail on the first such line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.functions.text import strip_one_bracket_pair
@@ -136,8 +136,8 @@ def parse_topic_settings(settings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rank files
 
-def parse_rank_lines(lines: DataFrame, layout: str = "delimited") -> DataFrame:
-    """Saved rank lines to ``page``, ``rank``.
+def parse_rank_lines(lines: DataFrame, layout: str = "delimited", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Saved rank lines to the columns of ``keep``, ``page`` and ``rank``.
 
     ``delimited``: ``title:::rank``, split at the last ``:::``. ``tab``:
     ``[[title]]<TAB>rank``, split at the last tab, losing one bracket pair.
@@ -151,5 +151,18 @@ def parse_rank_lines(lines: DataFrame, layout: str = "delimited") -> DataFrame:
     head = F.substring(line, F.lit(1), F.length(line) - F.length(value) - len(sep))
     page = head if layout == "delimited" else strip_one_bracket_pair(head)
     return (lines.where(F.instr(line, sep) > 0)
-            .select(page.alias("page"), value.try_cast("double").alias("rank"))
+            .select(*keep, page.alias("page"), value.try_cast("double").alias("rank"))
             .where(F.col("rank").isNotNull()))
+
+
+def read_rank_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of saved runs: ``run``, ``layout``, ``line`` (see ``sinks.save_rank_runs``)."""
+    return (spark.read.schema("value string, layout string, run string").option("lineSep", "\n").text(path)
+            .select("run", "layout", F.col("value").alias("line")))
+
+
+def read_rank_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Saved global and topic ranks: ``run``, ``page``, ``rank``; lines without a rank are skipped."""
+    lines = read_rank_lines(spark, path)
+    parts = [parse_rank_lines(lines.where(F.col("layout") == x), x, ("run",)) for x in ("delimited", "tab")]
+    return parts[0].unionByName(parts[1])
