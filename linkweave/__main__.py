@@ -46,7 +46,11 @@ def _parser() -> argparse.ArgumentParser:
         fail_on_missing_tab=dict(action="store_true"))
     add("tab-to-delimited", "links", "out", rejects=dict(default=None))
     add("category-counts", "categories", "out")
-    add("upsert-dump", "dump", "pages", "links")
+    add("upsert-dump", "dump", "pages", "links", quarantine=dict(default=None))
+    add("rank-updates", "dump", "pages", "links", "out", quarantine=dict(default=None))
+    add("index-titles", "dump", "index")
+    add("index-words", "dump", "index")
+    add("answer-saved-ranks", "ranks", "titles", "out", k=dict(type=int, default=20))
     rank_layout = dict(choices=("delimited", "tab"), default="delimited")
     add("top-ranks", "ranks", "out", k=dict(type=int, default=20), layout=rank_layout)
     add("look-up-ranks", "ranks", "titles", "out", layout=rank_layout)
@@ -85,7 +89,15 @@ def main(argv: list[str] | None = None) -> dict:
     elif a.job == "tab-to-delimited":
         out = jobs.tab_to_delimited_links(spark, a.links, a.out, rejects_path=a.rejects)
     elif a.job == "upsert-dump":
-        out = jobs.upsert_dump(spark, a.dump, a.pages, a.links)
+        out = jobs.upsert_dump(spark, a.dump, a.pages, a.links, quarantine_path=a.quarantine)
+    elif a.job == "rank-updates":
+        out = jobs.rank_updates(spark, a.dump, a.pages, a.links, a.out, quarantine_path=a.quarantine)
+    elif a.job == "index-titles":
+        out = jobs.index_titles(spark, a.dump, a.index)
+    elif a.job == "index-words":
+        out = jobs.index_words(spark, a.dump, a.index)
+    elif a.job == "answer-saved-ranks":
+        out = jobs.answer_saved_ranks(spark, a.ranks, a.titles, a.out, k=a.k)
     elif a.job == "top-ranks":
         out = jobs.top_saved_ranks(spark, a.ranks, a.out, k=a.k, layout=a.layout)
     elif a.job == "look-up-ranks":
