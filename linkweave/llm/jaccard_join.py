@@ -70,7 +70,8 @@ def with_set_ids(docs: DataFrame, size: int, text: str = "text") -> DataFrame:
 def with_bands(docs: DataFrame, size: int, percent: int, text: str = "text") -> DataFrame:
     """Append the set's size ``_n``, its hash ``_set`` (null if empty) and its ``_bands``.
 
-    Sets so small that no other set can be near enough have no bands.
+    Sets so small that no other set can be near enough have no bands; the
+    nearest one has all their shingles and one more.
     """
     rows = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND_ROWS))
     seeds = np.random.default_rng(1).integers(1, 2**32, (rows, BAND_ROWS, 2), np.uint32) | np.uint32(1)
@@ -78,7 +79,7 @@ def with_bands(docs: DataFrame, size: int, percent: int, text: str = "text") ->
     def compute(part: TextPart) -> list:
         hashes, bounds = _sets(part, size)
         counts = np.diff(bounds)
-        banded = np.flatnonzero(100 * (counts - 1) >= percent * counts)
+        banded = np.flatnonzero(100 * counts >= percent * (counts + 1))
         banded = banded[counts[banded] > 0]
         keys = np.zeros((len(banded), rows), np.uint64)
         if len(banded):
