@@ -18,11 +18,15 @@ from linkweave.plans.common import stored
 DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def _apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run ``work`` with further columns under names that none of its own can have."""
+def _apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """Run ``work`` with further columns under names that none of its own can have.
+
+    Of the columns that it makes, those ``added`` stay and replace any of the same name.
+    """
+    docs = docs.drop(*added)
     names = {c: f"_further_{i}" for i, c in enumerate(docs.columns) if c not in DOCUMENT}
     found = work(docs.withColumnsRenamed(names))
-    return found.withColumnsRenamed({v: k for k, v in names.items()}).select(*[f"`{c}`" for c in docs.columns])
+    return found.withColumnsRenamed({v: k for k, v in names.items()}).select(*[f"`{c}`" for c in docs.columns], *added)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,14 +51,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents so that sources meet their weights; a repeated one has a row each time."""
-    return _apart(docs, source_mix.mix)
+    """Take documents so that sources meet their weights; a repeated one has a row each time, told apart by ``copy``."""
+    return _apart(docs, lambda d: source_mix.mix(d, copy="copy"), "copy")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of every text, with merges left out at random by seed."""
+    """Add the token ids of every text, with merges left out at random by seed, anew in each copy."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentence_pieces.encode(docs, sentence_pieces.read_vocabulary(model_file))
+    return sentence_pieces.encode(docs, sentence_pieces.read_vocabulary(model_file), row_key=("doc_id", "copy"))
 
 
 STAGES = [

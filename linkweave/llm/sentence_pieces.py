@@ -2,11 +2,13 @@
 
 A text is cut where no merge can reach across: before the mark that stands for
 a space, and around line ends. In each unit neighbouring symbols are merged in
-the order of the vocabulary from an agenda. With dropout, a merge taken from
-the agenda is skipped when its keyed hash falls below the rate, so a seed
-gives one segmentation and other seeds give others; all of them decode to the
-text. Characters without a piece are written as byte pieces. The agendas of
-many distinct units are processed together, one merge of each at a time.
+the order of the vocabulary from an agenda. With dropout, each merge taken from
+the agenda is skipped with the given chance. The draws of a unit come from its
+row's key and its place in the text, so every occurrence of a word is cut anew,
+and a seed gives the same result each time; all of them decode to the text.
+Characters without a piece are written as byte pieces. The agendas of many units
+are processed together, one merge of each at a time, and pieces are kept by the
+unit and the merges skipped in it, which do not depend on the key.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import islice
 from uuid import uuid4
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkweave.llm import tables
@@ -29,11 +32,18 @@ from linkweave.llm.text_arrays import TextPart, mixed, with_text_results
 
 SPACE = "▁"
 UNIT = re.compile("\n| +[^ \n]*|[^ \n]+")
-#: Units whose pieces a Python worker keeps between batches.
-KEPT_UNITS = 1_200_000
-#: Longer units have an agenda of their own.
-SHORT_UNIT = 64
+#: Segmentations of units that a Python worker keeps between batches.
+KEPT_UNITS = 600_000
+#: Longer units have an agenda of their own. One of n characters takes at most
+#: 3 * (n - 1) merges from its agenda, so the draws of a short one fit in 64 bits.
+SHORT_UNIT = 22
+#: Binary digits to which the rate of dropout is kept.
+RATE_BITS = 24
 _NONE = np.int32(2**31 - 1)
+_FIRST_BITS = [2**k - 1 for k in range(65)]
+
+#: By unit, or by unit and the bits of the merges skipped: what :func:`segment_together` gives.
+Known = dict[str | tuple[str, int], tuple[int, bytes]]
 
 
 @dataclass
@@ -88,10 +98,14 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(ids, order, byte_ids, utf8)
 
 
-def _dropped(keys, start, length, dropout: float):
-    """Whether the merge of ``length`` characters at ``start`` is skipped under a unit's key."""
-    drawn = (keys ^ (start * 0x9E3779B1 + length * 0x85EBCA6B & 0x7FFFFFFF)) * 0x42B2AE3D & 0x7FFFFFFF
-    return ((drawn ^ drawn >> 15) * 0x27D4EB2F & 0x7FFFFFFF) < int(dropout * 2**31)
+def _draws(keys: np.ndarray, dropout: float) -> np.ndarray:
+    """64 independent draws for each key: bit k tells whether the merge taken as number k is skipped."""
+    rate = round(dropout * 2**RATE_BITS)
+    drawn = np.full(len(keys), 2**64 - 1 if rate >> RATE_BITS else 0, np.uint64)
+    for k in range(0 if rate >> RATE_BITS else RATE_BITS):
+        even = mixed(keys + np.uint64((k + 1) * 0x9E3779B97F4A7C15 % 2**64))
+        drawn = drawn | even if rate >> k & 1 else drawn & even
+    return drawn
 
 
 def segment(unit: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
@@ -102,15 +116,18 @@ def segment(unit: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     agenda = [(order[unit[i:i + 2]], i, unit[i:i + 2]) for i in range(n - 1) if unit[i:i + 2] in order]
     heapify(agenda)
-    codes = np.frombuffer(unit.encode("utf-32-le"), np.uint32)
-    base = int(_unit_keys(codes, np.arange(n), np.zeros(1, np.int64), key)[0]) if dropout else 0
+    taken = dropped = 0
     while agenda:
         _, i, merged = heappop(agenda)
         j = after[i]
         if symbols[i] is None or j >= n or symbols[i] + symbols[j] != merged:
             continue
-        if dropout and _dropped(base, i, len(merged), dropout):
-            continue
+        if dropout:
+            if taken % 64 == 0:
+                dropped = int(_draws(np.array([(key + taken) % 2**64], np.uint64), dropout)[0])
+            taken += 1
+            if dropped >> (taken - 1) % 64 & 1:
+                continue
         symbols[i], symbols[j] = merged, None
         after[i] = k = after[j]
         if k < n:
@@ -122,20 +139,14 @@ def segment(unit: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.
     return [vocabulary.symbol(x) for x in symbols if x is not None]
 
 
-def _unit_keys(codes: np.ndarray, places: np.ndarray, firsts: np.ndarray, key: int) -> np.ndarray:
-    """A 31-bit hash of each unit under ``key``; ``places`` are the characters' within their units."""
-    values = mixed(codes.astype(np.uint64) << np.uint64(24) | places.astype(np.uint64))
-    sums = mixed(np.add.reduceat(values, firsts) + np.uint64(key))
-    return (sums >> np.uint64(33)).astype(np.int64)
-
+def segment_together(units: list[str], vocabulary: Vocabulary, key: int | np.ndarray = 0,
+                     dropout: float = 0.0) -> list[tuple[int, bytes]]:
+    """:func:`segment` of many short, non-empty units at once, under one key or one for each.
 
-def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
-                     dropout: float = 0.0) -> list[bytes]:
-    """Piece ids of each non-empty unit as 32-bit integers: :func:`segment` of all at once.
-
-    Flat arrays hold the symbols of the units still in work and, for each
-    symbol, the order of its merge with the next. A round takes the first
-    merge of every unit, and units without one leave.
+    Gives a bit for each merge taken from the unit's agenda, and the piece ids
+    as 32-bit integers. Flat arrays hold the symbols of the units still in work
+    and, for each symbol, the order of its merge with the next. A round takes the
+    first merge of every unit, and units without one leave.
     """
     pairs, orders, by_order = vocabulary.merges
 
@@ -146,16 +157,14 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
 
     result: list = [None] * len(units)
     if not units or not len(pairs):
-        return [piece_ids([vocabulary.symbol(c) for c in x], vocabulary) for x in units]
+        return [(0, piece_ids([vocabulary.symbol(c) for c in x], vocabulary)) for x in units]
     lengths = np.fromiter(map(len, units), np.int64, len(units))
     codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
     distinct, which = np.unique(codes, return_inverse=True)
     symbols = np.array([vocabulary.symbol(chr(c)) for c in distinct], np.int32)[which]
-    firsts = np.cumsum(lengths) - lengths
     unit = np.repeat(np.arange(len(units), dtype=np.int32), lengths)
-    start = (np.arange(len(codes)) - np.repeat(firsts, lengths)).astype(np.int32)
-    keys = _unit_keys(codes, start, firsts, key) if dropout else None
-    width = np.ones(len(codes), np.int32)
+    dropped = _draws(np.broadcast_to(np.asarray(key, np.uint64), len(units)), dropout) if dropout else None
+    taken = 0
     order = np.full(len(codes), _NONE)
     inner = np.flatnonzero(unit[1:] == unit[:-1])
     order[inner] = order_of(symbols[inner], symbols[inner + 1])
@@ -170,24 +179,25 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int = 0,
             odd = np.maximum.reduceat(ended, bounds[:-1]) >= len(vocabulary.utf8)
             raw, bounds = ended.astype(np.int32).tobytes(), (bounds * 4).tolist()
             for k, low, high in zip(unit[first[done]].tolist(), bounds, bounds[1:]):
-                result[k] = raw[low:high]
+                result[k] = _FIRST_BITS[taken], raw[low:high]
             for i in np.flatnonzero(odd):
-                result[unit[first[done]][i]] = piece_ids(ended[bounds[i] // 4:bounds[i + 1] // 4].tolist(), vocabulary)
+                result[unit[first[done]][i]] = (_FIRST_BITS[taken], piece_ids(
+                    ended[bounds[i] // 4:bounds[i + 1] // 4].tolist(), vocabulary))
             stay = ~stay
-            unit, symbols, start, width, order = (x[stay] for x in (unit, symbols, start, width, order))
+            unit, symbols, order = unit[stay], symbols[stay], order[stay]
             continue
         at = np.flatnonzero(order == np.repeat(lowest, sizes))
         at = at[np.r_[True, unit[at[1:]] != unit[at[:-1]]]]
         if dropout:
-            skip = _dropped(keys[unit[at]], start[at].astype(np.int64), (width[at] + width[at + 1]).astype(np.int64), dropout)
+            skip = (dropped[unit[at]] >> np.uint64(taken) & np.uint64(1)).astype(bool)
             order[at[skip]] = _NONE
             at = at[~skip]
+        taken += 1
         symbols[at] = by_order[order[at]]
-        width[at] += width[at + 1]
         stay = np.ones(len(unit), bool)
         stay[at + 1] = False
         at -= np.arange(len(at))
-        unit, symbols, start, width, order = (x[stay] for x in (unit, symbols, start, width, order))
+        unit, symbols, order = unit[stay], symbols[stay], order[stay]
         for left in (at[at > 0] - 1, at[at < len(unit) - 1]):
             within = unit[left] == unit[left + 1]
             order[left] = _NONE
@@ -205,24 +215,59 @@ def piece_ids(symbols: list[int], vocabulary: Vocabulary) -> bytes:
     return np.array(symbols, np.int32).tobytes()
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, bytes], key: int = 0,
+def _varied(units: list[str], vocabulary: Vocabulary, known: Known, keys: np.ndarray, dropout: float) -> list[bytes]:
+    """Piece ids of each unit under its own key.
+
+    ``known`` has all short units without dropout. From there each skipped merge
+    leads to the segmentation that skips it too, until no further one is skipped.
+    """
+    found: list = []
+    missing = []
+    draws = _draws(keys, dropout).tolist()
+    for unit, dropped in zip(units, draws):
+        state, skipped = known.get(unit) if len(unit) <= SHORT_UNIT else None, 0
+        while state and (more := dropped & state[0] ^ skipped):
+            skipped |= more & -more
+            state = known.get((unit, skipped))
+        if not state:
+            missing.append(len(found))
+        found.append(state and state[1])
+    short = [i for i in missing if len(units[i]) <= SHORT_UNIT]
+    together = segment_together([units[i].replace(" ", SPACE) for i in short], vocabulary, keys[short], dropout)
+    for i, state in zip(short, together):
+        known[units[i], draws[i] & state[0]] = state
+        found[i] = state[1]
+    for i in missing:
+        if len(units[i]) > SHORT_UNIT:
+            found[i] = piece_ids(segment(units[i].replace(" ", SPACE), vocabulary, int(keys[i]), dropout), vocabulary)
+    return found
+
+
+def encode_texts(texts: list[str], vocabulary: Vocabulary, known: Known, keys: np.ndarray | None = None,
                  dropout: float = 0.0) -> list[bytes]:
     """Piece ids of each text as 32-bit integers; ``known`` keeps those of units seen before.
 
-    A space is put before a text that isn't empty, and a literal space mark
-    goes as bytes.
+    With dropout, ``keys`` has a 64-bit key for each text. A space is put before
+    a text that isn't empty, and a literal space mark goes as bytes.
     """
     mark = np.array([vocabulary.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
     cut = [[UNIT.findall(stretch if k else " " + stretch) for k, stretch in enumerate(text.split(SPACE))]
            if text else [] for text in texts]
-    new = set().union(*(stretch for text in cut for stretch in text)) - known.keys()
+    units = [unit for text in cut for stretch in text for unit in stretch]
+    new = set(units) - known.keys()
     short = [x for x in new if len(x) <= SHORT_UNIT]
-    together = segment_together([x.replace(" ", SPACE) for x in short], vocabulary, key, dropout)
-    known.update(zip(short, together))
-    for unit in new:
-        if len(unit) > SHORT_UNIT:
-            known[unit] = piece_ids(segment(unit.replace(" ", SPACE), vocabulary, key, dropout), vocabulary)
-    return [mark.join(b"".join(map(known.__getitem__, stretch)) for stretch in text) for text in cut]
+    known.update(zip(short, segment_together([x.replace(" ", SPACE) for x in short], vocabulary)))
+    if dropout:
+        counts = np.array([sum(map(len, text)) for text in cut], np.int64)
+        places = np.arange(len(units)) - np.repeat(np.cumsum(counts) - counts, counts)
+        own = mixed(np.repeat(mixed(keys), counts) + places.astype(np.uint64))
+        found = iter(_varied(units, vocabulary, known, own, dropout))
+    else:
+        for unit in new:
+            if len(unit) > SHORT_UNIT:
+                known[unit] = 0, piece_ids(segment(unit.replace(" ", SPACE), vocabulary), vocabulary)
+        found = (known[unit][1] for unit in units)
+    return [mark.join([b"".join(islice(found, len(stretch))) for stretch in text]) for text in cut]
 
 
 def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -230,43 +275,36 @@ def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.utf8.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-#: What a Python worker keeps for one encoding: the pieces of units under each key.
-_known: dict[tuple[str, int], dict[str, bytes]] = {}
+#: What a Python worker keeps for one encoding.
+_known: dict[str, Known] = {}
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", *, dropout: float = 0.1,
-           seed: int = 0, variants: int = 4) -> DataFrame:
+           seed: int = 0, row_key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Append ``token_ids`` (array) and ``n_tokens`` to ``docs``.
 
-    Each text uses one of ``variants`` keys of the seed, chosen by its hash, so
-    a word is cut in varied ways across texts while equal texts stay equal.
-    Null and empty texts have no tokens. Columns with these names are replaced.
+    Merges are skipped by the seed, the text, the columns of ``row_key`` and the
+    place in the text: words are cut in varied ways within and across rows, and
+    only rows that agree in text and ``row_key`` are encoded alike. Null and empty
+    texts have no tokens. Columns with these names are replaced.
     """
     _ = vocabulary.merges  # made once, here, and sent along
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     name = uuid4().hex
 
     def compute(part: TextPart) -> list:
-        texts = part.texts()
-        keys = np.array([crc32(x) % variants if dropout else 0 for x in texts])
-        encoded: list = [b""] * len(texts)
-        if (name, 0) not in _known:
+        if name not in _known or len(_known[name]) > KEPT_UNITS:
             _known.clear()
-        for k in range(variants if dropout else 1):
-            known = _known.setdefault((name, k), {})
-            if len(known) > KEPT_UNITS // variants:
-                known.clear()
-            own = np.flatnonzero(keys == k)
-            found = encode_texts([texts[i].decode("utf-8", "replace") for i in own], shared.value, known,
-                                 seed * variants + k, dropout)
-            for i, ids in zip(own, found):
-                encoded[i] = ids
+        keys = part.rows.column(part.rows.num_columns - 1).to_numpy().view(np.uint64)
+        encoded = encode_texts([x.decode("utf-8", "replace") for x in part.texts()], shared.value,
+                               _known.setdefault(name, {}), keys, dropout)
         ends = np.cumsum([0, *map(len, encoded)]) // 4
         ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), np.diff(ends)]
 
+    docs = docs.withColumn("_row_key", F.xxhash64(F.lit(seed), *[f"`{c}`" for c in (*row_key, text)]))
     return with_text_results(docs, text, [T.StructField("token_ids", T.ArrayType(T.IntegerType())),
-                                          T.StructField("n_tokens", T.LongType())], compute)
+                                          T.StructField("n_tokens", T.LongType())], compute).drop("_row_key")
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:

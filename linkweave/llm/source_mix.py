@@ -166,19 +166,21 @@ def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, sources: Column | None = None,
         quotas: Callable[[dict], dict] = cyclic_targets, *, text: str = "text", doc_id: str = "doc_id",
-        repeats: int = 2, seed: int = 0) -> DataFrame:
+        repeats: int = 2, seed: int = 0, copy: str | None = None) -> DataFrame:
     """The documents that the mix takes, a row for each time it takes them.
 
     ``sources`` is the array of a document's sources, by default its
     ``source`` alone; null counts as a source. Texts without words take no room
-    and go with the draws. The same rows and seed give the same mix.
+    and go with the draws. The same rows and seed give the same mix. With
+    ``copy``, a new column of that name counts a document's rows from 0.
     """
     sources = F.array("source") if sources is None else sources
     keys = measured(docs, sources, text, doc_id, seed)
     plan = stored(choose(stored(keys.select("_pattern", "_size", "_draw"), "mix-sizes"), quotas, repeats), "mix-plan")
     copies = with_copies(keys, plan)
-    return copies.select(F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy"),
-                         *[f"`{c}`" for c in docs.columns]).drop("_copy")
+    rows = copies.select(*[f"`{c}`" for c in docs.columns],
+                         F.posexplode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy", "_taken"))
+    return rows.drop("_taken").withColumnRenamed("_copy", copy) if copy else rows.drop("_taken", "_copy")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
