@@ -12,6 +12,7 @@ brings the template up: at a likeness of 0.8 that happens with a chance of
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +91,11 @@ class Templates:
 
 
 def _matches(part: TextPart, templates: Templates, threshold: float) -> list[tuple]:
-    """Row, template, containment, and start and end byte of each match."""
+    """Row, template, containment, and start and end byte of each match.
+
+    The match with the most shingles comes first and takes its stretch; others
+    must reach the threshold with what is left.
+    """
     hashes, first, bounds, starts, ends = _shingles(part)
     reach: dict[tuple[int, int], list[list[int]]] = {}
     for t, at in sorted(templates.hits(hashes)):
@@ -102,29 +107,40 @@ def _matches(part: TextPart, templates: Templates, threshold: float) -> list[tup
             own[-1][1] = max(high, own[-1][1])
         else:
             own.append([low, high])
-    found = []
+    free = np.ones(len(hashes), bool)
+
+    def score(t: int, at: np.ndarray) -> tuple[int, float]:
+        shared = len(np.unique(hashes[at]))
+        return -shared, -shared / len(templates.shingles[t])
+
+    waiting = []
     for (row, t), stretches in reach.items():
         for low, high in stretches:
-            same = np.isin(hashes[low:high], templates.shingles[t])
-            containment = len(np.unique(hashes[low:high][same])) / len(templates.shingles[t])
-            if containment >= threshold:
-                at = np.flatnonzero(same) + low
-                end = min(first[at[-1]] + SHINGLE, len(ends)) - 1
-                found.append((row, t, containment, starts[first[at[0]]], min(ends[end], part.bounds[row + 1])))
-    return _best_of_overlapping(found)
-
-
-def _best_of_overlapping(found: list[tuple]) -> list[tuple]:
-    """Of matches that overlap, those with the greatest containment."""
-    found.sort(key=lambda m: (m[3], m[4], m[1]))
-    groups: list[list[tuple]] = []
-    reach = -1
-    for match in found:
-        if match[3] >= reach:
-            groups.append([])
-        groups[-1].append(match)
-        reach = max(reach, match[4])
-    return [m for group in groups for best in [max(x[2] for x in group)] for m in group if m[2] == best]
+            at = np.flatnonzero(np.isin(hashes[low:high], templates.shingles[t])) + low
+            waiting.append((*score(t, at), t, row, low, at))
+    waiting = [x for x in waiting if -x[1] >= threshold]
+    heapify(waiting)
+    found = []
+    while waiting:
+        shared, share, t, row, low, at = heappop(waiting)
+        left = at[free[at]]
+        if len(left) == len(at):
+            at = _shortest(hashes, at)
+            end = min(first[at[-1]] + SHINGLE, len(ends)) - 1
+            found.append((row, t, -share, starts[first[at[0]]], min(ends[end], part.bounds[row + 1])))
+            free[at[0]:at[-1] + 1] = False
+            left = left[free[left]]
+        again = score(t, left)
+        if -again[1] >= threshold:
+            heappush(waiting, (*again, t, row, low, left))
+    return sorted(found, key=lambda m: (m[3], m[4], m[1]))
+
+
+def _shortest(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Of the shingles ``at``, those of a stretch that has them all and can't lose its first or last."""
+    _, last = np.unique(hashes[at][::-1], return_index=True)
+    at = at[len(at) - 1 - last.max():]
+    return at[:np.unique(hashes[at], return_index=True)[1].max() + 1]
 
 
 def scan(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, doc_id: str = "doc_id",
@@ -134,7 +150,8 @@ def scan(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, doc_id
     Gives the id, ``license``, ``template`` (its place in the license's list),
     ``containment``, and ``start_char``, ``end_char`` in code points. Texts that
     are null, empty or name no license give no row; repeated rows give theirs
-    each time. Of overlapping stretches only the best count. Other columns are not read. The templates are a fixed set that
+    each time. Where templates overlap, the one with the most shingles in the text
+    counts. Other columns are not read. The templates are a fixed set that
     is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Templates(templates))
