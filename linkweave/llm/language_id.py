@@ -81,16 +81,19 @@ def _features(letters: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndar
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", *,
           texts_per_language: int = 5000, smoothing: float = 0.5) -> LanguageModel:
-    """Fit the model on at most about ``texts_per_language`` texts of each language.
+    """Fit the model on at most about ``texts_per_language`` distinct texts of each language.
 
-    The sample takes texts by their hash, so it is the same on every run.
+    The sample takes texts by their hash, so it is the same on every run; copies
+    of a text count once.
     Rows without text or language are left out; no rows give a model without
     languages. The rates, a row for each language, are broadcast.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    rates = known.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count("*")).alias("rate"))
+    rates = (known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+             .groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count("*")).alias("rate")))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = known.join(F.broadcast(rates), "lang").filter(chance < F.col("rate")).select("text", "lang")
+    sample = (known.join(F.broadcast(rates), "lang").filter(chance < F.col("rate")).select("text", "lang")
+              .distinct())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}  # n-gram counts of each language, then its number of texts
