@@ -30,8 +30,13 @@ def _apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *added: str)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or of no clear language; a missing ``lang`` is filled in."""
+    """Drop texts without letters or of no clear language; a missing ``lang`` is filled in.
+
+    Where no document has a ``lang`` to learn from, all texts with letters stay.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return _apart(docs, lambda d: language_id.identify(d, model)
                   .filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5))
                   .withColumn("lang", F.coalesce("lang", "lang_pred")))
