@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,3 +19,11 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """Words of a text: runs of characters other than ASCII white space; null gives none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
+
+
+def new_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to differ from all columns of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -7,8 +7,9 @@ the agenda is skipped with the given chance. The draws of a unit come from its
 row's key and its place in the text, so every occurrence of a word is cut anew,
 and a seed gives the same result each time; all of them decode to the text.
 Characters without a piece are written as byte pieces. The agendas of many units
-are processed together, one merge of each at a time, and pieces are kept by the
-unit and the merges skipped in it, which do not depend on the key.
+are processed together, one merge of each at a time. Each distinct unit of a part
+is cut once without dropout, which also tells how many merges it takes; only
+occurrences that skip one of these are cut again. Nothing is kept between parts.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import islice
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +27,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkweave.llm import tables
+from linkweave.llm.expressions import new_name
 from linkweave.llm.text_arrays import TextPart, mixed, with_text_results
 
 SPACE = "▁"
-UNIT = re.compile("\n| +[^ \n]*|[^ \n]+")
-#: Segmentations of units that a Python worker keeps between batches.
-KEPT_UNITS = 600_000
+UNIT = re.compile("[\n▁]| +[^ \n▁]*|[^ \n▁]+")
 #: Longer units have an agenda of their own. One of n characters takes at most
 #: 3 * (n - 1) merges from its agenda, so the draws of a short one fit in 64 bits.
 SHORT_UNIT = 22
+#: Units cut together under keys of their own.
+VARIED_AT_ONCE = 1 << 16
 #: Binary digits to which the rate of dropout is kept.
 RATE_BITS = 24
 _NONE = np.int32(2**31 - 1)
 _FIRST_BITS = [2**k - 1 for k in range(65)]
 
-#: By unit, or by unit and the bits of the merges skipped: what :func:`segment_together` gives.
-Known = dict[str | tuple[str, int], tuple[int, bytes]]
-
 
 @dataclass
 class Vocabulary:
@@ -139,35 +136,74 @@ def segment(unit: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.
     return [vocabulary.symbol(x) for x in symbols if x is not None]
 
 
-def segment_together(units: list[str], vocabulary: Vocabulary, key: int | np.ndarray = 0,
-                     dropout: float = 0.0) -> list[tuple[int, bytes]]:
-    """:func:`segment` of many short, non-empty units at once, under one key or one for each.
+@dataclass
+class Cuts:
+    """Segmentations of units: unit k has ``lengths[k]`` piece ids from ``starts[k]`` of ``ids``.
+
+    ``taken`` has a bit set for each merge taken from the unit's agenda.
+    """
+
+    taken: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
+
+    def of(self, units: np.ndarray) -> np.ndarray:
+        """Piece ids of ``units``, one after the other."""
+        lengths = self.lengths[units]
+        ends = np.cumsum(lengths)
+        return self.ids[np.repeat(self.starts[units] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
 
-    Gives a bit for each merge taken from the unit's agenda, and the piece ids
-    as 32-bit integers. Flat arrays hold the symbols of the units still in work
-    and, for each symbol, the order of its merge with the next. A round takes the
-    first merge of every unit, and units without one leave.
+def segment_together(units: list[str], vocabulary: Vocabulary, keys: np.ndarray | None = None,
+                     dropout: float = 0.0) -> Cuts:
+    """:func:`segment` of many non-empty units at once, each under its own key.
+
+    Flat arrays hold the symbols of the units still in work and, for each
+    symbol, the order of its merge with the next. A round takes the first merge
+    of every unit, and units without one leave. Long units have an agenda of
+    their own, and all bits of ``taken``: any of their draws can matter. A unit
+    that is a literal space mark becomes byte pieces.
     """
     pairs, orders, by_order = vocabulary.merges
+    n_ids = len(vocabulary.utf8)
 
     def order_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left.astype(np.int64) << 32 | right
         place = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
         return np.where(pairs[place] == wanted, orders[place], _NONE)
 
-    result: list = [None] * len(units)
-    if not units or not len(pairs):
-        return [(0, piece_ids([vocabulary.symbol(c) for c in x], vocabulary)) for x in units]
+    keys = np.zeros(len(units), np.uint64) if keys is None else keys
+    result = Cuts(np.zeros(len(units), np.uint64), np.zeros(len(units), np.int64), np.zeros(len(units), np.int64),
+                  np.zeros(0, np.int32))
+    found, n_found = [], 0
+
+    def keep(numbers: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        nonlocal n_found
+        result.starts[numbers] = n_found + np.cumsum(lengths) - lengths
+        result.lengths[numbers] = lengths
+        found.append(ids)
+        n_found += len(ids)
+
     lengths = np.fromiter(map(len, units), np.int64, len(units))
-    codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
+    apart = lengths > (SHORT_UNIT if len(pairs) else 0)
+    for i in np.flatnonzero(apart).tolist():
+        result.taken[i] = _FIRST_BITS[64]
+        symbols = segment(units[i].replace(" ", SPACE), vocabulary, int(keys[i]), dropout)
+        ids = piece_ids(symbols, vocabulary)
+        keep(np.array([i]), ids, np.array([len(ids)]))
+    short = np.flatnonzero(~apart).astype(np.int32)
+    codes = np.frombuffer("".join([units[i] for i in short] if apart.any() else units).encode("utf-32-le"), np.uint32)
     distinct, which = np.unique(codes, return_inverse=True)
-    symbols = np.array([vocabulary.symbol(chr(c)) for c in distinct], np.int32)[which]
-    unit = np.repeat(np.arange(len(units), dtype=np.int32), lengths)
-    dropped = _draws(np.broadcast_to(np.asarray(key, np.uint64), len(units)), dropout) if dropout else None
+    symbols = np.array([n_ids + c if chr(c) == SPACE else vocabulary.symbol(SPACE if c == 32 else chr(c))
+                        for c in distinct.tolist()], np.int32)[which]
+    unit = np.repeat(short, lengths[short])
+    dropped = _draws(keys, dropout) if dropout else None
     taken = 0
     order = np.full(len(codes), _NONE)
     inner = np.flatnonzero(unit[1:] == unit[:-1])
-    order[inner] = order_of(symbols[inner], symbols[inner + 1])
+    if len(inner):
+        order[inner] = order_of(symbols[inner], symbols[inner + 1])
     while len(unit):
         first = np.flatnonzero(np.r_[True, unit[1:] != unit[:-1]])
         sizes = np.diff(np.r_[first, len(unit)])
@@ -175,14 +211,14 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int | np.nda
         done = lowest == _NONE
         if done.any():
             stay = np.repeat(done, sizes)
-            ended, bounds = symbols[stay], np.concatenate([[0], np.cumsum(sizes[done])])
-            odd = np.maximum.reduceat(ended, bounds[:-1]) >= len(vocabulary.utf8)
-            raw, bounds = ended.astype(np.int32).tobytes(), (bounds * 4).tolist()
-            for k, low, high in zip(unit[first[done]].tolist(), bounds, bounds[1:]):
-                result[k] = _FIRST_BITS[taken], raw[low:high]
-            for i in np.flatnonzero(odd):
-                result[unit[first[done]][i]] = (_FIRST_BITS[taken], piece_ids(
-                    ended[bounds[i] // 4:bounds[i + 1] // 4].tolist(), vocabulary))
+            ended, numbers, own = symbols[stay], unit[first[done]], sizes[done]
+            result.taken[numbers] = _FIRST_BITS[taken]
+            keep(numbers, ended, own)
+            if ended.max() >= n_ids:
+                bounds = np.concatenate([[0], np.cumsum(own)])
+                for i in np.flatnonzero(np.maximum.reduceat(ended, bounds[:-1]) >= n_ids).tolist():
+                    ids = piece_ids(ended[bounds[i]:bounds[i + 1]].tolist(), vocabulary)
+                    keep(numbers[i:i + 1], ids, np.array([len(ids)]))
             stay = ~stay
             unit, symbols, order = unit[stay], symbols[stay], order[stay]
             continue
@@ -203,71 +239,48 @@ def segment_together(units: list[str], vocabulary: Vocabulary, key: int | np.nda
             order[left] = _NONE
             order[left[within]] = order_of(symbols[left[within]], symbols[left[within] + 1])
         order[at[at == len(unit) - 1]] = _NONE
+    result.ids = np.concatenate([result.ids, *found])
     return result
 
 
-def piece_ids(symbols: list[int], vocabulary: Vocabulary) -> bytes:
+def piece_ids(symbols: list[int], vocabulary: Vocabulary) -> np.ndarray:
     """Symbols as 32-bit piece ids; characters without a piece become byte pieces."""
     n = len(vocabulary.utf8)
     if max(symbols) >= n:
         symbols = [i for s in symbols
                    for i in ([s] if s < n else [vocabulary.byte_ids[b] for b in chr(s - n).encode()])]
-    return np.array(symbols, np.int32).tobytes()
+    return np.array(symbols, np.int32)
 
 
-def _varied(units: list[str], vocabulary: Vocabulary, known: Known, keys: np.ndarray, dropout: float) -> list[bytes]:
-    """Piece ids of each unit under its own key.
-
-    ``known`` has all short units without dropout. From there each skipped merge
-    leads to the segmentation that skips it too, until no further one is skipped.
-    """
-    found: list = []
-    missing = []
-    draws = _draws(keys, dropout).tolist()
-    for unit, dropped in zip(units, draws):
-        state, skipped = known.get(unit) if len(unit) <= SHORT_UNIT else None, 0
-        while state and (more := dropped & state[0] ^ skipped):
-            skipped |= more & -more
-            state = known.get((unit, skipped))
-        if not state:
-            missing.append(len(found))
-        found.append(state and state[1])
-    short = [i for i in missing if len(units[i]) <= SHORT_UNIT]
-    together = segment_together([units[i].replace(" ", SPACE) for i in short], vocabulary, keys[short], dropout)
-    for i, state in zip(short, together):
-        known[units[i], draws[i] & state[0]] = state
-        found[i] = state[1]
-    for i in missing:
-        if len(units[i]) > SHORT_UNIT:
-            found[i] = piece_ids(segment(units[i].replace(" ", SPACE), vocabulary, int(keys[i]), dropout), vocabulary)
-    return found
-
-
-def encode_texts(texts: list[str], vocabulary: Vocabulary, known: Known, keys: np.ndarray | None = None,
-                 dropout: float = 0.0) -> list[bytes]:
-    """Piece ids of each text as 32-bit integers; ``known`` keeps those of units seen before.
+def encode_texts(texts: list[str], vocabulary: Vocabulary, keys: np.ndarray | None = None,
+                 dropout: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts, one after the other, and the bounds of each text's ids.
 
     With dropout, ``keys`` has a 64-bit key for each text. A space is put before
     a text that isn't empty, and a literal space mark goes as bytes.
     """
-    mark = np.array([vocabulary.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
-    cut = [[UNIT.findall(stretch if k else " " + stretch) for k, stretch in enumerate(text.split(SPACE))]
-           if text else [] for text in texts]
-    units = [unit for text in cut for stretch in text for unit in stretch]
-    new = set(units) - known.keys()
-    short = [x for x in new if len(x) <= SHORT_UNIT]
-    known.update(zip(short, segment_together([x.replace(" ", SPACE) for x in short], vocabulary)))
+    cut = [UNIT.findall(" " + text) if text else [] for text in texts]
+    bounds = np.cumsum([0, *map(len, cut)])
+    numbers: dict[str, int] = {}
+    which = np.array([numbers.setdefault(unit, len(numbers)) for text in cut for unit in text], np.int64)
+    distinct = list(numbers)
+    plain = segment_together(distinct, vocabulary)
+    lengths, varied = plain.lengths[which], np.zeros(0, np.int64)
     if dropout:
-        counts = np.array([sum(map(len, text)) for text in cut], np.int64)
-        places = np.arange(len(units)) - np.repeat(np.cumsum(counts) - counts, counts)
-        own = mixed(np.repeat(mixed(keys), counts) + places.astype(np.uint64))
-        found = iter(_varied(units, vocabulary, known, own, dropout))
-    else:
-        for unit in new:
-            if len(unit) > SHORT_UNIT:
-                known[unit] = 0, piece_ids(segment(unit.replace(" ", SPACE), vocabulary), vocabulary)
-        found = (known[unit][1] for unit in units)
-    return [mark.join([b"".join(islice(found, len(stretch))) for stretch in text]) for text in cut]
+        places = np.arange(len(which)) - np.repeat(bounds[:-1], np.diff(bounds))
+        own = mixed(np.repeat(mixed(keys), np.diff(bounds)) + places.astype(np.uint64))
+        taken = plain.taken[which]
+        varied = np.flatnonzero((_draws(own, dropout) & taken != 0) | (taken == np.uint64(_FIRST_BITS[64])))
+    pieces = [plain.ids]
+    starts, n_ids = plain.starts[which], len(plain.ids)
+    for first in range(0, len(varied), VARIED_AT_ONCE):
+        some = varied[first:first + VARIED_AT_ONCE]
+        cuts = segment_together([distinct[i] for i in which[some].tolist()], vocabulary, own[some], dropout)
+        starts[some], lengths[some] = cuts.starts + n_ids, cuts.lengths
+        pieces.append(cuts.ids)
+        n_ids += len(cuts.ids)
+    ids = Cuts(starts, starts, lengths, np.concatenate(pieces)).of(np.arange(len(which)))
+    return ids, np.concatenate([[0], np.cumsum(lengths)])[bounds]
 
 
 def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -275,10 +288,6 @@ def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.utf8.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-#: What a Python worker keeps for one encoding.
-_known: dict[str, Known] = {}
-
-
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", *, dropout: float = 0.1,
            seed: int = 0, row_key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Append ``token_ids`` (array) and ``n_tokens`` to ``docs``.
@@ -290,21 +299,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", *, dropo
     """
     _ = vocabulary.merges  # made once, here, and sent along
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    name = uuid4().hex
+    key = new_name(docs, "_row_key")
 
     def compute(part: TextPart) -> list:
-        if name not in _known or len(_known[name]) > KEPT_UNITS:
-            _known.clear()
         keys = part.rows.column(part.rows.num_columns - 1).to_numpy().view(np.uint64)
-        encoded = encode_texts([x.decode("utf-8", "replace") for x in part.texts()], shared.value,
-                               _known.setdefault(name, {}), keys, dropout)
-        ends = np.cumsum([0, *map(len, encoded)]) // 4
-        ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), np.diff(ends)]
+        ids, bounds = encode_texts([x.decode("utf-8", "replace") for x in part.texts()], shared.value, keys, dropout)
+        return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), np.diff(bounds)]
 
-    docs = docs.withColumn("_row_key", F.xxhash64(F.lit(seed), *[f"`{c}`" for c in (*row_key, text)]))
+    docs = docs.withColumn(key, F.xxhash64(F.lit(seed), *[f"`{c}`" for c in (*row_key, text)]))
     return with_text_results(docs, text, [T.StructField("token_ids", T.ArrayType(T.IntegerType())),
-                                          T.StructField("n_tokens", T.LongType())], compute).drop("_row_key")
+                                          T.StructField("n_tokens", T.LongType())], compute).drop(key)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
