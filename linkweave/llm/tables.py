@@ -17,6 +17,16 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """``benchmark``: ``item_id`` and ``text`` of test items that no training text should hold."""
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """``conversations``: ``conv_id``, ``turn``, ``role`` and ``text`` of each turn."""
+    return spark.read.parquet(f"{folder}/conversations.parquet")
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document: crc32 of its id written as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
