@@ -28,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument(f"--{o.replace('_', '-')}", **kw)
         return s
 
-    add("split-dump", "dump", "out", chunk_lines=dict(type=int, default=1 << 16))
+    add("split-dump", "dump", "out")
     add("filter-page-lines", "input", "out", quarantine=dict(default=None),
         fail_on_malformed=dict(action="store_true"))
     add("filter-dump", "dump", "out", quarantine=dict(default=None))
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> dict:
     a = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"linkweave {a.job}").getOrCreate()
     if a.job == "split-dump":
-        out = jobs.split_dump(spark, a.dump, a.out, chunk_lines=a.chunk_lines)
+        out = jobs.split_dump(spark, a.dump, a.out)
     elif a.job == "filter-page-lines":
         out = jobs.filter_page_lines(spark, a.input, a.out, quarantine_path=a.quarantine,
                                      fail_on_malformed=a.fail_on_malformed)

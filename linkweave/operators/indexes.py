@@ -17,16 +17,17 @@ def title_index(parsed: DataFrame) -> DataFrame:
         F.max(strict_article_flag("ns", "text")).alias("is_strict_article"))
 
 
-def word_index(articles: DataFrame, ranks: DataFrame) -> DataFrame:
+def word_index(articles: DataFrame, ranks: DataFrame, record: tuple[str, ...] = ("file", "end_line")) -> DataFrame:
     """``word``, ``title``, ``n_uses`` and the title's ``rank`` for every word of the articles.
 
     Words are runs of letters, marks and digits in lower case. A record's words
     are counted where the record is read, so only distinct ones are shuffled; of
-    several records with one title the largest count holds.
+    several records with one title the largest count holds. ``record`` names the
+    columns that tell records apart.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(1))
-    uses = (articles.select("file", "end_line", "title", F.explode(words).alias("word"))
-            .groupBy("file", "end_line", "title", "word").agg(F.count(F.lit(1)).alias("n"))
+    uses = (articles.select(*record, "title", F.explode(words).alias("word"))
+            .groupBy(*record, "title", "word").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("word", "title").agg(F.max("n").alias("n_uses")))
     return uses.join(ranks.select(F.col("page").alias("title"), "rank"), "title", "left").select(
         "word", "title", "n_uses", "rank")

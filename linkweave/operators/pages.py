@@ -9,12 +9,13 @@ spreads over the cluster:
   it is open. So every line belongs to the segment that ends at the next
   ``</page>`` of its file, and the record of a segment starts at the
   segment's first ``<page>`` (a segment without one is a lone ``</page>``).
-- The next closer of each line is found inside fixed-size chunks of line
-  numbers with a running window (one shuffle by file and chunk), and for a
-  chunk's tail from a per-chunk summary that is 1/``chunk_lines`` the size
-  of the input.
-- Segments are then assembled by grouping on (file, end line), whose groups
-  are page-sized. Copies of a line (same file and line number) collapse.
+- Lines are dealt by chunks of line numbers, but those behind a chunk's last
+  closer go to the next chunk that has one: first and last closers of all chunks
+  are a table of 1/``chunk_lines`` the size of the input. So each record lies in
+  one chunk, and page text is shuffled once.
+- Inside a chunk a running window finds the next closer of each line, and
+  records are assembled by grouping on it. Copies of a line (same file and line
+  number) collapse.
 """
 
 from __future__ import annotations
@@ -38,8 +39,20 @@ CLOSE_TAG = "</page>"
 DEFAULT_CHUNK_LINES = 1 << 16
 
 
+def closing_chunks(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Where each chunk's lines belong: ``file``, ``chunk``, its ``last_close`` and the ``next_chunk`` with a closer."""
+    closer = F.when(trim_control("line") == F.lit(CLOSE_TAG), F.col("line_no"))
+    chunks = lines.groupBy("file", _chunk(chunk_lines)).agg(F.max(closer).alias("last_close"))
+    later = Window.partitionBy("file").orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    return chunks.withColumn("next_chunk", F.min(F.when(F.col("last_close").isNotNull(), F.col("chunk"))).over(later))
+
+
+def _chunk(chunk_lines: int) -> Column:
+    return F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk")
+
+
 def split_dump_records(lines: DataFrame, *, chunk_lines: int = DEFAULT_CHUNK_LINES,
-                       keep_original: bool = False) -> DataFrame:
+                       keep_original: bool = False, chunks: DataFrame | None = None) -> DataFrame:
     """Cut dump lines (``file``, ``line_no``, ``line``) into page records.
 
     Each line is trimmed of U+0000..U+0020. A trimmed ``<page>`` opens a
@@ -52,37 +65,26 @@ def split_dump_records(lines: DataFrame, *, chunk_lines: int = DEFAULT_CHUNK_LIN
     Returns ``file``, ``end_line``, ``start_line`` (null for a lone closer),
     ``n_lines`` and ``record`` (trimmed lines joined with no separator); with
     ``keep_original`` also ``xml``, the original lines joined with LF.
+    ``chunks`` is :func:`closing_chunks` of the same lines; a stored one has a
+    known size, so Spark can broadcast it.
     """
+    chunks = closing_chunks(lines, chunk_lines) if chunks is None else chunks
     trimmed = trim_control("line")
-    t = lines.select(
-        "file", "line_no", "line",
-        trimmed.alias("trimmed"),
-        (trimmed == F.lit(OPEN_TAG)).alias("is_open"),
-        (trimmed == F.lit(CLOSE_TAG)).alias("is_close"),
-        F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk"))
-    closer = F.when(F.col("is_close"), F.col("line_no"))
-
-    # Next closer at or after each line, inside its chunk: a running min
-    # over the chunk read backwards (linear, unlike a following frame).
+    owner = F.when(F.col("line_no") <= F.col("last_close"), F.col("chunk")).otherwise(F.col("next_chunk"))
+    t = (lines.select("file", "line_no", "line", _chunk(chunk_lines)).join(chunks, ["file", "chunk"])
+         .select("file", "line_no", "line", trimmed.alias("trimmed"), owner.alias("chunk")).where("chunk IS NOT NULL"))
+
+    # Next closer at or after each line: a running min over the chunk read
+    # backwards (linear, unlike a following frame).
     backwards = Window.partitionBy("file", "chunk").orderBy(F.desc("line_no")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    t = t.withColumn("close_in_chunk", F.min(closer).over(backwards))
-
-    # First closer of any later chunk, from a per-chunk summary.
-    chunks = t.groupBy("file", "chunk").agg(F.min(closer).alias("first_close"))
-    later = Window.partitionBy("file").orderBy(F.desc("chunk")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    chunks = chunks.select("file", "chunk",
-                           F.min("first_close").over(later).alias("close_after"))
-    t = t.join(chunks, ["file", "chunk"], "left")
+    t = t.withColumn("end_line", F.min(F.when(F.col("trimmed") == CLOSE_TAG, F.col("line_no"))).over(backwards))
 
-    end_line = F.coalesce("close_in_chunk", "close_after")
     parts = [F.col("line_no"), F.col("trimmed")]
     if keep_original:
         parts.append(F.col("line"))
-    seg = (t.where(end_line.isNotNull())
-           .groupBy("file", end_line.alias("end_line"))
-           .agg(F.min(F.when(F.col("is_open"), F.col("line_no"))).alias("start_line"),
+    seg = (t.groupBy("file", "chunk", "end_line")
+           .agg(F.min(F.when(F.col("trimmed") == OPEN_TAG, F.col("line_no"))).alias("start_line"),
                 F.collect_set(F.struct(*parts)).alias("parts")))
     first = F.coalesce(F.col("start_line"), F.col("end_line"))
     kept = F.array_sort(F.filter("parts", lambda p: p["line_no"] >= first))

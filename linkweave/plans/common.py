@@ -12,7 +12,9 @@ from linkweave.sources import layouts, tables
 
 def dump_records(spark: SparkSession, folder: str, *, keep_original: bool = False) -> DataFrame:
     """Page records cut from the dump lines of ``folder``."""
-    return pages.split_dump_records(tables.dump_lines(spark, folder), keep_original=keep_original)
+    lines = tables.dump_lines(spark, folder)
+    return pages.split_dump_records(lines, keep_original=keep_original,
+                                    chunks=stored(pages.closing_chunks(lines), "dump-chunks"))
 
 
 def dump_pages(spark: SparkSession, folder: str) -> DataFrame:

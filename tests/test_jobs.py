@@ -12,6 +12,7 @@ from linkweave.operators import revisions
 from linkweave.plans import common, dump_reports, jobs, link_reports, rank_reports
 from linkweave.plans.topic_settings import settings_topic_ranks
 from linkweave.sources import tables
+from linkweave.sources.dump_files import read_dump_records
 from tests.compare import same_rows
 
 
@@ -50,7 +51,7 @@ def _text(spark, path):
 
 def test_split_dump(spark, sf01, files, scratch):
     out = f"{scratch}/pages"
-    counters = jobs.split_dump(spark, f"{files}/dump", out, chunk_lines=64)
+    counters = jobs.split_dump(spark, f"{files}/dump", out)
     want = [r.record for r in dump_reports.dump_to_page_lines(spark, sf01).collect()]
     got = _text(spark, out)
     assert sorted(got) == sorted(want)
@@ -62,7 +63,7 @@ def test_split_dump_with_small_splits(spark, sf01, files, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         out = f"{scratch}/pages"
-        jobs.split_dump(spark, f"{files}/dump", out, chunk_lines=32)
+        jobs.split_dump(spark, f"{files}/dump", out)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = [r.record for r in dump_reports.dump_to_page_lines(spark, sf01).collect()]
@@ -256,7 +257,7 @@ def test_upsert_completes_links_of_a_stopped_run(spark, scratch):
     links_now = lambda: {(r.src, r.dst) for r in revisions.VersionedTable(spark, tables_at[1]).read().collect()}
     assert jobs.upsert_dump(spark, dump("first", 1, "see [[B]]"), *tables_at) == {"pages": 1, "edges": 1}
     second = dump("second", 2, "see [[C]] and [[D]]")
-    records = jobs.pages.parsed_pages(jobs._dump_records(spark, second))
+    records = jobs.pages.parsed_pages(read_dump_records(spark, second))
     revisions.upsert_page_table(spark, tables_at[0], records)  # the run stops before it writes links
     assert links_now() == {("A", "B")}
     assert jobs.upsert_dump(spark, second, *tables_at) == {"pages": 1, "edges": 2}
