@@ -109,47 +109,53 @@ def dump_line_stats(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- parsing
 
 # Fixed page schema: no inference pass over the data. Values stay strings;
-# attributes are excluded so ``<text xml:space=...>`` reads as its content.
+# attributes are excluded so ``<text xml:space=...>`` reads as its content. A
+# record is parsed inside an element of its own, whose other content
+# (``_VALUE``, ``xs_any``) shows whether the record is a page and nothing else.
+WRAPPER = "linkweave_record"
 PAGE_SCHEMA = (
-    "title string, ns string, id string, "
-    "revision array<struct<id:string, timestamp:string, text:string>>, "
-    "_corrupt_record string")
+    "page array<struct<title:array<string>, ns:array<string>, id:string, "
+    "revision:array<struct<id:string, timestamp:string, text:array<string>>>>>, "
+    "_VALUE string, xs_any array<string>, _corrupt_record string")
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "excludeAttribute": "true",
     "ignoreSurroundingSpaces": "false",
 }
+# The XML reader takes ``<Title>`` for ``<title>``; a prefix tells such names apart.
+ELEMENTS = "(?:page|title|ns|id|revision|timestamp|text)"
+OTHER_CASE = rf"<(/?)(?=(?i:{ELEMENTS})[\s/>])(?!{ELEMENTS}[\s/>])"
+MARK = "linkweave_"
 
 
-def well_formed_page(record: Column) -> Column:
-    """Structure test that the XML reader does not make by itself.
-
-    The reader accepts any root element and ignores anything after the
-    first one, so a record must also start with a ``page`` start tag, end
-    with ``</page>`` and hold exactly one of each.
-    """
-    return (record.rlike(r"^<page(\s[^>]*)?>")
-            & record.endswith(CLOSE_TAG)
-            & (F.regexp_count(record, F.lit(r"<page[\s>/]")) == 1)
-            & (F.regexp_count(record, F.lit(r"</page>")) == 1))
+def _joined(parts: Column) -> Column:
+    return F.coalesce(F.array_join(parts, ""), F.lit(""))
 
 
 def parse_page_records(records: DataFrame, record_col: str = "record", *,
                        fail_on_malformed: bool = False) -> DataFrame:
     """Parse page XML records with a fixed schema.
 
-    Adds ``is_parsed`` and, for parsed records, ``title``, ``ns``, ``page_id``,
-    ``revisions`` (``revision_id``, ``revision_ts``, ``text``) and ``text``
-    (the decoded revision texts joined in order). Absent parts are ``""``;
-    nothing is trimmed. With ``fail_on_malformed`` the first record that does
-    not parse fails the job.
+    Adds ``is_parsed``: whether the record is one well-formed ``page`` element
+    (white space and comments may surround it). Parsed records get ``title``,
+    ``ns``, ``page_id``, ``revisions`` (``revision_id``, ``revision_ts``,
+    ``text``) and ``text`` (the decoded revision texts joined in order). Elements
+    given several times are joined, absent ones are ``""``; nothing is trimmed.
+    With ``fail_on_malformed`` the first record that does not parse fails the job.
     """
     rec = F.col(record_col)
-    parsed = F.from_xml(rec, PAGE_SCHEMA, XML_OPTIONS)
+    has_other_case = rec.rlike(OTHER_CASE)
+    marked = F.when(has_other_case, F.regexp_replace(rec, OTHER_CASE, f"<$1{MARK}")).otherwise(rec)
+    parsed = F.from_xml(F.concat(F.lit(f"<{WRAPPER}>"), marked, F.lit(f"</{WRAPPER}>")), PAGE_SCHEMA, XML_OPTIONS)
+
+    def unmarked(text: Column) -> Column:
+        return F.when(has_other_case, F.regexp_replace(text, rf"<(/?){MARK}(?=(?i:{ELEMENTS})[\s/>])", "<$1")).otherwise(text)
+
     # Optimizers copy an expression into every use of its column, but not a generated one.
-    df = records.withColumn("_page", F.explode(F.array(parsed)))
-    ok = F.col("_page._corrupt_record").isNull() & well_formed_page(rec)
+    df = records.withColumn("_record", F.explode(F.array(parsed))).withColumn("_page", F.get("_record.page", F.lit(0)))
+    ok = (F.col("_record._corrupt_record").isNull() & (F.size("_record.page") == 1) & F.col("_record._VALUE").isNull()
+          & F.col("_record.xs_any").isNull() & ~rec.contains(f"</{WRAPPER}"))
     df = df.withColumn("is_parsed", F.coalesce(ok, F.lit(False)))
     if fail_on_malformed:
         df = df.withColumn("is_parsed", F.when(
@@ -157,11 +163,11 @@ def parse_page_records(records: DataFrame, record_col: str = "record", *,
                                                         F.substring(rec, 1, 200)))
         ).otherwise(F.col("is_parsed")))
     revs = F.transform(F.coalesce(F.col("_page.revision"),
-                                  F.array().cast("array<struct<id:string,timestamp:string,text:string>>")),
+                                  F.array().cast("array<struct<id:string,timestamp:string,text:array<string>>>")),
                        lambda r: F.struct(
                            r["id"].try_cast("long").alias("revision_id"),
                            F.try_to_timestamp(r["timestamp"], F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("revision_ts"),
-                           F.coalesce(r["text"], F.lit("")).alias("text")))
+                           unmarked(_joined(r["text"])).alias("text")))
 
     def when_ok(c: Column) -> Column:
         return F.when(F.col("is_parsed"), c)
@@ -169,8 +175,8 @@ def parse_page_records(records: DataFrame, record_col: str = "record", *,
     return df.select(
         *[c for c in records.columns],
         "is_parsed",
-        when_ok(F.coalesce(F.col("_page.title"), F.lit(""))).alias("title"),
-        when_ok(F.coalesce(F.col("_page.ns"), F.lit(""))).alias("ns"),
+        when_ok(unmarked(_joined(F.col("_page.title")))).alias("title"),
+        when_ok(unmarked(_joined(F.col("_page.ns")))).alias("ns"),
         when_ok(F.col("_page.id").try_cast("long")).alias("page_id"),
         when_ok(revs).alias("revisions"),
         when_ok(F.array_join(F.transform(revs, lambda r: r["text"]), "")).alias("text"))

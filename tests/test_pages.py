@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
 import pyspark.sql.functions as F
 import pytest
 
@@ -83,6 +85,30 @@ def test_parse_rejects_malformed(spark):
     assert got[7] == (True, " Pad ", "0", " <x> ")
 
 
+def test_parsing_agrees_with_a_plain_xml_parser(spark):
+    """Unusual pages, made up for the test, against Python's own XML parser."""
+    recs = ["<page><!-- <page> --><title>A</title><ns>0</ns></page>", "<page><title><![CDATA[</page><page> & <Title>]]>x</title></page>",
+            " \t<page><title>A</title></page > ", "<page><Title>no</Title><title>yes</title><TEXT/></page>",
+            "<page><title>one</title><ns>0</ns><title>two</title></page>", "<Page><title>A</title></Page>", "<page/>",
+            "<page><revision><text>a &lt;Text> b</text><text>c</text></revision><revision><Text>d</Text></revision></page>",
+            "<page></page>x", "<page></page><other/>", "<page><title>A</title></page><page/>", "<pages/>", "",
+            "<page></linkweave_record><linkweave_record></page>", "<page></page></linkweave_record><linkweave_record>",
+            "<page><title>A</page>", "<page a='1'><title b='<'>A</title></page>", "<page a='1'><title b='2'> A </title></page><!-- end -->"]
+
+    def plain(record: str) -> tuple:
+        try:
+            page = ElementTree.fromstring(record.strip())
+        except ElementTree.ParseError:
+            return (False, None, None, None)
+        if page.tag != "page":
+            return (False, None, None, None)
+        return (True, *["".join("".join(e.itertext()) for e in page.findall(p)) for p in ("title", "ns", "revision/text")])
+
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(recs)], "i int, record string")
+    got = {r.i: (r.is_parsed, r.title, r.ns, r.text) for r in pages.parse_page_records(df).collect()}
+    assert {recs[i]: row for i, row in got.items()} == {r: plain(r) for r in recs}
+
+
 def test_flags_and_article_rules(spark):
     rows = [("0", "plain prose", True, True),
             ("0", "x {{Geo-Stub}}", False, False),
