@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators import graph as graph_ops
-from linkweave.operators import indexes, links, rank, redirects, revisions, topk
+from linkweave.operators import indexes, links, mutual, rank, redirects, revisions, topk
 from linkweave.operators.bounded import distinct_values, with_each_value
 from linkweave.plans import common, dump_reports, link_reports
-from linkweave.session import new_work_dir
+from linkweave.session import OwnedFolder, new_work_dir
 from linkweave.sources import layouts, sinks, tables
 
 
@@ -40,6 +40,19 @@ def related_articles(spark: SparkSession, folder: str) -> DataFrame:
     return links.linked_together(edges, 10)
 
 
+def mutual_link_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages of the tab-layout link graph that reach each other, and where each page lies to the largest."""
+    graph, work = rank.prepare_graph(common.tab_edges(spark, folder)), OwnedFolder(spark, "mutual-groups")
+    groups, reach = mutual.mutual_groups(graph.edges, work)
+    flags = reach.groupBy("node").agg(F.max(~F.col("onward")).alias("reaches"), F.max("onward").alias("reached"))
+    rows = (graph.nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+            .join(flags, "node", "left"))
+    of_group = rows.groupBy("group").agg(F.min("page").alias("group_title"), F.count("*").alias("n_pages"))
+    return rank.keep_result(rows.join(of_group, "group").select(
+        "page", "group_title", "n_pages", F.coalesce("reaches", F.lit(False)).alias("reaches_core"),
+        F.coalesce("reached", F.lit(False)).alias("in_core_reach")), graph, work)
+
+
 def topic_seed_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Pages outside a topic's seed list with links from or to its seeds."""
     edges = common.stored(common.tab_edges(spark, folder), "links")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -88,6 +88,14 @@ class OwnedFolder:
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.path = new_work_dir(spark, label)
+        self.n_tables = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` into the folder and read it back, which cuts its lineage."""
+        self.n_tables += 1
+        path = f"{self.path}/{self.n_tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def release(self) -> None:
         delete_own_dir(self.spark, self.path)
