@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VALUES_PER_GROUP = 1000
-
+from linkweave.session import shuffle_partitions
 
-def distinct_values(df: DataFrame, col: str) -> list:
-    """Distinct values of ``col`` in code point order, for names that choose how a job runs."""
-    return [r[0] for r in df.select(col).distinct().orderBy(col).toLocalIterator()]
+VALUES_PER_GROUP = 1000
 
 
 def with_value_column(df: DataFrame, name: str, values: list) -> DataFrame:
@@ -24,12 +21,15 @@ def with_each_value(df: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Pair every row with each distinct ``name`` of ``values``, however many there are.
 
     The values are gathered into groups of about :data:`VALUES_PER_GROUP`. A
-    row meets each group once in a join and is then multiplied in place.
+    row meets each group once in a join and is then multiplied in place. Every
+    group exists in a copy for each shuffle partition, and rows are spread over
+    the copies, so that no task gets all rows where groups aren't broadcast.
     """
     values = values.select(name).distinct()
-    n_groups = 1 + values.count() // VALUES_PER_GROUP
+    n_groups, n_copies = 1 + values.count() // VALUES_PER_GROUP, shuffle_partitions(df.sparkSession)
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1).cast("long")))
     groups = (values.groupBy(F.pmod(F.xxhash64(name), F.lit(n_groups)).alias("_group"))
-              .agg(F.collect_list(name).alias("_values")))
-    rows = df.withColumn("_group", F.explode(
+              .agg(F.collect_list(name).alias("_values")).withColumn("_copy", copies))
+    rows = df.withColumn("_copy", F.pmod(F.xxhash64(*df.columns), F.lit(n_copies))).withColumn("_group", F.explode(
         F.sequence(F.lit(0).cast("long"), F.lit(n_groups - 1).cast("long"))))
-    return rows.join(groups, "_group").withColumn(name, F.explode("_values")).drop("_group", "_values")
+    return rows.join(groups, ["_group", "_copy"]).withColumn(name, F.explode("_values")).drop("_group", "_copy", "_values")

@@ -27,9 +27,12 @@ Execution plan:
   strings. Ids are assigned after a range sort of the titles, so their order
   is the titles' code point order and rank ties can be broken on ids; titles
   come back only when a round is read.
-- Which pages have a row after round k does not depend on ``b``. Topic
-  ranks therefore keep only non-zero entries (sparse state per topic and
-  page); the global run of the same rounds supplies the set of pages alive
+- Topics are ranked in blocks of up to :data:`BLOCK_TOPICS`. A row of the state
+  holds one page's ranks for all topics of a block, a column for each, so a
+  round meets every link once per block and not once per topic.
+- Which pages have a row after round k does not depend on ``b``. The state
+  therefore keeps only pages with a rank above zero for some topic of the
+  block; the global run of the same rounds supplies the set of pages alive
   in each round, to place seed resets and to list zero ranks at the end.
 """
 
@@ -42,7 +45,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.operators.bounded import distinct_values, with_each_value, with_value_column
+from linkweave.operators.bounded import with_each_value
 from linkweave.session import (
     delete_own_dir,
     new_work_dir,
@@ -56,6 +59,10 @@ DEFAULT_RESET = 0.15
 DEFAULT_ROUNDS = 10
 # A source's edges are split into buckets of about this many.
 HOT_DEGREE = 100_000
+# Topics whose ranks share a row; a power of two.
+BLOCK_TOPICS = 32
+# Topics sorted by one task when they get their ids.
+TOPICS_PER_PARTITION = 10_000
 
 
 def ordered_ids(values: DataFrame, col: str, id_col: str, n_partitions: int) -> DataFrame:
@@ -207,7 +214,7 @@ class RankRun:
     """A resumable rank run over one prepared graph and reset weight.
 
     Round ``k`` of the global ranks is stored at ``state_dir/global/round=k``
-    and the sparse ranks of a topic set at ``state_dir/topics-<label>/...``,
+    and the ranks of a topic set at ``state_dir/topics-<label>/...``,
     both keyed by node id. Re-running with the same ``state_dir`` picks up
     after the last finished round; the stored parameters must match.
     """
@@ -251,8 +258,7 @@ class RankRun:
         df.write.mode("overwrite").parquet(_round_path(folder, k))
 
     def _read(self, folder: str, k: int) -> DataFrame:
-        topic = "topic_id long, " if folder != self._global_dir else ""
-        return self.spark.read.schema(f"{topic}node long, rank double, n_salts int").parquet(_round_path(folder, k))
+        return self.spark.read.schema("node long, rank double, n_salts int").parquet(_round_path(folder, k))
 
     # -- global ranks --------------------------------------------------------
 
@@ -300,18 +306,24 @@ class RankRun:
     # -- topic ranks ---------------------------------------------------------
 
     def _stored_seeds(self, seeds: DataFrame, folder: str) -> DataFrame:
-        """Seeds stored once per topic run as ids: ``topic_id``, ``node``.
+        """Seeds stored once per topic run: ``block``, ``node`` and 1 or 0 for each topic of the block.
 
-        Topic names get ids in name order (``folder/topics``); seeds whose
-        title is not in the graph are dropped, as they never hold a rank.
+        Topic names get ids in name order (``folder/topics``): the block times
+        its number of topics, plus the topic's place. Seeds whose title is not
+        in the graph are dropped, as they never hold a rank.
         """
         topics_path, seeds_path = f"{folder}/topics", f"{folder}/seeds"
         if not path_exists(self.spark, seeds_path + "/_SUCCESS"):
             seeds = seeds.select("topic", "page").distinct()
-            ordered_ids(seeds, "topic", "topic_id", self.graph.n_partitions).write.mode(
-                "overwrite").parquet(topics_path)
+            n_topics = seeds.select("topic").distinct().count()
+            n = min(self.graph.n_partitions, 1 + n_topics // TOPICS_PER_PARTITION)
+            ordered_ids(seeds, "topic", "topic_id", n).write.mode("overwrite").parquet(topics_path)
             topics = self.spark.read.parquet(topics_path)
-            (self.graph.node_ids(seeds.join(topics, "topic").select("topic_id", "page"))
+            size = min(BLOCK_TOPICS, 1 << max(n_topics - 1, 0).bit_length())
+            nodes = self.graph.node_ids(seeds.join(topics, "topic").select("topic_id", "page"))
+            own = F.pmod("topic_id", F.lit(size))
+            (nodes.groupBy(F.floor(F.col("topic_id") / size).alias("block"), "node")
+             .agg(*[F.max(F.when(own == i, 1.0).otherwise(0.0)).alias(f"topic_{i}") for i in range(size)])
              .write.mode("overwrite").parquet(seeds_path))
         return self.spark.read.parquet(seeds_path)
 
@@ -320,103 +332,80 @@ class RankRun:
         return self.spark.read.parquet(f"{folder}/topics")
 
     def run_topics(self, seeds: DataFrame, rounds: int, label: str) -> str:
-        """Compute (or resume) sparse topic rounds for ``seeds`` (``topic``, ``page``).
+        """Compute (or resume) topic rounds for ``seeds`` (``topic``, ``page``).
 
-        Returns the folder of the run; round ``k`` holds the non-zero ranks
-        (``topic_id``, ``node``, ``rank``, ``n_salts``).
+        Returns the folder of the run; a row of round ``k`` holds a page's ranks
+        for a block of topics (``block``, ``node``, ``n_salts``, ``topic_0``, ...).
         """
         folder = f"{self.state_dir}/topics-{label}"
         seeds = self._stored_seeds(seeds, folder)
-        sig = seeds.agg(F.count(F.lit(1)).alias("n"),
-                        F.bit_xor(F.xxhash64("topic_id", "node")).alias("h")).first()
+        sig = seeds.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*seeds.columns)).alias("h")).first()
         self._check_params(f"topics-{label}", {"seeds": f"{sig['n']}:{sig['h']}"})
         self.alive_run.run_global(rounds)
-        w = self.w
+        ranks = seeds.columns[2:]
         if not self._done(folder, 0):
-            self._write(self.spark.createDataFrame(
-                [], "topic_id long, node long, rank double, n_salts int"), folder, 0)
+            self._write(seeds.limit(0).withColumn("n_salts", F.lit(1)), folder, 0)
         for k in range(1, rounds + 1):
             if self._done(folder, k):
                 continue
-            alive = self.alive_run.global_round_nodes(k).select(
-                "node", F.col("n_salts").alias("seed_salts"))
+            alive = self.alive_run.global_round_nodes(k).select("node", "n_salts")
             resets = seeds.join(alive, "node").select(
-                "topic_id", "node", F.lit(None).cast("double").alias("share"),
-                F.lit(w).alias("b"), F.col("seed_salts").alias("n_salts"))
-            prev = self._read(folder, k - 1)
-            j = self.graph.expand(prev, ["topic_id"])
-            shares = j.select("topic_id", F.col("dst").alias("node"),
-                              (F.col("rank") / F.col("deg")).alias("share"),
-                              F.lit(None).cast("double").alias("b"),
-                              F.col("dst_salts").alias("n_salts"))
-            # Contributions and seed resets meet in one aggregate (no join):
-            # the shares are summed, the reset term is w where a seed row is.
-            summed = shares.unionByName(resets).groupBy("topic_id", "node").agg(
-                F.sum("share").alias("mass"), F.max("b").alias("b"),
-                F.max("n_salts").alias("n_salts"))
-            nxt = summed.select(
-                "topic_id", "node",
-                (F.coalesce("b", F.lit(0.0))
-                 + F.lit(1.0 - w) * F.coalesce("mass", F.lit(0.0))).alias("rank"),
-                "n_salts")
-            self._write(nxt, folder, k)
+                "block", "node", "n_salts", *[(F.col(c) * self.w).alias(c) for c in ranks])
+            shares = (self.graph.expand(self._read_blocks(folder, k - 1), ["block"])
+                      .withColumn("_part", F.lit(1.0 - self.w) / F.col("deg"))
+                      .select("block", F.col("dst").alias("node"), F.col("dst_salts").alias("n_salts"),
+                              *[(F.col(c) * F.col("_part")).alias(c) for c in ranks]))
+            # Contributions and seed resets meet in one aggregate (no join).
+            self._write(shares.unionByName(resets).groupBy("block", "node").agg(
+                F.max("n_salts").alias("n_salts"), *[F.sum(c).alias(c) for c in ranks]), folder, k)
         return folder
 
+    def _read_blocks(self, folder: str, k: int) -> DataFrame:
+        return self.spark.read.parquet(_round_path(folder, k))
+
+    def _topic_ranks(self, blocks: DataFrame) -> DataFrame:
+        """One row for each topic of a block row: ``topic_id``, ``node``, ``rank``."""
+        ranks = [c for c in blocks.columns if c.startswith("topic_")]
+        return blocks.select("block", "node", F.posexplode(F.array(*ranks)).alias("place", "rank")).select(
+            (F.col("block") * len(ranks) + F.col("place")).alias("topic_id"), "node", "rank")
+
     def sparse_topic_nodes(self, folder: str, k: int) -> DataFrame:
-        """Non-zero topic ranks of round ``k`` by id: ``topic_id``, ``node``, ``rank``."""
-        return self._read(folder, k).select("topic_id", "node", "rank")
+        """Topic ranks above zero of round ``k`` by id: ``topic_id``, ``node``, ``rank``."""
+        return self._topic_ranks(self._read_blocks(folder, k)).where("rank > 0")
 
     def sparse_topic_round(self, folder: str, k: int) -> DataFrame:
-        """Non-zero topic ranks of round ``k``: ``topic``, ``page``, ``rank``."""
+        """Topic ranks above zero of round ``k``: ``topic``, ``page``, ``rank``."""
         named = self.sparse_topic_nodes(folder, k).join(self.topic_names(folder), "topic_id")
         return self.graph.titles(named.select("topic", "node", "rank"))
 
-    def seeded_topics(self, folder: str) -> list[str]:
-        """Topics that have at least one seed row.
-
-        A topic whose seeds all lie outside the graph is still seeded: its
-        seeds never hold a rank, so all its ranks are zero.
-        """
-        return distinct_values(self.topic_names(folder), "topic")
-
-    def dense_topic_round(self, folder: str | None, seeded: list[str], unseeded: list[str],
-                          k: int) -> DataFrame:
-        """Full topic ranks of round ``k``, zeros included: ``topic``, ``page``, ``rank``.
+    def dense_topic_round(self, folder: str, topics: DataFrame, k: int) -> DataFrame:
+        """Ranks of round ``k`` for each of ``topics``, zeros included: ``topic``, ``page``, ``rank``.
 
-        ``seeded`` topics come from the sparse run in ``folder``; pages alive
-        in round ``k`` without a stored rank get 0. ``unseeded`` topics get
-        the global ranks (``b(v) = w`` for every page). Both lists are
-        configuration-sized and exploded onto the alive pages.
+        Pages alive in round ``k`` without a stored rank get 0. A topic without
+        any seed row gets the global ranks (``b(v) = w`` for every page). One whose
+        seeds all lie outside the graph does have seeds: all its ranks are zero.
         """
-        parts = []
-        if unseeded:
+        topics = topics.select("topic").distinct()
+        names = self.topic_names(folder).join(topics, "topic", "left_semi")
+        blocks = self._read_blocks(folder, k).drop("n_salts")
+        size = len(blocks.columns) - 2
+        alive = self.alive_run.global_round_nodes(k).select("node")
+        rows = with_each_value(alive, names.select(F.floor(F.col("topic_id") / size).alias("block")), "block")
+        ranks = self._topic_ranks(rows.join(blocks, ["block", "node"], "left"))
+        out = ranks.join(names, "topic_id").select("topic", "node", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+        unseeded = topics.join(names, "topic", "left_anti")
+        if not unseeded.isEmpty():
             own = self.global_round_nodes(k).select("node", "rank")
-            parts.append(with_value_column(own, "topic", unseeded).select("topic", "node", "rank"))
-        if seeded:
-            alive = self.alive_run.global_round_nodes(k).select("node")
-            names = self.topic_names(folder).where(F.col("topic").isin(seeded))
-            sparse = self.sparse_topic_nodes(folder, k)
-            grid = with_value_column(alive.select("node"), "topic", seeded).join(names, "topic")
-            parts.append(grid.join(sparse, ["topic_id", "node"], "left").select(
-                "topic", "node", F.coalesce("rank", F.lit(0.0)).alias("rank")))
-        if not parts:
-            return self.spark.createDataFrame([], "topic string, page string, rank double")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            out = out.unionByName(with_each_value(own, unseeded, "topic").select("topic", "node", "rank"))
         return self.graph.titles(out)
 
-    def dense_topic_ranks(self, seeds: DataFrame, topics: list[str], rounds: int,
-                          label: str) -> DataFrame:
-        """Full topic ranks after ``rounds`` for ``topics``, zeros included.
+    def dense_topic_ranks(self, seeds: DataFrame, topics: DataFrame, rounds: int, label: str) -> DataFrame:
+        """Ranks after ``rounds`` for each ``topic`` of ``topics``, zeros included.
 
         A listed topic without any seed row gets the global ranks.
         """
-        seeds = seeds.where(F.col("topic").isin(topics))
-        folder = self.run_topics(seeds, rounds, label)
-        seeded = set(self.seeded_topics(folder))
-        return self.dense_topic_round(folder, sorted(t for t in topics if t in seeded),
-                                      sorted(t for t in topics if t not in seeded), rounds)
+        folder = self.run_topics(seeds.join(topics.select("topic"), "topic", "left_semi"), rounds, label)
+        return self.dense_topic_round(folder, topics, rounds)
 
 
 def global_rank(edges: DataFrame, *, reset_weight: float = DEFAULT_RESET,

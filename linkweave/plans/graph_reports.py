@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkweave.operators import graph as graph_ops
 from linkweave.operators import indexes, links, mutual, rank, redirects, revisions, topk
-from linkweave.operators.bounded import distinct_values, with_each_value
+from linkweave.operators.bounded import with_each_value
 from linkweave.plans import common, dump_reports, link_reports
 from linkweave.session import OwnedFolder, new_work_dir
 from linkweave.sources import layouts, sinks, tables
@@ -121,7 +121,7 @@ def saved_rank_queries(spark: SparkSession, folder: str) -> DataFrame:
     saved = f"{new_work_dir(spark, 'saved-ranks')}"
     seeds = common.seed_lists(spark, folder)
     run = rank.RankRun(rank.prepare_graph(common.tab_edges(spark, folder)))
-    topic_ranks = run.dense_topic_ranks(seeds, distinct_values(seeds, "topic"), rank.DEFAULT_ROUNDS, "saved")
+    topic_ranks = run.dense_topic_ranks(seeds, seeds, rank.DEFAULT_ROUNDS, "saved")
     sinks.save_rank_runs(run.global_ranks(), topic_ranks, saved)
     run.release()
     return answers_from_ranks(layouts.read_rank_runs(spark, saved), seeds.select("page"), 20)

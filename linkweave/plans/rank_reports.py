@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkweave.operators import graph as graph_ops
 from linkweave.operators import rank, topk
-from linkweave.operators.bounded import distinct_values, with_value_column
+from linkweave.operators.bounded import with_value_column
 from linkweave.plans import common
 from linkweave.plans.topic_settings import settings_topic_ranks
 from linkweave.session import OwnedFolder
@@ -116,8 +116,7 @@ def topic_share(spark: SparkSession, folder: str) -> DataFrame:
 def _domain_ranks(spark: SparkSession, folder: str) -> tuple[rank.RankRun, DataFrame]:
     run = _tab_run(spark, folder)
     seeds = common.seed_lists(spark, folder)
-    topics = distinct_values(seeds, "topic")
-    return run, run.dense_topic_ranks(seeds, topics, ROUNDS, "domain")
+    return run, run.dense_topic_ranks(seeds, seeds, ROUNDS, "domain")
 
 
 def domain_topic_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +192,7 @@ def category_top_pages(spark: SparkSession, folder: str) -> DataFrame:
         "category", "position", "page", "rank")
 
 
-# Rows of sparse topic state one batch of topics may hold, to size batches.
+# Ranks that one batch of topics may hold, to size batches.
 STATE_ROWS_PER_BATCH = 200_000_000
 
 
@@ -202,7 +201,7 @@ def all_category_top_pages(spark: SparkSession, folder: str, *,
     """Per category of the category files: its ten best pages when ranked
     toward its own members.
 
-    Categories are processed in batches, each batch one sparse topic run of
+    Categories are processed in batches, each batch one topic run of
     ten rounds over the shared global run. The top ``k`` keeps non-zero
     ranks first; a category with fewer non-zero ranks is filled with zero
     ranks of the first pages alive after the last round, by title, which

@@ -17,6 +17,10 @@ def _edges(df):
     return {(r.src, r.dst) for r in df.collect()}
 
 
+def topic_table(spark, *topics: str):
+    return spark.createDataFrame([(t,) for t in topics], "topic string")
+
+
 @pytest.fixture(scope="module")
 def tab(spark, sf01):
     return _edges(common.tab_edges(spark, sf01)), {
@@ -41,7 +45,7 @@ def test_small_graph_fixture(spark):
         "A": 0.405, "B": 0.21375, "C": 0.2775, "X": 0.21375})
     seeds = spark.createDataFrame([("t", "A"), ("d", "D")], "topic string, page string")
     dense = {(r.topic, r.page): r.rank for r in
-             run.dense_topic_ranks(seeds, ["t", "d"], 3, "fixture").collect()}
+             run.dense_topic_ranks(seeds, topic_table(spark, "t", "d"), 3, "fixture").collect()}
     assert dense[("t", "A")] == pytest.approx(0.2041875)
     assert dense[("t", "X")] == pytest.approx(0.02709375)
     assert all(v == 0 for (t, _), v in dense.items() if t == "d")
@@ -169,7 +173,7 @@ def test_topic_with_seeds_outside_the_graph_is_all_zero(spark):
     run = rank.RankRun(rank.prepare_graph(edges))
     seeds = spark.createDataFrame([("far", "Nowhere"), ("near", "A")], "topic string, page string")
     dense = {(r.topic, r.page): r.rank for r in
-             run.dense_topic_ranks(seeds, ["far", "near", "none"], 10, "outside").collect()}
+             run.dense_topic_ranks(seeds, topic_table(spark, "far", "near", "none"), 10, "outside").collect()}
     assert all(dense[("far", p)] == 0.0 for p in "ABC")
     assert dense[("near", "A")] > 0
     global_ranks = dict(map(tuple, run.global_ranks(10).collect()))
