@@ -27,3 +27,9 @@ def new_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def with_names_free(rows: DataFrame, names: tuple[str, ...], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(rows)`` while columns of ``rows`` that have one of ``names`` bear others; they get theirs back."""
+    renamed = {c: new_name(rows, f"{c}_of_input") for c in rows.columns if c.lower() in names}
+    return work(rows.withColumnsRenamed(renamed)).withColumnsRenamed({new: old for old, new in renamed.items()})

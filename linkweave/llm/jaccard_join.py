@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from linkweave.llm import tables
 from linkweave.llm.components import components
+from linkweave.llm.expressions import with_names_free
 from linkweave.llm.text_arrays import (FOLDED_VALUES, TextPart, mixed, segment_sums, shingle_hashes,
                                        with_text_results, word_hashes)
 from linkweave.plans.common import stored
@@ -32,6 +33,8 @@ MISSED = 1e-9
 BITMAP_WORDS = 32
 #: Shingles in a block; a tile holds two blocks.
 BLOCK_SHINGLES = 1 << 20
+#: Sets in a block: the work of a tile grows with their square.
+BLOCK_SETS = 2048
 #: Sizes in a band differ by up to this factor.
 SIZE_STEP = 4.0
 
@@ -162,7 +165,7 @@ def set_links(docs: DataFrame, classes: DataFrame, size: int, percent: int, text
     placed = (classes.drop("_bands").join(met, classes["_set"] == met["node"])
               .select("_set", "first", "_n", "component", F.explode(reach).alias("sizes")))
     volume = placed.groupBy("component", "sizes").agg(
-        F.ceil(F.sum("_n") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n")).filter("n > 1")
+        F.ceil(F.greatest(F.sum("_n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"), F.count("*").alias("n")).filter("n > 1")
     own = F.pmod(F.xxhash64("_set"), F.col("blocks")).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
@@ -222,6 +225,10 @@ def one_of_each_group(docs: DataFrame, *, size: int = 5, percent: int = 80) -> D
     Rows whose text has no words all stay. Needs ``doc_id`` and ``text`` and
     keeps all columns.
     """
+    return with_names_free(docs, ("_set", "_id", "_own", "_place"), lambda rows: _one_of_each_group(rows, size, percent))
+
+
+def _one_of_each_group(docs: DataFrame, size: int, percent: int) -> DataFrame:
     groups = similar_groups(docs, size=size, percent=percent).filter("_set IS NOT NULL")
     chosen = (groups.groupBy("_component").agg(F.min(F.struct("doc_id", "_set")).alias("row"))
               .select(F.col("row.doc_id").alias("_id"), F.col("row._set").alias("_own")))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,23 +142,17 @@ def _gradients(model: AttentionModel, inputs: np.ndarray, firsts: np.ndarray, te
             (tanh * sigmoid).T @ to_logits, pooled.T @ error, error.sum(keepdims=True))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", *, passages_per_text: int = 16,
-          **settings) -> AttentionModel:
+def train(labelled: DataFrame, text: str = "text", label: str = "label", **settings) -> AttentionModel:
     """Fit the model on a bounded set of texts labelled 0 or 1; rows without a label are left out.
 
-    Training sees at most ``passages_per_text`` evenly spaced passages of a
-    text, so what reaches the driver is bounded by the number of rows. Without
-    rows every text scores 0.5.
+    Training sees every passage. What reaches the driver is in proportion to the
+    length of the texts, which the caller bounds. Without rows every text scores 0.5.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_parts(batch, "text"):
                 bounds, texts = passage_bounds(part)
-                bags = []
-                for first, last in zip(texts[:-1], texts[1:]):
-                    chosen = np.unique(np.linspace(first, last - 1, passages_per_text).astype(int))
-                    bags.append(np.concatenate([passage_counts(part.data, bounds[i:i + 2])
-                                                for i in chosen]).tobytes())
+                bags = [passage_counts(part.data, bounds[first:last + 1]).tobytes() for first, last in zip(texts[:-1], texts[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [part.rows.column(1), pa.array(bags, pa.binary())], ["label", "counts"])
 
@@ -193,10 +188,11 @@ def score(docs: DataFrame, model: AttentionModel, text: str = "text") -> DataFra
     return with_text_results(docs, text, [T.StructField("score", T.DoubleType())], compute)
 
 
-def document_scores(spark: SparkSession, folder: str, *, training_texts: int = 4000,
+def document_scores(spark: SparkSession, folder: str, *, training_texts: int = 4000, training_bytes: int = 1 << 26,
                     threshold: float = 0.3) -> DataFrame:
-    """Quality score of every document, learned from at most ``training_texts`` labelled ones.
+    """Quality score of every document, learned from a sample of labelled ones.
 
+    The sample has at most ``training_texts`` texts of ``training_bytes`` together.
     ``held_out`` marks the fifth of documents whose labels are never used.
     """
     docs = tables.documents(spark, folder, "doc_id", "text")
@@ -204,6 +200,8 @@ def document_scores(spark: SparkSession, folder: str, *, training_texts: int = 4
     known = (tables.labels(spark, folder).filter(~held_out & F.col("quality").isNotNull())
              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
     chosen = F.broadcast(tables.seeded_sample(known, "doc_id", training_texts))
-    model = train(docs.join(chosen, "doc_id"), label="quality")
+    sizes = docs.join(chosen, "doc_id").select("doc_id", "quality", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    within = sizes.withColumn("total", F.sum("size").over(W.orderBy(F.xxhash64("doc_id"), "doc_id"))).filter(F.col("total") <= training_bytes)
+    model = train(docs.join(F.broadcast(within.drop("size", "total")), "doc_id"), label="quality")
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                      (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -18,10 +18,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from linkweave.llm import tables
-from linkweave.llm.expressions import WORD
+from linkweave.llm.expressions import WORD, with_names_free
 from linkweave.plans.common import stored
 
 Sources = tuple[str | None, ...]
+#: Columns that a mix adds to the documents on its way.
+WORKING_NAMES = ("_pattern", "_size", "_draw", "_whole", "_upto", "_extra", "_copies", "_copy", "_taken")
 
 
 def cyclic_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
@@ -174,7 +176,12 @@ def mix(docs: DataFrame, sources: Column | None = None,
     and go with the draws. The same rows and seed give the same mix. With
     ``copy``, a new column of that name counts a document's rows from 0.
     """
-    sources = F.array("source") if sources is None else sources
+    return with_names_free(docs, WORKING_NAMES, lambda rows: _mix(
+        rows, F.array("source") if sources is None else sources, quotas, text, doc_id, repeats, seed, copy))
+
+
+def _mix(docs: DataFrame, sources: Column, quotas: Callable[[dict], dict], text: str, doc_id: str, repeats: int,
+         seed: int, copy: str | None) -> DataFrame:
     keys = measured(docs, sources, text, doc_id, seed)
     plan = stored(choose(stored(keys.select("_pattern", "_size", "_draw"), "mix-sizes"), quotas, repeats), "mix-plan")
     copies = with_copies(keys, plan)
@@ -191,11 +198,11 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
     def quotas(sizes: dict) -> dict:
         found = cyclic_targets(sizes)
-        targets.extend((json.dumps([s], ensure_ascii=False, separators=(",", ":")), sizes[s], float(found[s])) for s in sizes)
+        targets.extend((s, sizes[s], float(found[s])) for s in sizes)
         return found
 
     plan = stored(choose(sized, quotas), "mix-plan")
-    by_source = spark.createDataFrame(targets, "_pattern string, source_size long, target double")
-    return (with_copies(sized, plan).join(F.broadcast(by_source), "_pattern")
+    by_source = spark.createDataFrame(targets, "_source string, source_size long, target double")
+    return (with_copies(sized, plan).join(F.broadcast(by_source), F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", F.col("_size").alias("size"), "source_size", "target",
                     (F.col("_size") * F.col("_copies")).alias("taken")))

@@ -165,8 +165,13 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int,
 
 
 def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums of consecutive segments of ``values`` along its first axis; empty ones give 0."""
+    """Sums of consecutive segments of ``values`` along its first axis; empty ones give 0.
+
+    A segment's sum depends on its own values alone, also in its last digits.
+    """
     exact = np.int64 if values.dtype.kind in "biu" else np.float64
-    sums = np.zeros((len(values) + 1, *values.shape[1:]), exact)
-    np.cumsum(values, axis=0, dtype=exact, out=sums[1:])
-    return sums[bounds[1:]] - sums[bounds[:-1]]
+    sums = np.zeros((len(bounds) - 1, *values.shape[1:]), exact)
+    filled = bounds[:-1] < bounds[1:]
+    if filled.any():
+        sums[filled] = np.add.reduceat(values[:bounds[-1]], bounds[:-1][filled], axis=0, dtype=exact)
+    return sums
