@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.functions.wikitext import strict_article_flag
@@ -33,6 +33,33 @@ def word_index(articles: DataFrame, ranks: DataFrame, record: tuple[str, ...] =
         "word", "title", "n_uses", "rank")
 
 
+def _gaps(title: Column) -> Column:
+    """``title`` with one character left out, and the place of the gap, for every place."""
+    places = F.when(F.length(title) > 0, F.sequence(F.lit(0), F.length(title) - 1))
+    return F.transform(places, lambda i: F.struct(
+        F.concat(F.substr(title, F.lit(1), i), F.substr(title, i + 2)).alias("text"), i.alias("place")))
+
+
+def titles_one_edit_apart(wanted: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pairs ``page``, ``title`` that differ by one character inserted, deleted or replaced.
+
+    A title without one character equals the other one as it is, or the other
+    one without a character at the same place. So titles meet in a join on such
+    shortened forms, whose number is that of all characters, and not in pairs.
+    """
+    def forms(df: DataFrame, name: str, whole: int, shortened: int) -> DataFrame:
+        text = F.col(name)
+        form = lambda value, place: F.struct(F.xxhash64(value).alias("form"), F.lit(place).cast("int").alias("place"))
+        gaps = F.coalesce(_gaps(text), F.array().cast("array<struct<text:string,place:int>>"))
+        return df.select(name, F.explode(F.concat(
+            F.array(form(text, whole)), F.transform(gaps, lambda g: form(g["text"], shortened)),
+            F.transform(gaps, lambda g: F.struct(F.xxhash64(g["text"]).alias("form"), g["place"].alias("place"))))).alias("f")).select(
+                name, "f.*").distinct()
+
+    pairs = forms(wanted, "page", -1, -2).join(forms(titles, "title", -2, -1), ["form", "place"])
+    return pairs.select("page", "title").distinct().where(F.levenshtein("page", "title") == 1)
+
+
 def write_word_index(index: DataFrame, path: str) -> None:
     """Write a word index sorted by word: a lookup reads only the row groups that can hold it."""
     (index.repartitionByRange("word", "title").sortWithinPartitions("word", "title")

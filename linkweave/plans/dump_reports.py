@@ -163,9 +163,13 @@ def title_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def wanted_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Link targets of strict articles that no parsed record holds as a title."""
-    e = common.dump_link_edges(spark, folder)
-    titles = common.dump_pages(spark, folder).select(F.col("title").alias("dst"))
-    return (e.join(titles, "dst", "left_anti").groupBy(F.col("dst").alias("page"))
+    return wanted_titles(common.dump_pages(spark, folder))
+
+
+def wanted_titles(parsed: DataFrame) -> DataFrame:
+    """``page``, ``n_sources``: as :func:`wanted_pages`, from parsed records with ``title``, ``ns``, ``text``."""
+    e = links.page_link_edges(pages.strict_articles(parsed))
+    return (e.join(parsed.select(F.col("title").alias("dst")), "dst", "left_anti").groupBy(F.col("dst").alias("page"))
             .agg(F.count(F.lit(1)).alias("n_sources")))
 
 

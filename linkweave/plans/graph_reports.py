@@ -53,6 +53,33 @@ def mutual_link_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("reached", F.lit(False)).alias("in_core_reach")), graph, work)
 
 
+def page_reach_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of pages that a reader gets to from each page within one to nine links."""
+    work = OwnedFolder(spark, "reach-sizes")
+    found = graph_ops.reach_sizes(common.tab_edges(spark, folder), rank.DEFAULT_ROUNDS - 1, work)
+    work.release()
+    return found
+
+
+def topic_link_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """A shortest chain of links from a topic's seeds to every page they reach, with the page's topic rank."""
+    seeds = common.seed_lists(spark, folder)
+    run, work = rank.RankRun(rank.prepare_graph(common.tab_edges(spark, folder))), OwnedFolder(spark, "link-paths")
+    paths = graph_ops.shortest_paths(run.graph, seeds, work)
+    ranks = run.dense_topic_ranks(seeds, seeds, rank.DEFAULT_ROUNDS, "paths")
+    return rank.keep_result(paths.join(ranks, ["topic", "page"], "left"), run, work)
+
+
+def wanted_page_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Existing titles one character away from each wanted page, to tell misspelled links from missing pages."""
+    parsed = common.stored(common.dump_pages(spark, folder).select("title", "ns", "text"), "pages")
+    wanted = common.stored(dump_reports.wanted_titles(parsed), "wanted")
+    titles = indexes.title_index(parsed)
+    near = indexes.titles_one_edit_apart(wanted.select("page"), titles.select("title"))
+    return near.join(wanted, "page").join(titles, "title").select(
+        "page", F.col("title").alias("suggestion"), "n_sources", "is_strict_article")
+
+
 def topic_seed_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Pages outside a topic's seed list with links from or to its seeds."""
     edges = common.stored(common.tab_edges(spark, folder), "links")
