@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.functions.wikitext import strict_article_flag
+from linkweave.operators.topk import top_k_per_group
 
 WORD = r"([\p{L}\p{M}\p{N}]+)"
 
@@ -33,6 +34,29 @@ def word_index(articles: DataFrame, ranks: DataFrame, record: tuple[str, ...] =
         "word", "title", "n_uses", "rank")
 
 
+def search(index: DataFrame, phrases: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best titles of a word index that hold all words of each ``phrase``.
+
+    Returns ``phrase``, ``position``, ``title``, ``rank`` and ``n_answers``, the
+    number of all answers. Titles are ordered by rank to nine decimals, those
+    without one last, ties by title. Only the titles of a phrase's rarest word
+    are looked at, so a common word costs little.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("phrase"), F.lit(WORD), F.lit(1)))
+    asked = phrases.select("phrase").distinct().withColumn("word", F.explode(words))
+    n_titles = index.join(asked, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
+    rarest = (asked.join(n_titles, "word", "left").groupBy("phrase")
+              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")).alias("least")).select("phrase", "least.word"))
+    candidates = rarest.join(index, "word").select("phrase", "title", "rank")
+    others = asked.join(rarest, ["phrase", "word"], "left_anti")
+    lacking = candidates.join(others, "phrase").join(index, ["word", "title"], "left_anti")
+    answers = candidates.join(lacking, ["phrase", "title"], "left_anti")
+    order = [F.round("rank", 9).desc_nulls_last(), F.col("title").asc()]
+    n_answers = answers.groupBy("phrase").agg(F.count("*").alias("n_answers"))
+    return top_k_per_group(answers, ["phrase"], order, k).join(n_answers, "phrase").select(
+        "phrase", "position", "title", "rank", "n_answers")
+
+
 def _gaps(title: Column) -> Column:
     """``title`` with one character left out, and the place of the gap, for every place."""
     places = F.when(F.length(title) > 0, F.sequence(F.lit(0), F.length(title) - 1))

@@ -69,6 +69,13 @@ def linked_together(edges: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(rows, ["title"], order, k).select("title", "position", "related", "n_common", "similarity")
 
 
+def links_in_common(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Number of titles that both pages of each pair link to: ``src``, ``meaning``, ``n_common`` where there are any."""
+    targets = edges.join(pairs.select("src", "meaning").distinct(), "src")
+    return (targets.join(edges.withColumnRenamed("src", "meaning"), ["meaning", "dst"])
+            .groupBy("src", "meaning").agg(F.count(F.lit(1)).alias("n_common")))
+
+
 def category_counts(memberships: DataFrame) -> DataFrame:
     """``category``, ``n_pages``: distinct titles per category."""
     return memberships.groupBy("category").agg(F.count(F.lit(1)).alias("n_pages"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkweave.functions.wikitext import disambiguation_flag
 from linkweave.operators import graph as graph_ops
-from linkweave.operators import indexes, links, mutual, rank, redirects, revisions, topk
+from linkweave.operators import indexes, links, mutual, pages, rank, redirects, revisions, topk
 from linkweave.operators.bounded import with_each_value
 from linkweave.plans import common, dump_reports, link_reports
 from linkweave.session import OwnedFolder, new_work_dir
@@ -80,6 +81,47 @@ def wanted_page_suggestions(spark: SparkSession, folder: str) -> DataFrame:
         "page", F.col("title").alias("suggestion"), "n_sources", "is_strict_article")
 
 
+def search_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most important strict articles that hold all words of a seed title, from a saved word index."""
+    path = new_work_dir(spark, "word-index")
+    indexes.write_word_index(ranked_word_index(spark, folder), path)
+    return indexes.search(spark.read.parquet(path), common.seed_lists(spark, folder).select(F.col("page").alias("phrase")), 10)
+
+
+def ambiguous_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of strict articles to disambiguation pages, with what speaks for each meaning these offer."""
+    parsed = common.stored(common.dump_pages(spark, folder).select("title", "ns", "text"), "pages")
+    articles = pages.strict_articles(parsed)
+    edges, titles = common.stored(links.page_link_edges(articles), "article-links"), common.article_titles(articles)
+    unclear = (parsed.where((F.col("ns") == "0") & disambiguation_flag("text")).join(titles, "title", "left_anti"))
+    meanings = links.restrict_targets(links.page_link_edges(unclear, drop_blank_titles=False), titles).select(
+        F.col("src").alias("dst"), F.col("dst").alias("meaning"))
+    asked = edges.join(unclear.select(F.col("title").alias("dst")).distinct(), "dst", "left_semi")
+    pairs = common.stored(asked.join(meanings, "dst").where("meaning <> src").select("src", "dst", "meaning"), "meanings")
+    linked = edges.select("src", F.col("dst").alias("meaning"), F.lit(True).alias("_linked"))
+    found = (pairs.join(links.links_in_common(edges, pairs), ["src", "meaning"], "left").join(linked, ["src", "meaning"], "left")
+             .select("src", "dst", "meaning", F.coalesce("n_common", F.lit(0)).alias("n_common"),
+                     F.coalesce("_linked", F.lit(False)).alias("is_linked")))
+    return asked.select("src", "dst").join(found, ["src", "dst"], "left")
+
+
+def seed_rank_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a topic's ranks each of its seeds brings in.
+
+    A seed gets the reset weight in every round in which it holds a rank, and a
+    part of it is left in the last round. Both don't depend on the topic.
+    """
+    seeds, edges = common.seed_lists(spark, folder), common.stored(common.tab_edges(spark, folder), "links")
+    run, work = rank.RankRun(rank.prepare_graph(edges)), OwnedFolder(spark, "seed-effects")
+    ranks = run.dense_topic_ranks(seeds, seeds, rank.DEFAULT_ROUNDS, "effects")
+    kept = graph_ops.mass_kept(edges, rank.DEFAULT_ROUNDS, run.w, work)
+    held = run.graph.titles(run.global_rounds_table().where("round > 0").select(
+        "node", (F.lit(rank.DEFAULT_ROUNDS) - F.col("round")).alias("steps")))
+    given = held.join(kept, ["page", "steps"]).groupBy("page").agg((F.sum("kept") * run.w).alias("rank_given"))
+    return rank.keep_result(seeds.join(given, "page", "left").join(ranks, ["topic", "page"], "left").select(
+        "topic", "page", F.coalesce("rank_given", F.lit(0.0)).alias("rank_given"), "rank"), run, work)
+
+
 def topic_seed_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Pages outside a topic's seed list with links from or to its seeds."""
     edges = common.stored(common.tab_edges(spark, folder), "links")
