@@ -9,7 +9,7 @@ again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkweave.functions.text import is_blank_title
@@ -64,6 +64,29 @@ def replace_links(old_links: DataFrame | None, changed: DataFrame) -> DataFrame:
     return kept.unionByName(new_links)
 
 
+def link_spans(revisions: DataFrame) -> DataFrame:
+    """From when until when each article linked to each title: ``src``, ``dst``, ``since``, ``until``.
+
+    A revision holds until the title's next later one; of several with one
+    timestamp that with the largest id, then namespace, then text counts. While
+    it isn't a strict article it links to nothing. A link that the next revision
+    keeps goes on; ``until`` is null while it stands. Revisions without a
+    timestamp and titles blank after trimming are left out.
+    """
+    targets = F.when(strict_article_flag("ns", "text"), link_targets("text")).otherwise(F.array().cast("array<string>"))
+    at_once = (revisions.where(F.col("revision_ts").isNotNull() & ~is_blank_title("title"))
+               .groupBy(F.col("title").alias("src"), F.col("revision_ts").alias("since"))
+               .agg(F.max_by(targets, F.struct("revision_id", "ns", "text")).alias("dsts")))
+    order = Window.partitionBy("src").orderBy("since")
+    # Windows come before the targets are unfolded: Spark would run them after an explode of the same select.
+    numbered = at_once.withColumns({"until": F.lead("since").over(order), "n": F.row_number().over(order)})
+    held = numbered.select("src", "since", "until", "n", F.explode("dsts").alias("dst"))
+    # Revisions in a row that hold a link have the same difference of their numbers in both orders.
+    in_row = F.col("n") - F.row_number().over(Window.partitionBy("src", "dst").orderBy("since"))
+    return (held.withColumn("span", in_row).groupBy("src", "dst", "span")
+            .agg(F.min("since").alias("since"), F.max_by("until", "n").alias("until")).drop("span"))
+
+
 class VersionedTable:
     """A Parquet table rewritten as numbered versions under one folder.
 

@@ -122,6 +122,11 @@ def seed_rank_effects(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "page", F.coalesce("rank_given", F.lit(0.0)).alias("rank_given"), "rank"), run, work)
 
 
+def link_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From when until when each article of the dumps linked to each title."""
+    return revisions.link_spans(revisions.revision_rows(common.dump_pages(spark, folder)))
+
+
 def topic_seed_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Pages outside a topic's seed list with links from or to its seeds."""
     edges = common.stored(common.tab_edges(spark, folder), "links")
