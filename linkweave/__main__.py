@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     add("tab-to-delimited", "links", "out", rejects=dict(default=None))
     add("category-counts", "categories", "out")
     add("upsert-dump", "dump", "pages", "links", quarantine=dict(default=None))
-    add("rank-updates", "dump", "pages", "links", "out", quarantine=dict(default=None))
+    add("rank-updates", "dump", "pages", "links", "out", ranks=dict(default=None), quarantine=dict(default=None))
     add("index-titles", "dump", "index")
     add("index-words", "dump", "index")
     add("answer-saved-ranks", "ranks", "titles", "out", k=dict(type=int, default=20))
@@ -91,7 +91,7 @@ def main(argv: list[str] | None = None) -> dict:
     elif a.job == "upsert-dump":
         out = jobs.upsert_dump(spark, a.dump, a.pages, a.links, quarantine_path=a.quarantine)
     elif a.job == "rank-updates":
-        out = jobs.rank_updates(spark, a.dump, a.pages, a.links, a.out, quarantine_path=a.quarantine)
+        out = jobs.rank_updates(spark, a.dump, a.pages, a.links, a.out, ranks_path=a.ranks, quarantine_path=a.quarantine)
     elif a.job == "index-titles":
         out = jobs.index_titles(spark, a.dump, a.index)
     elif a.job == "index-words":

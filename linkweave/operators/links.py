@@ -50,6 +50,23 @@ def restrict_targets(edges: DataFrame, titles: DataFrame, title_col: str = "titl
     return edges.join(keep, "dst", "left_semi").select("src", "dst")
 
 
+def target_pairs(edges: DataFrame, block: int = 1000) -> DataFrame:
+    """Every two targets of a source, once for each source: ``a`` before ``b``.
+
+    A source's targets are dealt into blocks of about ``block``, and each two of
+    its blocks meet by themselves. So a page with very many links is spread over
+    many groups, none of which gives more than about ``block`` squared pairs.
+    """
+    n_blocks = F.ceil(F.col("out_degree") / F.lit(block))
+    dealt = edges.join(out_degrees(edges), "src").select("src", "dst", F.pmod(F.xxhash64("dst"), n_blocks).alias("own"),
+                                                         (n_blocks - 1).alias("last"))
+    left = dealt.select("src", F.col("dst").alias("x"), F.col("own").alias("first"), F.explode(F.sequence("own", "last")).alias("second"))
+    right = dealt.select("src", F.col("dst").alias("y"), F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("first"),
+                         F.col("own").alias("second"))
+    return (left.join(right, ["src", "first", "second"]).where("first < second OR x < y")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+
+
 def linked_together(edges: DataFrame, k: int) -> DataFrame:
     """Per ``title``, the ``k`` others with the most similar sets of sources.
 
@@ -57,9 +74,7 @@ def linked_together(edges: DataFrame, k: int) -> DataFrame:
     link to at least one. Each pair is counted once and then read both ways; the
     work is the sum over sources of their targets squared.
     """
-    a, b = (edges.select("src", F.col("dst").alias(side)) for side in "ab")
-    pairs = (a.join(b, "src").where(F.col("a") < F.col("b")).groupBy("a", "b")
-             .agg(F.count(F.lit(1)).alias("n_common")))
+    pairs = target_pairs(edges).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
     for side in "ab":
         pairs = pairs.join(in_degrees(edges).select(F.col("page").alias(side), F.col("n_in").alias(f"n_{side}")), side)
     both = F.explode(F.array(*[F.struct(F.col(x).alias("title"), F.col(y).alias("related")) for x, y in ("ab", "ba")]))

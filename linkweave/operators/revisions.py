@@ -9,7 +9,7 @@ again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkweave.functions.text import is_blank_title
@@ -64,6 +64,27 @@ def replace_links(old_links: DataFrame | None, changed: DataFrame) -> DataFrame:
     return kept.unionByName(new_links)
 
 
+def _at_each_time(revisions: DataFrame, value: Column, name: str) -> DataFrame:
+    """``value`` of the one revision that counts for each ``title`` and timestamp ``since``."""
+    return (revisions.where(F.col("revision_ts").isNotNull()).groupBy("title", F.col("revision_ts").alias("since"))
+            .agg(F.max_by(value, F.struct("revision_id", "ns", "text")).alias(name)))
+
+
+def article_spans(revisions: DataFrame) -> DataFrame:
+    """From when until when each title was a strict article: ``title``, ``since``, ``until``, a row for each revision.
+
+    Revisions count as in :func:`link_spans`, but blank titles stay.
+    """
+    held = _at_each_time(revisions, strict_article_flag("ns", "text"), "is_article")
+    until = F.lead("since").over(Window.partitionBy("title").orderBy("since"))
+    return held.withColumn("until", until).where("is_article").select("title", "since", "until")
+
+
+def standing_at(spans: DataFrame, moment: Column) -> DataFrame:
+    """Spans that hold just before ``moment``."""
+    return spans.where((F.col("since") < moment) & (F.col("until").isNull() | (F.col("until") >= moment)))
+
+
 def link_spans(revisions: DataFrame) -> DataFrame:
     """From when until when each article linked to each title: ``src``, ``dst``, ``since``, ``until``.
 
@@ -74,9 +95,7 @@ def link_spans(revisions: DataFrame) -> DataFrame:
     timestamp and titles blank after trimming are left out.
     """
     targets = F.when(strict_article_flag("ns", "text"), link_targets("text")).otherwise(F.array().cast("array<string>"))
-    at_once = (revisions.where(F.col("revision_ts").isNotNull() & ~is_blank_title("title"))
-               .groupBy(F.col("title").alias("src"), F.col("revision_ts").alias("since"))
-               .agg(F.max_by(targets, F.struct("revision_id", "ns", "text")).alias("dsts")))
+    at_once = _at_each_time(revisions.where(~is_blank_title("title")), targets, "dsts").withColumnRenamed("title", "src")
     order = Window.partitionBy("src").orderBy("since")
     # Windows come before the targets are unfolded: Spark would run them after an explode of the same select.
     numbered = at_once.withColumns({"until": F.lead("since").over(order), "n": F.row_number().over(order)})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from linkweave.functions.wikitext import disambiguation_flag
 from linkweave.operators import graph as graph_ops
 from linkweave.operators import indexes, links, mutual, pages, rank, redirects, revisions, topk
 from linkweave.operators.bounded import with_each_value
+from linkweave.operators.rank_updates import StoredRanks
 from linkweave.plans import common, dump_reports, link_reports
 from linkweave.session import OwnedFolder, new_work_dir
 from linkweave.sources import layouts, sinks, tables
@@ -127,6 +130,47 @@ def link_history(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.link_spans(revisions.revision_rows(common.dump_pages(spark, folder)))
 
 
+def yearly_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks of the articles as the wiki stood at the end of each year (UTC).
+
+    A year's ranks are made from those of the year before, by the links that changed.
+    """
+    work = OwnedFolder(spark, "yearly-ranks")
+    rows = work.store(revisions.revision_rows(common.dump_pages(spark, folder)))
+    spans, articles = work.store(revisions.link_spans(rows)), work.store(revisions.article_spans(rows))
+    first, last = rows.agg(F.unix_micros(F.min("revision_ts")), F.unix_micros(F.max("revision_ts"))).first()
+    years = [] if first is None else range(_utc_year(first), _utc_year(last) + 1)
+    ranks, found = StoredRanks(spark, f"{work.path}/ranks"), spark.createDataFrame([], "year int, page string, rank double")
+    for year in years:
+        ends = F.timestamp_seconds(F.lit(int(datetime(year + 1, 1, 1, tzinfo=timezone.utc).timestamp())))
+        titles = common.article_titles(revisions.standing_at(articles, ends))
+        edges = work.store(links.restrict_targets(revisions.standing_at(spans, ends), titles))
+        ranks.update(edges)
+        found = found.unionByName(work.store(ranks.ranks().select(F.lit(year).alias("year"), "page", "rank")))
+    return rank.keep_result(found, work)
+
+
+def _utc_year(micros: int) -> int:
+    return (datetime(1970, 1, 1) + timedelta(microseconds=micros)).year
+
+
+def newest_dump_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles whose rank changed when the newest dump file arrived: ``page``, ``old_rank``, ``new_rank``.
+
+    The newest file is the last by name. It is merged into tables that hold all
+    other files, and only the pages that its revisions affect are ranked again.
+    """
+    work = OwnedFolder(spark, "newest-dump")
+    parsed = work.store(common.dump_pages(spark, folder).select("file", "title", "page_id", "ns", "revisions"))
+    newest, ranks = parsed.agg(F.max("file")).first()[0], StoredRanks(spark, f"{work.path}/ranks")
+    version = 0
+    for part in (parsed.where(F.col("file") != F.lit(newest)), parsed.where(F.col("file") == F.lit(newest))):
+        revisions.upsert_page_table(spark, f"{work.path}/pages", part)
+        revisions.catch_up_links(spark, f"{work.path}/pages", f"{work.path}/links")
+        version = ranks.update(revisions.current_article_edges(spark, f"{work.path}/pages", f"{work.path}/links"))
+    return rank.keep_result(ranks.changes(version).withColumnRenamed("rank", "new_rank"), work)
+
+
 def topic_seed_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Pages outside a topic's seed list with links from or to its seeds."""
     edges = common.stored(common.tab_edges(spark, folder), "links")

@@ -112,40 +112,86 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
+# This many tables of titles are merged into one.
+MERGED_TABLES = 10
+
+
+def _covering(n_batches: int) -> list[tuple[int, int]]:
+    """Tables (first batch, number of batches) that together hold the first ``n_batches``."""
+    tables, first, size = [], 0, 1
+    while size * MERGED_TABLES <= n_batches:
+        size *= MERGED_TABLES
+    while first < n_batches:
+        while first + size > n_batches:
+            size //= MERGED_TABLES
+        tables.append((first, size))
+        first += size
+    return tables
+
+
+class SeenTitles:
+    """The distinct (``ns``, ``title``) of a stream; each batch adds only those that are new.
+
+    After every ten batches their tables are merged into one, after every hundred
+    the ten merged ones, and so on. A title is so written once for each power of
+    ten, and a batch reads few tables. A repeated batch writes the same tables again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _folder(self, first: int, size: int) -> str:
+        return f"{self.path}/first={first:09d}-batches={size}"
+
+    def _read(self, tables: list[tuple[int, int]]) -> DataFrame:
+        return self.spark.read.schema("ns string, title string").parquet(*[self._folder(*t) for t in tables])
+
+    def add(self, titles: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return those of the distinct ``titles`` that no earlier batch had."""
+        if batch_id:
+            seen = self._read(_covering(batch_id)).select(F.col("ns").alias("_ns"), F.col("title").alias("_title"))
+            titles = titles.join(seen, (F.col("title") == F.col("_title")) & F.col("ns").eqNullSafe(F.col("_ns")), "left_anti")
+        titles.write.mode("overwrite").parquet(self._folder(batch_id, 1))
+        size = MERGED_TABLES
+        while (batch_id + 1) % size == 0:
+            part, first = size // MERGED_TABLES, batch_id + 1 - size
+            (self._read([(first + i * part, part) for i in range(MERGED_TABLES)])
+             .write.mode("overwrite").parquet(self._folder(first, size)))
+            size *= MERGED_TABLES
+        return self._read([(batch_id, 1)])
+
+
 def start_namespace_count_stream(spark: SparkSession, lines: DataFrame, result_path: str,
                                  checkpoint_path: str):
     """Keep per-namespace record and distinct-title counts of a dump-line stream.
 
-    State is a table of (``ns``, ``title``, ``n_records``) merged per batch
-    into a new version; the result table (``ns``, ``n_records``,
-    ``n_titles``) is rewritten from it after each batch. Counting distinct
-    titles needs the title set itself, which stays a distributed table.
+    A batch adds its records and its new titles to the result table (``ns``,
+    ``n_records``, ``n_titles``) of the batch before. Counting distinct titles
+    needs the titles themselves, which :class:`SeenTitles` keeps.
     """
     assembler = PageAssembler(spark, f"{checkpoint_path}/assembly")
-    state_root = f"{checkpoint_path}/titles"
+    seen = SeenTitles(spark, f"{checkpoint_path}/titles")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = pages.parsed_pages(assembler.records(batch, batch_id))
-        counts = parsed.groupBy("ns", "title").agg(F.count(F.lit(1)).alias("n_records"))
-        prev = _latest_before(spark, state_root, batch_id)
-        if prev:
-            counts = (spark.read.parquet(prev).unionByName(counts)
-                      .groupBy("ns", "title").agg(F.sum("n_records").alias("n_records")))
-        state = _batch_dir(state_root, batch_id)
-        counts.write.mode("overwrite").parquet(state)
-        (spark.read.parquet(state).groupBy("ns")
-         .agg(F.sum("n_records").cast("long").alias("n_records"),
-              F.count(F.lit(1)).alias("n_titles"))
+        counts_path = _batch_dir(f"{checkpoint_path}/counts", batch_id)
+        (pages.parsed_pages(assembler.records(batch, batch_id)).groupBy("ns", "title")
+         .agg(F.count(F.lit(1)).alias("n_records")).write.mode("overwrite").parquet(counts_path))
+        counts = spark.read.schema("ns string, title string, n_records long").parquet(counts_path)
+        new = seen.add(counts.select("ns", "title"), batch_id)
+        total = (latest_result(spark, result_path, NAMESPACE_SCHEMA, before=batch_id)
+                 .unionByName(counts.select("ns", "n_records", F.lit(0).cast("long").alias("n_titles")))
+                 .unionByName(new.select("ns", F.lit(0).cast("long").alias("n_records"), F.lit(1).cast("long").alias("n_titles"))))
+        (total.groupBy("ns").agg(F.sum("n_records").alias("n_records"), F.sum("n_titles").alias("n_titles"))
          .write.mode("overwrite").parquet(_batch_dir(result_path, batch_id)))
 
     return (lines.writeStream.foreachBatch(handle)
             .option("checkpointLocation", f"{checkpoint_path}/stream").start())
 
 
-def latest_result(spark: SparkSession, result_path: str, schema: str) -> DataFrame:
-    """The result table written after the latest batch."""
-    last = _latest_before(spark, result_path, 1 << 62)
-    return spark.read.parquet(last) if last else spark.createDataFrame([], schema)
+def latest_result(spark: SparkSession, result_path: str, schema: str, *, before: int = 1 << 62) -> DataFrame:
+    """The result table written after the latest batch, or the latest one ``before`` a batch."""
+    last = _latest_before(spark, result_path, before)
+    return spark.read.schema(schema).parquet(last) if last else spark.createDataFrame([], schema)
 
 
 ARTICLE_SCHEMA = "file string, end_line long, title string, text string"

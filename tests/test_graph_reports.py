@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import pytest
 
+from linkweave.operators.links import target_pairs
 from linkweave.operators.redirects import follow_redirects
 from linkweave.plans import dump_reports, graph_reports, rank_reports
 from tests.compare import same_rows
@@ -68,6 +71,13 @@ def test_long_redirect_chain(spark):
     assert follow_redirects(steps.limit(0)).count() == 0
 
 
+def test_pairs_of_targets_across_blocks(spark):
+    links = {("hub", f"t{i}") for i in range(23)} | {("small", "t1"), ("small", "t2"), ("one", "t1")}
+    edges = spark.createDataFrame(sorted(links), "src string, dst string")
+    own = {s: sorted(d for x, d in links if x == s) for s in ("hub", "small", "one")}
+    check(target_pairs(edges, block=4), [pair for targets in own.values() for pair in combinations(targets, 2)])
+
+
 def test_related_articles(spark, folder):
     check(graph_reports.related_articles(spark, folder), [("B", 1, "C", 2, 2 / 3), ("C", 1, "B", 2, 2 / 3)])
 

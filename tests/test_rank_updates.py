@@ -7,6 +7,7 @@ import random
 import pytest
 
 from linkweave.operators.rank_updates import StoredRanks
+from linkweave.plans import graph_reports
 from tests.compare import same_rows
 from tests.models import rank_rounds
 
@@ -45,3 +46,35 @@ def test_other_parameters_are_refused(spark, scratch):
     StoredRanks(spark, f"{scratch}/ranks", rounds=4)
     with pytest.raises(ValueError):
         StoredRanks(spark, f"{scratch}/ranks", rounds=5)
+
+
+REVISIONS = [  # file, title, namespace, year, text
+    ("1.xml", "A", "0", 2018, "[[B]]"), ("1.xml", "B", "0", 2018, "[[A]] [[C]]"), ("1.xml", "C", "0", 2020, "[[A]]"),
+    ("1.xml", "Q", "0", 2018, "[[R]]"), ("1.xml", "R", "0", 2018, "[[Q]]"),
+    ("2.xml", "A", "0", 2021, "[[C]]"), ("2.xml", "B", "0", 2021, "#redirect [[A]]")]
+QR = {("Q", "R"), ("R", "Q")}
+LINKS_BY_YEAR = {2018: QR | {("A", "B"), ("B", "A")}, 2019: QR | {("A", "B"), ("B", "A")},
+                 2020: QR | {("A", "B"), ("B", "A"), ("B", "C"), ("C", "A")}, 2021: QR | {("A", "C"), ("C", "A")}}
+
+
+@pytest.fixture(scope="module")
+def dumps(spark, tmp_path_factory):
+    root, lines = str(tmp_path_factory.mktemp("dumps")), []
+    for file, title, ns, year, text in REVISIONS:
+        lines += [(file, line) for line in (
+            "<page>", f"<title>{title}</title>", f"<ns>{ns}</ns>", "<id>1</id>", "<revision>", f"<id>{year}</id>",
+            f"<timestamp>{year}-12-31T23:59:59Z</timestamp>", f"<text>{text}</text>", "</revision>", "</page>")]
+    rows = [(file, i, line) for i, (file, line) in enumerate(lines)]
+    spark.createDataFrame(rows, "file string, line_no long, line string").write.parquet(f"{root}/dump_lines.parquet")
+    return root
+
+
+def test_ranks_of_each_year(spark, dumps):
+    want = [(year, *row) for year, links in LINKS_BY_YEAR.items() for row in rank_rounds(links, 0.15, 10)[-1].items()]
+    assert same_rows([tuple(r) for r in graph_reports.yearly_ranks(spark, dumps).collect()], want) is None
+
+
+def test_changes_by_the_newest_dump(spark, dumps):
+    old, new = (rank_rounds(LINKS_BY_YEAR[year], 0.15, 10)[-1] for year in (2020, 2021))
+    want = [(p, old.get(p), new.get(p)) for p in "ABC"]
+    assert same_rows([tuple(r) for r in graph_reports.newest_dump_rank_changes(spark, dumps).collect()], want) is None

@@ -61,6 +61,17 @@ def test_namespace_counts_across_batches_and_restart(spark, sf01, scratch):
     assert same_rows(got, want) is None
 
 
+def test_titles_are_written_once_and_merged(spark, scratch):
+    seen, path = dump_stream.SeenTitles(spark, f"{scratch}/titles"), f"{scratch}/titles/first=000000000-batches=10"
+    for batch_id in [*range(10), 9, 10, 11]:
+        rows = [("0", "every batch"), (None, f"title {batch_id // 2}")]
+        new = seen.add(spark.createDataFrame(rows, "ns string, title string"), batch_id)
+        want = (["every batch"] if batch_id == 0 else []) + ([f"title {batch_id // 2}"] if batch_id % 2 == 0 else [])
+        assert sorted(r.title for r in new.collect()) == want
+    assert spark.read.parquet(path).count() == 6
+    assert dump_stream._covering(213) == [(0, 100), (100, 100), (200, 10), (210, 1), (211, 1), (212, 1)]
+
+
 def test_single_table_stream_reports(spark, sf01):
     got = dump_stream.streaming_dump_articles(spark, sf01)
     assert got.count() == dump_reports.strict_articles(spark, sf01).count()
