@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from linkweave.functions.wikitext import disambiguation_flag
 from linkweave.operators import graph as graph_ops
-from linkweave.operators import indexes, links, mutual, pages, rank, redirects, revisions, topk
+from linkweave.operators import category_tree, indexes, links, mutual, pages, rank, redirects, revisions, topk
 from linkweave.operators.bounded import with_each_value
 from linkweave.operators.rank_updates import StoredRanks
 from linkweave.plans import common, dump_reports, link_reports
 from linkweave.session import OwnedFolder, new_work_dir
 from linkweave.sources import layouts, sinks, tables
 
+CATEGORY_PREFIX = "Category:"
+
 
 def dump_title_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every parsed dump title with its records, namespaces and article status."""
@@ -154,6 +156,18 @@ def _utc_year(micros: int) -> int:
     return (datetime(1970, 1, 1) + timedelta(microseconds=micros)).year
 
 
+def category_tree_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles and categories that each category of the dumps holds, with all categories below it."""
+    work = OwnedFolder(spark, "category-tree")
+    parsed = work.store(common.dump_pages(spark, folder).select("title", "ns", "text"))
+    own_name = F.expr(f"substring(title, {len(CATEGORY_PREFIX) + 1})")
+    of_categories = parsed.where((F.col("ns") == "14") & F.col("title").startswith(CATEGORY_PREFIX))
+    memberships = work.store(links.page_category_pairs(pages.strict_articles(parsed)))
+    subcategories = work.store(links.page_category_pairs(of_categories).select(own_name.alias("below"), "category"))
+    return rank.keep_result(category_tree.tree_sizes(
+        memberships, subcategories, of_categories.select(own_name.alias("category")), work), work)
+
+
 def newest_dump_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Articles whose rank changed when the newest dump file arrived: ``page``, ``old_rank``, ``new_rank``.
 
