@@ -15,7 +15,6 @@ version counts once its marker is written, so a stopped update is repeated.
 from __future__ import annotations
 
 import json
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ from linkweave.operators.rank import DEFAULT_RESET, DEFAULT_ROUNDS
 from linkweave.session import list_children, read_small_text, write_small_text
 
 LINKS = "links"
-LINK_SCHEMA = "src string, dst string, deg long"
-ROUND_SCHEMA = "page string, old_rank double, rank double, n_from long"
+LINK_SCHEMA = "src string, dst string, deg long, version int"
+ROUND_SCHEMA = "page string, old_rank double, rank double, n_from long, version int"
 
 
 def _link_digest(links: DataFrame, name: str) -> DataFrame:
@@ -76,25 +75,27 @@ class StoredRanks:
         write_small_text(self.spark, f"{self.path}/finished/{version:06d}.{kind}", "")
 
     def _write(self, df: DataFrame, version: int, part: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{self.path}/version={version:06d}/{part}")
-        return self._read(version, part)
+        df.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(self._folder(version, part))
+        return self._read([version], part)
 
-    def _read(self, version: int, part: str) -> DataFrame:
+    def _folder(self, version: int, part: str) -> str:
+        return f"{self.path}/{version:06d}/{part}"
+
+    def _read(self, versions: list[int], part: str) -> DataFrame:
         schema = ROUND_SCHEMA if part.startswith("round") else LINK_SCHEMA
-        return self.spark.read.schema(schema).parquet(f"{self.path}/version={version:06d}/{part}")
+        return self.spark.read.schema(schema).parquet(*[self._folder(v, part) for v in versions])
 
     def _newest(self, part: str, versions: list[int]) -> DataFrame:
         """For each source or page the rows of the newest version that lists it."""
         if not versions:
             return self.spark.createDataFrame([], LINK_SCHEMA if part == LINKS else ROUND_SCHEMA)
-        rows, later = self._read(versions[0], part), versions[1:]
-        if not later:
+        rows = self._read(versions[:1], part)
+        if len(versions) == 1:
             return rows
         key = rows.columns[0]
-        changes = reduce(DataFrame.unionByName, [self._read(v, part).withColumn("_version", F.lit(v)) for v in later])
-        newest = changes.groupBy(key).agg(F.max("_version").alias("_version"))
-        return rows.join(newest, key, "left_anti").unionByName(
-            changes.join(newest, [key, "_version"], "left_semi").drop("_version"))
+        changes = self._read(versions[1:], part)
+        newest = changes.groupBy(key).agg(F.max("version").alias("version"))
+        return rows.join(newest, key, "left_anti").unionByName(changes.join(newest, [key, "version"], "left_semi"))
 
     def update(self, edges: DataFrame) -> int:
         """Bring the ranks in line with ``edges``, all distinct ``src``, ``dst`` links there are now.
@@ -158,5 +159,5 @@ class StoredRanks:
 
         A rank is null where the page has none.
         """
-        rows = self._read(version, f"round={self.rounds if k is None else k}")
+        rows = self._read([version], f"round={self.rounds if k is None else k}")
         return rows.where(~F.col("rank").eqNullSafe(F.col("old_rank"))).select("page", "old_rank", "rank")

@@ -80,9 +80,16 @@ def article_spans(revisions: DataFrame) -> DataFrame:
     return held.withColumn("until", until).where("is_article").select("title", "since", "until")
 
 
-def standing_at(spans: DataFrame, moment: Column) -> DataFrame:
-    """Spans that hold just before ``moment``."""
-    return spans.where((F.col("since") < moment) & (F.col("until").isNull() | (F.col("until") >= moment)))
+def utc_year(timestamp: str) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session's time zone."""
+    return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int")))
+
+
+def at_year_ends(spans: DataFrame, last: int | None) -> DataFrame:
+    """Spans with a row for each ``year`` at whose end they hold, up to the year ``last``."""
+    until = F.coalesce(utc_year("until") - 1, F.lit(last).cast("int"))
+    years = F.when(utc_year("since") <= until, F.sequence(utc_year("since"), until))
+    return spans.withColumn("year", F.explode(years))
 
 
 def link_spans(revisions: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,25 +133,16 @@ def link_history(spark: SparkSession, folder: str) -> DataFrame:
 def yearly_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks of the articles as the wiki stood at the end of each year (UTC).
 
-    A year's ranks are made from those of the year before, by the links that changed.
+    A page is another node in every year, so one run ranks all years side by side.
     """
     work = OwnedFolder(spark, "yearly-ranks")
     rows = work.store(revisions.revision_rows(common.dump_pages(spark, folder)))
-    spans, articles = work.store(revisions.link_spans(rows)), work.store(revisions.article_spans(rows))
-    first, last = rows.agg(F.unix_micros(F.min("revision_ts")), F.unix_micros(F.max("revision_ts"))).first()
-    years = [] if first is None else range(_utc_year(first), _utc_year(last) + 1)
-    ranks, found = StoredRanks(spark, f"{work.path}/ranks"), spark.createDataFrame([], "year int, page string, rank double")
-    for year in years:
-        ends = F.timestamp_seconds(F.lit(int(datetime(year + 1, 1, 1, tzinfo=timezone.utc).timestamp())))
-        titles = common.article_titles(revisions.standing_at(articles, ends))
-        edges = work.store(links.restrict_targets(revisions.standing_at(spans, ends), titles))
-        ranks.update(edges)
-        found = found.unionByName(work.store(ranks.ranks().select(F.lit(year).alias("year"), "page", "rank")))
-    return rank.keep_result(found, work)
-
-
-def _utc_year(micros: int) -> int:
-    return (datetime(1970, 1, 1) + timedelta(microseconds=micros)).year
+    last = rows.agg(F.max(revisions.utc_year("revision_ts"))).first()[0]
+    articles = revisions.at_year_ends(revisions.article_spans(rows), last).select("year", F.col("title").alias("dst"))
+    edges = revisions.at_year_ends(revisions.link_spans(rows), last).join(articles, ["year", "dst"], "left_semi")
+    ranks = rank.global_rank(edges.select(*[F.concat_ws(":", "year", side).alias(side) for side in ("src", "dst")]))
+    return rank.keep_result(ranks.select(F.substring_index("page", ":", 1).cast("int").alias("year"),
+                                         F.expr("substring(page, locate(':', page) + 1)").alias("page"), "rank"), work)
 
 
 def category_tree_sizes(spark: SparkSession, folder: str) -> DataFrame:
