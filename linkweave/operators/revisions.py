@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from linkweave.functions.text import is_blank_title
 from linkweave.functions.wikitext import link_targets, strict_article_flag
 from linkweave.operators.links import restrict_targets
-from linkweave.session import path_exists
+from linkweave.session import OwnedFolder
+from linkweave.sources.bucket_table import BucketTable
 
 PAGE_COLUMNS = ["title", "page_id", "ns", "revision_id", "revision_ts", "text"]
+PAGE_SCHEMA = "title string, page_id long, ns string, revision_id long, revision_ts timestamp, text string"
 
 
 def revision_rows(parsed: DataFrame) -> DataFrame:
@@ -27,20 +29,15 @@ def revision_rows(parsed: DataFrame) -> DataFrame:
         F.col("r.revision_ts").alias("revision_ts"), F.col("r.text").alias("text"))
 
 
-def latest_revisions(rows: DataFrame) -> DataFrame:
-    """One row per title: its revision with the latest timestamp, then larger id, namespace and text."""
+def latest_revisions(rows: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per title: its revision with the latest timestamp, then larger id, namespace and text.
+
+    ``more_keys`` are columns that follow from the title and are kept.
+    """
     payload = F.struct(*[F.col(c) for c in PAGE_COLUMNS[1:]])
     order = F.struct("revision_ts", "revision_id", "ns", "text")
-    best = rows.groupBy("title").agg(F.max_by(payload, order).alias("p"))
-    return best.select("title", *[F.col(f"p.{c}").alias(c) for c in PAGE_COLUMNS[1:]])
-
-
-def merge_revisions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert incoming revision rows into a current page table."""
-    rows = incoming.select(*PAGE_COLUMNS)
-    if current is not None:
-        rows = current.select(*PAGE_COLUMNS).unionByName(rows)
-    return latest_revisions(rows)
+    best = rows.groupBy(*more_keys, "title").agg(F.max_by(payload, order).alias("p"))
+    return best.select(*more_keys, "title", *[F.col(f"p.{c}").alias(c) for c in PAGE_COLUMNS[1:]])
 
 
 def article_links(current: DataFrame) -> DataFrame:
@@ -50,18 +47,15 @@ def article_links(current: DataFrame) -> DataFrame:
             .distinct())
 
 
-def replace_links(old_links: DataFrame | None, changed: DataFrame) -> DataFrame:
+def replace_links(old_links: DataFrame, changed: DataFrame) -> DataFrame:
     """Update a link table keyed by source title with changed current revisions.
 
     ``changed`` holds the new current rows of the titles a batch touched.
     Their old links are removed; titles that are still (or now) articles get
     their new links; titles that stopped being articles keep none.
     """
-    new_links = article_links(changed)
-    if old_links is None:
-        return new_links
     kept = old_links.join(changed.select(F.col("title").alias("src")), "src", "left_anti")
-    return kept.unionByName(new_links)
+    return kept.unionByName(article_links(changed))
 
 
 def _at_each_time(revisions: DataFrame, value: Column, name: str) -> DataFrame:
@@ -113,88 +107,70 @@ def link_spans(revisions: DataFrame) -> DataFrame:
             .agg(F.min("since").alias("since"), F.max_by("until", "n").alias("until")).drop("span"))
 
 
-class VersionedTable:
-    """A Parquet table rewritten as numbered versions under one folder.
-
-    Each merge reads the latest finished version and writes the next, so a
-    failed write never damages the version it read.
-    """
-
-    def __init__(self, spark, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:06d}"
-
-    def latest_version(self) -> int:
-        v = 0
-        while path_exists(self.spark, self._version_path(v + 1) + "/_SUCCESS"):
-            v += 1
-        return v
+def page_table(spark, path: str) -> BucketTable:
+    """Stored current revisions, in buckets by title."""
+    return BucketTable(spark, path, "title", PAGE_SCHEMA)
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The latest version or an earlier one; version 0 is no table yet."""
-        v = self.latest_version() if version is None else version
-        return None if v == 0 else self.spark.read.parquet(self._version_path(v))
 
-    def write_next(self, df: DataFrame) -> int:
-        v = self.latest_version() + 1
-        df.write.mode("overwrite").parquet(self._version_path(v))
-        return v
+def link_table(spark, path: str) -> BucketTable:
+    """Stored links of the current revisions, in buckets by source title."""
+    return BucketTable(spark, path, "src", "src string, dst string")
 
 
 def upsert_page_table(spark, table_path: str, parsed_records: DataFrame) -> DataFrame:
     """Merge parsed page records into the page table at ``table_path``.
 
+    Only buckets that hold titles of the records are read and rewritten.
     Returns the new current table. Replaying records already merged leaves
     every row as it was.
     """
-    table = VersionedTable(spark, table_path)
-    merged = merge_revisions(table.read(), revision_rows(parsed_records))
-    table.write_next(merged)
+    table, work = page_table(spark, table_path), OwnedFolder(spark, "incoming-revisions")
+    incoming = work.store(latest_revisions(revision_rows(parsed_records)))
+    touched = table.buckets_of(incoming)
+    # A title has at most two rows here, so all of a bucket can be merged where it is written.
+    rows = table.dealt(table.read(buckets=touched).unionByName(incoming))
+    table.replace(touched, latest_revisions(rows, "bucket"))
+    work.release()
     return table.read()
 
 
+def _changed_pages(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` whose title is new or has another current revision than ``before``."""
+    marks = ["revision_id", "revision_ts", "ns", F.sha2("text", 256).alias("text_hash")]
+    old = before.select("title", F.struct(*marks).alias("_old"))
+    return after.join(old, "title", "left").where(~F.struct(*marks).eqNullSafe(F.col("_old"))).select(*PAGE_COLUMNS)
+
+
 def upsert_link_table(spark, links_path: str, page_table_before: DataFrame | None,
                       page_table_after: DataFrame) -> DataFrame:
     """Bring the link table at ``links_path`` in line with a merged page table.
 
-    Only titles whose current revision changed are rewritten.
+    Only buckets that hold titles whose current revision changed are rewritten.
     """
-    links_table = VersionedTable(spark, links_path)
+    table, work = link_table(spark, links_path), OwnedFolder(spark, "changed-pages")
     after = page_table_after.select(*PAGE_COLUMNS)
-    if page_table_before is None:
-        changed = after
-    else:
-        before = page_table_before.select(
-            "title", F.col("revision_id").alias("_rid"), F.col("revision_ts").alias("_rts"),
-            F.col("ns").alias("_ns"), F.sha2("text", 256).alias("_text"))
-        changed = (after.join(before, "title", "left")
-                   .where(F.col("_rid").isNull()
-                          | ~F.col("revision_id").eqNullSafe(F.col("_rid"))
-                          | ~F.col("revision_ts").eqNullSafe(F.col("_rts"))
-                          | ~F.col("ns").eqNullSafe(F.col("_ns"))
-                          | ~F.sha2("text", 256).eqNullSafe(F.col("_text")))
-                   .select(*PAGE_COLUMNS))
-    updated = replace_links(links_table.read(), changed)
-    links_table.write_next(updated)
-    return links_table.read()
-
-
-def catch_up_links(spark, table_path: str, links_path: str) -> DataFrame | None:
+    changed = work.store(after if page_table_before is None else _changed_pages(page_table_before, after))
+    touched = table.buckets_of(changed.select(F.col("title").alias("src")))
+    table.replace(touched, table.dealt(replace_links(table.read(buckets=touched), changed)))
+    work.release()
+    return table.read()
+
+
+def catch_up_links(spark, table_path: str, links_path: str) -> DataFrame:
     """Bring the link table up to the page table's latest version.
 
     Version n of the links belongs to version n of the pages, so links that a
-    stopped run didn't write are made up for, one page version at a time.
+    stopped run didn't write are made up for, one page version at a time. Of
+    the pages only buckets that a version wrote are compared.
     """
-    table, links_table = VersionedTable(spark, table_path), VersionedTable(spark, links_path)
-    for v in range(links_table.latest_version() + 1, table.latest_version() + 1):
-        upsert_link_table(spark, links_path, table.read(v - 1), table.read(v))
-    return links_table.read()
+    pages, links = page_table(spark, table_path), link_table(spark, links_path)
+    for v in range(links.latest_version() + 1, pages.latest_version() + 1):
+        written = pages.rewritten(v)
+        upsert_link_table(spark, links_path, pages.read(v - 1, written), pages.read(v, written))
+    return links.read()
 
 
 def current_article_edges(spark, table_path: str, links_path: str) -> DataFrame:
     """Stored links whose target is, exactly, the title of a current strict article."""
-    current = VersionedTable(spark, table_path).read()
-    return restrict_targets(VersionedTable(spark, links_path).read(), current.where(strict_article_flag("ns", "text")))
+    current = page_table(spark, table_path).read()
+    return restrict_targets(link_table(spark, links_path).read(), current.where(strict_article_flag("ns", "text")))

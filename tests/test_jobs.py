@@ -254,7 +254,7 @@ def test_upsert_completes_links_of_a_stopped_run(spark, scratch):
         return f"{scratch}/{name}"
 
     tables_at = f"{scratch}/pages", f"{scratch}/links"
-    links_now = lambda: {(r.src, r.dst) for r in revisions.VersionedTable(spark, tables_at[1]).read().collect()}
+    links_now = lambda: {(r.src, r.dst) for r in revisions.link_table(spark, tables_at[1]).read().collect()}
     assert jobs.upsert_dump(spark, dump("first", 1, "see [[B]]"), *tables_at) == {"pages": 1, "edges": 1}
     second = dump("second", 2, "see [[C]] and [[D]]")
     records = jobs.pages.parsed_pages(read_dump_records(spark, second))
