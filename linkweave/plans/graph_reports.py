@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkweave.functions.text import is_blank_title
 from linkweave.functions.wikitext import disambiguation_flag
 from linkweave.operators import graph as graph_ops
-from linkweave.operators import category_tree, indexes, links, mutual, pages, rank, redirects, revisions, topk
+from linkweave.operators import category_tree, indexes, links, mentions, mutual, pages, rank, redirects, revisions, topk
 from linkweave.operators.bounded import with_each_value
 from linkweave.operators.rank_updates import StoredRanks
 from linkweave.plans import common, dump_reports, link_reports
@@ -108,6 +109,15 @@ def ambiguous_links(spark: SparkSession, folder: str) -> DataFrame:
     return asked.select("src", "dst").join(found, ["src", "dst"], "left")
 
 
+def unlinked_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict articles that name another one without linking to it, to show where links are missing."""
+    articles = common.dump_strict_articles(spark, folder).where(~is_blank_title("title"))
+    # Ids are written down, as they would differ when computed again.
+    numbered = common.stored(articles.select("title", "text").distinct().withColumn("id", F.monotonically_increasing_id()),
+                             "numbered-articles")
+    return mentions.unlinked_mentions(numbered, links.page_link_edges(numbered))
+
+
 def seed_rank_effects(spark: SparkSession, folder: str) -> DataFrame:
     """How much of a topic's ranks each of its seeds brings in.
 
