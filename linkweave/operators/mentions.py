@@ -33,18 +33,20 @@ def title_mentions(texts: DataFrame, titles: DataFrame) -> DataFrame:
     before or after it. Mentions may overlap. Null texts name nothing; titles
     that are null or only blanks and control characters are named nowhere.
     """
-    cut = texts.select("id", pieces("text").alias("pieces"))
+    # Dealt out by id, texts are cut once and not for each place where they are compared.
+    cut = texts.select("id", pieces("text").alias("pieces")).repartition("id")
     names = titles.select("title", pieces("title").alias("pieces")).distinct()
     places = _places(cut, "id")
     counts = places.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    rarest = (_places(names, "title").join(counts, "piece").groupBy("title")
+    rarest = (_places(names.withColumn("size", F.size("pieces")), "title", "size").join(counts, "piece")
+              .groupBy("title", "size")
               .agg(F.min(F.struct("n", "piece", "at")).alias("r"))
-              .select("title", F.col("r.piece").alias("piece"), F.col("r.at").alias("offset")))
-    starts = places.join(rarest, "piece").select("id", "title", (F.col("at") - F.col("offset")).alias("start"))
-    name, is_word = pieces("title"), lambda place: F.coalesce(F.get("pieces", place).rlike(WORD), F.lit(False))
-    met = starts.where("start >= 0").withColumn("name", name).join(cut, "id")
-    same = F.slice("pieces", F.col("start") + 1, F.size("name")) == F.col("name")
-    apart = ~is_word(F.col("start") - 1) & ~is_word(F.col("start") + F.size("name"))
+              .select("title", "size", F.col("r.piece").alias("piece"), F.col("r.at").alias("offset")))
+    starts = places.join(rarest, "piece").select("id", "title", "size", (F.col("at") - F.col("offset")).alias("start"))
+    is_word = lambda place: F.coalesce(F.get("pieces", place).rlike(WORD), F.lit(False))
+    met = starts.where("start >= 0").join(cut, "id")
+    same = F.array_join(F.slice("pieces", F.col("start") + 1, F.col("size")), "") == F.col("title")
+    apart = ~is_word(F.col("start") - 1) & ~is_word(F.col("start") + F.col("size"))
     return met.where(same & apart).groupBy("id", "title").agg(F.count(F.lit(1)).alias("n_mentions"))
 
 
