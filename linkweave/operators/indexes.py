@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkweave.functions.wikitext import strict_article_flag
 from linkweave.operators.topk import top_k_per_group
+from linkweave.session import grows
 
 WORD = r"([\p{L}\p{M}\p{N}]+)"
 
@@ -80,7 +81,7 @@ def titles_one_edit_apart(wanted: DataFrame, titles: DataFrame) -> DataFrame:
             F.transform(gaps, lambda g: F.struct(F.xxhash64(g["text"]).alias("form"), g["place"].alias("place"))))).alias("f")).select(
                 name, "f.*").distinct()
 
-    pairs = forms(wanted, "page", -1, -2).join(forms(titles, "title", -2, -1), ["form", "place"])
+    pairs = grows(forms(wanted, "page", -1, -2)).join(grows(forms(titles, "title", -2, -1)), ["form", "place"])
     return pairs.select("page", "title").distinct().where(F.levenshtein("page", "title") == 1)
 
 

@@ -15,6 +15,7 @@ from linkweave.functions.wikitext import (
 from linkweave.operators import links, pages, rank, revisions, topk
 from linkweave.plans import common
 from linkweave.plans.topic_settings import settings_topic_ranks
+from linkweave.session import grows
 from linkweave.sources import tables
 from linkweave.sources.sinks import unwritable_title
 
@@ -169,7 +170,7 @@ def wanted_pages(spark: SparkSession, folder: str) -> DataFrame:
 def wanted_titles(parsed: DataFrame) -> DataFrame:
     """``page``, ``n_sources``: as :func:`wanted_pages`, from parsed records with ``title``, ``ns``, ``text``."""
     e = links.page_link_edges(pages.strict_articles(parsed))
-    return (e.join(parsed.select(F.col("title").alias("dst")), "dst", "left_anti").groupBy(F.col("dst").alias("page"))
+    return (e.join(grows(parsed.select(F.col("title").alias("dst"))), "dst", "left_anti").groupBy(F.col("dst").alias("page"))
             .agg(F.count(F.lit(1)).alias("n_sources")))
 
 

@@ -12,7 +12,7 @@ from linkweave.operators import category_tree, indexes, links, mentions, mutual,
 from linkweave.operators.bounded import with_each_value
 from linkweave.operators.rank_updates import StoredRanks
 from linkweave.plans import common, dump_reports, link_reports
-from linkweave.session import OwnedFolder, new_work_dir
+from linkweave.session import OwnedFolder, grows, new_work_dir
 from linkweave.sources import layouts, sinks, tables
 
 CATEGORY_PREFIX = "Category:"
@@ -81,7 +81,7 @@ def wanted_page_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     wanted = common.stored(dump_reports.wanted_titles(parsed), "wanted")
     titles = indexes.title_index(parsed)
     near = indexes.titles_one_edit_apart(wanted.select("page"), titles.select("title"))
-    return near.join(wanted, "page").join(titles, "title").select(
+    return grows(near).join(grows(wanted), "page").join(grows(titles), "title").select(
         "page", F.col("title").alias("suggestion"), "n_sources", "is_strict_article")
 
 

@@ -95,6 +95,11 @@ def test_suggestions_for_wanted_pages(spark, sf001):
     assert sorted(map(tuple, graph_reports.wanted_page_suggestions(spark, sf001).collect())) == want
 
 
+def test_wanted_pages_are_never_gathered_in_one_place(spark, sf001):
+    plan = graph_reports.wanted_page_suggestions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_topics_alike_but_for_a_space_have_folders_of_their_own(spark, tmp_path):
     topics = ["A B", "A_B", "A_B~2", "plain", "x y", "q~7", "m n~2", "m_n~2"]
     ranks = spark.createDataFrame([(t, f"page of {t}", 1.0) for t in topics], "topic string, page string, rank double")
