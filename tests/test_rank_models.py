@@ -9,6 +9,7 @@ import pytest
 from linkweave.operators import graph as graph_ops
 from linkweave.operators import rank
 from linkweave.plans import common, rank_reports
+from linkweave.session import path_exists
 from tests import models
 from tests.compare import same_rows
 
@@ -178,3 +179,10 @@ def test_topic_with_seeds_outside_the_graph_is_all_zero(spark):
     assert dense[("near", "A")] > 0
     global_ranks = dict(map(tuple, run.global_ranks(10).collect()))
     assert all(dense[("none", p)] == pytest.approx(global_ranks[p]) for p in global_ranks)
+
+
+def test_forgotten_topic_rounds_leave_storage(spark):
+    run = rank.RankRun(rank.prepare_graph(spark.createDataFrame([("A", "B"), ("B", "A")], "src string, dst string")))
+    folder = run.run_topics(spark.createDataFrame([("t", "A")], "topic string, page string"), 2, "t")
+    run.forget_topics(folder)
+    assert not path_exists(spark, folder) and path_exists(spark, run.state_dir)
