@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linkweave.functions.text import is_blank_title
 from linkweave.functions.wikitext import category_names, link_targets
-from linkweave.operators.bounded import with_each_value
+from linkweave.operators.bounded import numbered, with_each_value
 from linkweave.operators.topk import top_k_per_group
+from linkweave.session import OwnedFolder, shuffle_partitions
 
 
 def page_link_edges(pages: DataFrame, *, title_col: str = "title", text_col: str = "text",
@@ -67,21 +68,28 @@ def target_pairs(edges: DataFrame, block: int = 1000) -> DataFrame:
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
 
 
-def linked_together(edges: DataFrame, k: int) -> DataFrame:
+def linked_together(edges: DataFrame, k: int, work: OwnedFolder) -> DataFrame:
     """Per ``title``, the ``k`` others with the most similar sets of sources.
 
     ``n_common`` sources link to both; ``similarity`` divides it by those that
     link to at least one. Each pair is counted once and then read both ways; the
-    work is the sum over sources of their targets squared.
+    work is the sum over sources of their targets squared. Pairs are of numbers in
+    title order that carry ``n_in``, so each pair is small and is shuffled only to
+    be counted and to find the best; titles come back for the rows that are kept.
     """
-    pairs = target_pairs(edges).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
-    for side in "ab":
-        pairs = pairs.join(in_degrees(edges).select(F.col("page").alias(side), F.col("n_in").alias(f"n_{side}")), side)
-    both = F.explode(F.array(*[F.struct(F.col(x).alias("title"), F.col(y).alias("related")) for x, y in ("ab", "ba")]))
-    similarity = F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common"))
+    n_parts = shuffle_partitions(edges.sparkSession)
+    titles = work.store(numbered(in_degrees(edges), "page", "node", n_parts))
+    target = F.struct("node", "n_in").alias("dst")
+    numbers = edges.join(titles.withColumnRenamed("page", "dst"), "dst").select("src", target)
+    pairs = target_pairs(work.store(numbers)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
+    both = F.explode(F.array(*[F.struct(F.col(f"{x}.node").alias("title"), F.col(f"{y}.node").alias("related")) for x, y in ("ab", "ba")]))
+    similarity = F.col("n_common") / (F.col("a.n_in") + F.col("b.n_in") - F.col("n_common"))
     rows = pairs.select(both.alias("p"), "n_common", similarity.alias("similarity")).select("p.*", "n_common", "similarity")
     order = [F.col("similarity").desc(), F.col("n_common").desc(), F.col("related").asc()]
-    return top_k_per_group(rows, ["title"], order, k).select("title", "position", "related", "n_common", "similarity")
+    best = top_k_per_group(rows, ["title"], order, k)
+    for side in ("title", "related"):
+        best = best.withColumnRenamed(side, "node").join(titles.select("node", F.col("page").alias(side)), "node").drop("node")
+    return best.select("title", "position", "related", "n_common", "similarity")
 
 
 def links_in_common(edges: DataFrame, pairs: DataFrame) -> DataFrame:

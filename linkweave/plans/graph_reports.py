@@ -42,7 +42,8 @@ def redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
 def related_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The ten articles most often linked together with each strict article."""
     edges = common.stored(common.dump_article_edges(spark, folder).where("src <> dst"), "article-links")
-    return links.linked_together(edges, 10)
+    work = OwnedFolder(spark, "related-articles")
+    return rank.keep_result(links.linked_together(edges, 10, work), work)
 
 
 def mutual_link_groups(spark: SparkSession, folder: str) -> DataFrame:
