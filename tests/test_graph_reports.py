@@ -8,7 +8,7 @@ import pytest
 
 from linkweave.operators.links import target_pairs
 from linkweave.operators.redirects import follow_redirects
-from linkweave.plans import dump_reports, graph_reports, rank_reports
+from linkweave.plans import common, dump_reports, graph_reports, rank_reports
 from tests.compare import same_rows
 from tests.models import rank_rounds
 
@@ -112,6 +112,22 @@ def test_normalized_ranks(spark, folder):
     assert got == pytest.approx(want, rel=1e-7)
 
 
+def test_normalized_ranks_solve_their_equation(spark, sf001):
+    links = {}
+    for r in common.tab_edges(spark, sf001).collect():
+        links.setdefault(r.src, []).append(r.dst)
+    got = dict(map(tuple, graph_reports.normalized_ranks(spark, sf001).collect()))
+    want = dict.fromkeys(got, 1 / len(got))
+    for _ in range(200):
+        lost = sum(v for p, v in want.items() if p not in links)
+        new = dict.fromkeys(got, (0.15 + 0.85 * lost) / len(got))
+        for src, targets in links.items():
+            for dst in targets:
+                new[dst] += 0.85 * want[src] / len(targets)
+        want = new
+    assert got == pytest.approx(want, rel=3e-7)
+
+
 def test_updates_rank_current_articles(spark, folder):
     check(graph_reports.dump_updates_to_ranks(spark, folder), list(rank_rounds(ARTICLE_LINKS, 0.15, 10)[-1].items()))
 
