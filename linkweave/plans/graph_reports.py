@@ -128,9 +128,10 @@ def seed_rank_effects(spark: SparkSession, folder: str) -> DataFrame:
     seeds, edges = common.seed_lists(spark, folder), common.stored(common.tab_edges(spark, folder), "links")
     run, work = rank.RankRun(rank.prepare_graph(edges)), OwnedFolder(spark, "seed-effects")
     ranks = run.dense_topic_ranks(seeds, seeds, rank.DEFAULT_ROUNDS, "effects")
-    kept = graph_ops.mass_kept(edges, rank.DEFAULT_ROUNDS, run.w, work)
-    held = run.graph.titles(run.global_rounds_table().where("round > 0").select(
-        "node", (F.lit(rank.DEFAULT_ROUNDS) - F.col("round")).alias("steps")))
+    kept = graph_ops.mass_kept(edges, rank.DEFAULT_ROUNDS, run.w, work, seeds)
+    nodes = run.graph.nodes.join(seeds.select("page").distinct(), "page")
+    held = run.global_rounds_table().where("round > 0").join(nodes, "node").select(
+        "page", (F.lit(rank.DEFAULT_ROUNDS) - F.col("round")).alias("steps"))
     given = held.join(kept, ["page", "steps"]).groupBy("page").agg((F.sum("kept") * run.w).alias("rank_given"))
     return rank.keep_result(seeds.join(given, "page", "left").join(ranks, ["topic", "page"], "left").select(
         "topic", "page", F.coalesce("rank_given", F.lit(0.0)).alias("rank_given"), "rank"), run, work)
