@@ -22,6 +22,8 @@ from linkweave.session import list_children, new_work_dir
 
 
 LINE_SCHEMA = "file string, line_no long, line string"
+# Size of the compressed files that one batch of a stored table takes.
+BATCH_BYTES = 128 << 20
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -64,17 +66,20 @@ class PageAssembler:
 
 
 def dump_line_stream(spark: SparkSession, source_path: str, *, files_per_trigger: int = 1,
-                     base_path: str | None = None) -> DataFrame:
+                     bytes_per_trigger: int | None = None, base_path: str | None = None) -> DataFrame:
     """A stream of dump lines from Parquet files added under ``source_path``.
 
     ``source_path`` may also name one Parquet file; give its folder as
     ``base_path`` then. A plain path is used as the partition base by the
-    file stream source, so a single file is named as a one-item glob.
+    file stream source, so a single file is named as a one-item glob. With
+    ``bytes_per_trigger`` a batch takes files of about that size together, however
+    many they are; a batch costs the same few jobs for one small file as for many.
     """
     if base_path and not any(ch in source_path for ch in "{}[]*?"):
         head, _, name = source_path.rstrip("/").rpartition("/")
         source_path = f"{head}/{{{name}}}"
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(LINE_SCHEMA).option(
+        *(("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)))
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(source_path).select("file", "line_no", "line")
@@ -202,7 +207,7 @@ def streaming_dump_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Strict articles of the dump lines of ``folder``, read as a stream."""
     work = new_work_dir(spark, "stream-articles")
     src = f"{folder.rstrip('/')}/dump_lines.parquet"
-    q = start_article_stream(spark, dump_line_stream(spark, src, base_path=folder),
+    q = start_article_stream(spark, dump_line_stream(spark, src, bytes_per_trigger=BATCH_BYTES, base_path=folder),
                              f"{work}/articles",
                              f"{work}/checkpoint", quarantine_path=f"{work}/quarantine")
     q.processAllAvailable()
@@ -214,7 +219,7 @@ def streaming_namespace_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-namespace counts of the dump lines of ``folder``, read as a stream."""
     work = new_work_dir(spark, "stream-namespaces")
     src = f"{folder.rstrip('/')}/dump_lines.parquet"
-    q = start_namespace_count_stream(spark, dump_line_stream(spark, src, base_path=folder),
+    q = start_namespace_count_stream(spark, dump_line_stream(spark, src, bytes_per_trigger=BATCH_BYTES, base_path=folder),
                                      f"{work}/result",
                                      f"{work}/checkpoint")
     q.processAllAvailable()

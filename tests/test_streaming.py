@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 
 from linkweave.plans import dump_reports
+from linkweave.session import list_children
 from linkweave.sources import tables
 from linkweave.streaming import dump_stream
 from tests.compare import same_rows
@@ -75,3 +76,12 @@ def test_titles_are_written_once_and_merged(spark, scratch):
 def test_single_table_stream_reports(spark, sf01):
     got = dump_stream.streaming_dump_articles(spark, sf01)
     assert got.count() == dump_reports.strict_articles(spark, sf01).count()
+
+
+def test_small_files_share_a_batch(spark, sf001, scratch):
+    _stage(spark, sf001, f"{scratch}/staged")
+    lines = dump_stream.dump_line_stream(spark, f"{scratch}/staged/part=*/*.parquet", bytes_per_trigger=dump_stream.BATCH_BYTES)
+    q = dump_stream.start_namespace_count_stream(spark, lines, f"{scratch}/result", f"{scratch}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    assert list_children(spark, f"{scratch}/result") == ["batch=000000000"]
