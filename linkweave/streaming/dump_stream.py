@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linkweave.functions.text import trim_control
 from linkweave.functions.wikitext import strict_article_flag
 from linkweave.operators import pages
-from linkweave.session import list_children, new_work_dir
+from linkweave.session import grows, list_children, new_work_dir
 
 
 LINE_SCHEMA = "file string, line_no long, line string"
@@ -155,7 +155,7 @@ class SeenTitles:
         """Store and return those of the distinct ``titles`` that no earlier batch had."""
         if batch_id:
             seen = self._read(_covering(batch_id)).select(F.col("ns").alias("_ns"), F.col("title").alias("_title"))
-            titles = titles.join(seen, (F.col("title") == F.col("_title")) & F.col("ns").eqNullSafe(F.col("_ns")), "left_anti")
+            titles = titles.join(grows(seen), (F.col("title") == F.col("_title")) & F.col("ns").eqNullSafe(F.col("_ns")), "left_anti")
         titles.write.mode("overwrite").parquet(self._folder(batch_id, 1))
         size = MERGED_TABLES
         while (batch_id + 1) % size == 0:
