@@ -9,7 +9,7 @@ from linkweave.functions.text import is_blank_title
 from linkweave.functions.wikitext import category_names, link_targets
 from linkweave.operators.bounded import numbered, with_each_value
 from linkweave.operators.topk import top_k_per_group
-from linkweave.session import OwnedFolder, shuffle_partitions
+from linkweave.session import OwnedFolder, grows, shuffle_partitions
 
 
 def page_link_edges(pages: DataFrame, *, title_col: str = "title", text_col: str = "text",
@@ -48,7 +48,7 @@ def in_degrees(edges: DataFrame) -> DataFrame:
 def restrict_targets(edges: DataFrame, titles: DataFrame, title_col: str = "title") -> DataFrame:
     """Edges whose ``dst`` equals a title of ``titles`` (a semi-join)."""
     keep = titles.select(F.col(title_col).alias("dst"))
-    return edges.join(keep, "dst", "left_semi").select("src", "dst")
+    return edges.join(grows(keep), "dst", "left_semi").select("src", "dst")
 
 
 def target_pairs(edges: DataFrame, block: int = 1000) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators.rank import DEFAULT_RESET, DEFAULT_ROUNDS
-from linkweave.session import list_children, read_small_text, write_small_text
+from linkweave.session import grows, list_children, read_small_text, write_small_text
 
 LINKS = "links"
 LINK_SCHEMA = "src string, dst string, deg long, version int"
@@ -36,7 +36,7 @@ def _link_digest(links: DataFrame, name: str) -> DataFrame:
 
 def _given(links: DataFrame, pages: DataFrame) -> DataFrame:
     """What ``pages`` (``src``, ``given``, ``n``) pass on along ``links``: ``page``, ``mass``, ``n``."""
-    return links.where("dst IS NOT NULL").join(pages, "src").select(
+    return links.where("dst IS NOT NULL").join(grows(pages), "src").select(
         F.col("dst").alias("page"), (F.col("given") / F.col("deg")).alias("mass"), "n")
 
 
@@ -94,7 +94,7 @@ class StoredRanks:
             return rows
         key = rows.columns[0]
         changes = self._read(versions[1:], part)
-        newest = changes.groupBy(key).agg(F.max("version").alias("version"))
+        newest = grows(changes.groupBy(key).agg(F.max("version").alias("version")))
         return rows.join(newest, key, "left_anti").unionByName(changes.join(newest, [key, "version"], "left_semi"))
 
     def update(self, edges: DataFrame) -> int:
@@ -108,20 +108,20 @@ class StoredRanks:
         differs = ~F.col("now").eqNullSafe(F.col("before"))
         changed = (_link_digest(edges, "now").join(_link_digest(old_links.where("dst IS NOT NULL"), "before"), "src", "full")
                    .where(differs).select("src", F.coalesce("now.n", F.lit(0)).alias("deg")))
-        new_links = self._write(changed.join(edges.select("src", "dst"), "src", "left").select("src", "dst", "deg"), version, LINKS)
+        new_links = self._write(changed.join(grows(edges.select("src", "dst")), "src", "left").select("src", "dst", "deg"), version, LINKS)
         sources = new_links.select("src", "deg").distinct()
-        gone = self._write(old_links.join(sources, "src", "left_semi"), version, "replaced") if versions else None
+        gone = self._write(old_links.join(grows(sources), "src", "left_semi"), version, "replaced") if versions else None
 
         is_source = F.col("deg") > 0
         started = sources.select(F.col("src").alias("page"), F.when(is_source, 0.0).alias("rank"), is_source.cast("long").alias("n_from"))
         before = self._newest("round=0", versions).select("page", F.col("rank").alias("old_rank"))
-        moved = self._write(started.join(before, "page", "left").where(~F.col("rank").eqNullSafe(F.col("old_rank")))
+        moved = self._write(started.join(grows(before), "page", "left").where(~F.col("rank").eqNullSafe(F.col("old_rank")))
                             .select("page", "old_rank", "rank", "n_from"), version, "round=0")
         for k in range(1, self.rounds + 1):
             last = f"round={k - 1}"
             sent = _given(new_links, _whole(self._newest(last, [*versions, version]), 1))
             if versions:
-                differences = moved.withColumnRenamed("page", "src").join(sources, "src", "left_anti").select(
+                differences = moved.withColumnRenamed("page", "src").join(grows(sources), "src", "left_anti").select(
                     "src", (F.coalesce("rank", F.lit(0.0)) - F.coalesce("old_rank", F.lit(0.0))).alias("given"),
                     (F.col("rank").isNotNull().cast("int") - F.col("old_rank").isNotNull().cast("int")).alias("n"))
                 sent = (sent.unionByName(_given(gone, _whole(self._newest(last, versions), -1)))
@@ -138,7 +138,7 @@ class StoredRanks:
         n_from = F.coalesce("_n", F.lit(0)) + F.col("n")
         rank = F.when(n_from > 0, F.coalesce("old_rank", F.lit(self.w)) + F.lit(1.0 - self.w) * F.col("mass"))
         sums = sent.groupBy("page").agg(F.sum("mass").alias("mass"), F.sum("n").alias("n"))
-        return (sums.join(before, "page", "left").select("page", "old_rank", rank.alias("rank"), n_from.alias("n_from"), "n")
+        return (sums.join(grows(before), "page", "left").select("page", "old_rank", rank.alias("rank"), n_from.alias("n_from"), "n")
                 .where((F.col("n") != 0) | (F.abs(F.col("rank") - F.col("old_rank")) > self.tolerance)).drop("n"))
 
     def _write_full(self, versions: list[int]) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkweave.functions.text import is_blank_title
 from linkweave.functions.wikitext import link_targets, strict_article_flag
 from linkweave.operators.links import restrict_targets
-from linkweave.session import OwnedFolder
+from linkweave.session import OwnedFolder, grows
 from linkweave.sources.bucket_table import BucketTable
 
 PAGE_COLUMNS = ["title", "page_id", "ns", "revision_id", "revision_ts", "text"]
@@ -54,7 +54,7 @@ def replace_links(old_links: DataFrame, changed: DataFrame) -> DataFrame:
     Their old links are removed; titles that are still (or now) articles get
     their new links; titles that stopped being articles keep none.
     """
-    kept = old_links.join(changed.select(F.col("title").alias("src")), "src", "left_anti")
+    kept = old_links.join(grows(changed.select(F.col("title").alias("src"))), "src", "left_anti")
     return kept.unionByName(article_links(changed))
 
 
@@ -138,7 +138,7 @@ def _changed_pages(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of ``after`` whose title is new or has another current revision than ``before``."""
     marks = ["revision_id", "revision_ts", "ns", F.sha2("text", 256).alias("text_hash")]
     old = before.select("title", F.struct(*marks).alias("_old"))
-    return after.join(old, "title", "left").where(~F.struct(*marks).eqNullSafe(F.col("_old"))).select(*PAGE_COLUMNS)
+    return after.join(grows(old), "title", "left").where(~F.struct(*marks).eqNullSafe(F.col("_old"))).select(*PAGE_COLUMNS)
 
 
 def upsert_link_table(spark, links_path: str, page_table_before: DataFrame | None,

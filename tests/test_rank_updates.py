@@ -42,6 +42,20 @@ def test_small_update_touches_few_pages(spark, scratch):
     assert all(stored.changes(unchanged, k).isEmpty() for k in range(5))
 
 
+def test_updates_gather_no_table_in_one_place(spark, scratch, monkeypatch):
+    plans, write = [], StoredRanks._write
+
+    def noted(stored, df, *where):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(stored, df, *where)
+
+    monkeypatch.setattr(StoredRanks, "_write", noted)
+    stored = StoredRanks(spark, f"{scratch}/ranks", rounds=2)
+    for links in ({("a", "b"), ("b", "a")}, {("a", "b"), ("b", "c")}, {("a", "c"), ("b", "c")}):
+        stored.update(frame(spark, links))
+    assert len(plans) == 14 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_other_parameters_are_refused(spark, scratch):
     StoredRanks(spark, f"{scratch}/ranks", rounds=4)
     with pytest.raises(ValueError):
