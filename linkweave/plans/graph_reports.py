@@ -11,6 +11,7 @@ from linkweave.operators import graph as graph_ops
 from linkweave.operators import category_tree, indexes, links, mentions, mutual, pages, rank, redirects, revisions, topk
 from linkweave.operators.bounded import with_each_value
 from linkweave.operators.rank_updates import StoredRanks
+from linkweave.operators.reach import reach_sizes
 from linkweave.plans import common, dump_reports, link_reports
 from linkweave.session import OwnedFolder, grows, new_work_dir
 from linkweave.sources import layouts, sinks, tables
@@ -62,9 +63,7 @@ def mutual_link_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_reach_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of pages that a reader gets to from each page within one to nine links."""
     work = OwnedFolder(spark, "reach-sizes")
-    found = graph_ops.reach_sizes(common.tab_edges(spark, folder), rank.DEFAULT_ROUNDS - 1, work)
-    work.release()
-    return found
+    return rank.keep_result(reach_sizes(common.tab_edges(spark, folder), rank.DEFAULT_ROUNDS - 1, work), work)
 
 
 def topic_link_paths(spark: SparkSession, folder: str) -> DataFrame:

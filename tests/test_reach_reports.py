@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import deque
+from pathlib import Path
 
 import pytest
 
 from linkweave.operators.indexes import titles_one_edit_apart
+from linkweave.operators.reach import reach_sizes
 from linkweave.plans import graph_reports, rank_reports
+from linkweave.session import OwnedFolder
 from linkweave.sources import sinks
 from linkweave.sources.layouts import parse_seed_lines, parse_tab_links
 
@@ -55,6 +58,29 @@ def test_reach_sizes_are_near_exact_ones(spark, folder):
             assert abs(got[page, k] - exact) <= 0.2 * exact
 
 
+def test_reach_sizes_of_linked_pages_keep_no_sketches(spark):
+    rng = random.Random(5)
+    edges = {(f"p{i}", f"p{rng.randrange(3000)}") for i in range(2500) for _ in range(rng.randrange(1, 12))}
+    edges |= {(f"p{i}", "known by all") for i in range(0, 2500, 3)} | {("known by all", "p7"), ("list", "list")}
+    edges |= {("list", f"p{i}") for i in range(900)} | {(f"few{n}", f"few{n}-{i}") for n in range(60, 70) for i in range(n)}
+    onward: dict = {}
+    for a, b in edges:
+        onward.setdefault(a, set()).add(b)
+        onward.setdefault(b, set())
+    work = OwnedFolder(spark, "reach-test")
+    rows = reach_sizes(spark.createDataFrame(sorted(edges), "src string, dst string"), 9, work).collect()
+    got = {(r.page, r.hops): r.n_pages for r in rows}
+    assert len(rows) == len(got) == 9 * len(onward)
+    for page in [*rng.sample(sorted(onward), 200), "known by all", "list", *(f"few{n}" for n in range(60, 70))]:
+        hops = hops_from(onward, {page}).values()
+        for k in range(1, 10):
+            exact = sum(h <= k for h in hops)
+            assert abs(got[page, k] - exact) <= (0.2 * exact if exact > 64 else 0)
+    stored = sum(f.stat().st_size for f in Path(work.path.removeprefix("file:")).rglob("*.parquet"))
+    assert 0 < stored < 1000 * len(onward)
+    work.release()
+
+
 def test_paths_are_shortest_links_from_seeds(spark, folder, sf001):
     for tables in (folder, sf001):
         onward = onward_links(spark, tables)
