@@ -19,19 +19,30 @@ from pyspark.sql import functions as F
 
 from linkweave.session import OwnedFolder
 
+# A search leaves out used links once it has reached a node for every so many links.
+LINKS_PER_NODE = 32
+
 
 def reach_both_ways(edges: DataFrame, start: DataFrame, work: OwnedFolder) -> DataFrame:
-    """``node``, ``onward``: nodes that ``start`` (``node``) reaches, and with false those that reach it."""
-    steps = edges.select(F.explode(F.array(
-        F.struct(F.lit(True).alias("onward"), F.col("src").alias("node"), F.col("dst").alias("next")),
-        F.struct(F.lit(False).alias("onward"), F.col("dst").alias("node"), F.col("src").alias("next")))).alias("e")).select("e.*")
-    steps = work.store(steps)
-    front = reached = work.store(start.select("node", F.explode(F.array(F.lit(True), F.lit(False))).alias("onward")))
-    while not front.isEmpty():
-        front = work.store(front.join(steps, ["node", "onward"]).select(F.col("next").alias("node"), "onward").distinct()
-                           .join(reached, ["node", "onward"], "left_anti"))
-        reached = reached.union(front)
-    return work.store(reached)
+    """``node``, ``onward``: nodes that ``start`` (``node``) reaches, and with false those that reach it.
+
+    Both searches are one: the bitwise complement of a node stands for it in the
+    search against the links. Links to nodes that are reached already lead to
+    nothing new; once they may be a good part of the links, they are left out, so
+    later rounds read few links.
+    """
+    steps = edges.select(F.col("src").alias("node"), F.col("dst").alias("next")).union(
+        edges.select(F.bitwise_not("dst"), F.bitwise_not("src")))
+    front = reached = recent = work.store(start.select(F.explode(F.array("node", F.bitwise_not("node"))).alias("node")))
+    n_steps, n_new, n_recent = steps.count(), front.count(), 0
+    while n_new:
+        n_recent += n_new
+        if n_recent * LINKS_PER_NODE > n_steps:
+            steps = work.store(steps.join(recent.select(F.col("node").alias("next")), "next", "left_anti").select("node", "next"))
+            recent, n_steps, n_recent = front, steps.count(), 0
+        front = work.store(steps.join(front, "node").select(F.col("next").alias("node")).distinct().join(recent, "node", "left_anti"))
+        reached, recent, n_new = reached.union(front), recent.union(front), front.count()
+    return work.store(reached.select(F.greatest("node", F.bitwise_not("node")).alias("node"), (F.col("node") >= 0).alias("onward")))
 
 
 def _without_ends(edges: DataFrame, work: OwnedFolder) -> DataFrame:
@@ -74,13 +85,12 @@ def _groups_by_colour(edges: DataFrame, work: OwnedFolder) -> DataFrame:
 def mutual_groups(edges: DataFrame, work: OwnedFolder) -> tuple[DataFrame, DataFrame]:
     """Groups of nodes that reach each other, and how all nodes lie to the largest group.
 
-    ``edges`` are distinct ``src``, ``dst`` numbers. The first result has
+    ``edges`` are distinct ``src``, ``dst`` numbers, none below zero. The first result has
     ``node``, ``group`` (its least node) for nodes in groups of two or more, the
     second is :func:`reach_both_ways` from the largest group; of equally large
     ones that with the least node counts. It is empty if there are no edges.
     """
-    edges = work.store(edges.select("src", "dst"))
-    links = rest = work.store(edges.where("src <> dst"))
+    links = rest = work.store(edges.where("src <> dst").select("src", "dst"))
     ends = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("n_out")).join(
         links.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("n_in")), "node")
     hub = work.store(ends.orderBy(F.least("n_in", "n_out").desc(), "node").limit(1).select("node"))

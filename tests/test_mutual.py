@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from linkweave.operators.mutual import reach_both_ways
 from linkweave.plans import graph_reports
+from linkweave.session import OwnedFolder
 from linkweave.sources.layouts import parse_tab_links
 
 
@@ -55,3 +57,22 @@ def test_groups_of_link_files(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/link_lines.parquet")
     edges = {tuple(r) for r in parse_tab_links(lines).select("src", "dst").collect()}
     assert sorted(map(tuple, graph_reports.mutual_link_groups(spark, sf001).collect())) == plain_groups(edges)
+
+
+def test_later_rounds_read_only_links_to_pages_not_reached(spark):
+    class Recorder(OwnedFolder):
+        links = []
+
+        def store(self, df):
+            stored = super().store(df)
+            if "next" in df.columns:
+                self.links.append(stored.count())
+            return stored
+
+    core, chain = range(30), [(i, i + 1) for i in range(29, 35)]
+    edges = spark.createDataFrame([(a, b) for a in core for b in core if a != b] + chain, "src long, dst long")
+    work = Recorder(spark, "reach-test")
+    found = reach_both_ways(edges, spark.createDataFrame([(0,)], "node long"), work)
+    assert sorted(map(tuple, found.collect())) == sorted([(n, True) for n in range(36)] + [(n, False) for n in core])
+    assert work.links and work.links[-1] <= 2 * len(chain)
+    work.release()
